@@ -35,15 +35,20 @@ def positive_or_null(c) -> Column:
     return F.when(c > 0, c)
 
 
+def try_cast(c, dtype: str) -> Column:
+    """Cast that gives NULL instead of failing on malformed input."""
+    return col(c).try_cast(dtype)
+
+
 def parse_number(c) -> Column:
     """Text with thousands separators to a double; junk, '' and 'N/A' give NULL."""
     cleaned = F.trim(F.regexp_replace(col(c), ",", ""))
-    return F.try_cast(cleaned, "double")
+    return try_cast(cleaned, "double")
 
 
 def parse_integer(c) -> Column:
     cleaned = F.trim(F.regexp_replace(col(c), ",", ""))
-    return F.try_cast(cleaned, "bigint")
+    return try_cast(cleaned, "bigint")
 
 
 def pad_ticker(c) -> Column:

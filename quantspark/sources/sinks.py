@@ -41,17 +41,26 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
 
 def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
                       partition_cols: Sequence[str],
-                      merge: Callable[[DataFrame], DataFrame]) -> None:
+                      merge: Callable[[DataFrame], DataFrame],
+                      entity_cols: Sequence[str] = ()) -> None:
     """Merge ``updates`` into the partitioned Parquet dataset at ``path``.
 
     ``merge`` receives existing and new rows together and must return one
-    row per key; it has to be deterministic and idempotent.
+    row per key; it has to be deterministic and idempotent.  When
+    ``entity_cols`` is given, every partition that already holds rows of an
+    updated entity (say, a ticker whose statements were refetched) is merged
+    too, so the entity's stale rows in other partitions are replaced as well.
     """
     existing = read_if_exists(spark, path, updates.schema)
     if existing is None:
         combined = updates
     else:
-        touched = updates.select(*partition_cols).distinct()
+        touched = updates.select(*partition_cols)
+        if entity_cols:
+            entities = updates.select(*entity_cols).distinct()
+            touched = touched.unionByName(
+                existing.join(entities, list(entity_cols), "left_semi").select(*partition_cols))
+        touched = touched.distinct()
         combined = updates.unionByName(existing.join(touched, list(partition_cols), "left_semi"))
     checkpoint_root(spark)
     merged = merge(combined).checkpoint(eager=True)
