@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantspark.functions.ranking import average_rank
@@ -89,27 +89,27 @@ def kernel_density(df: DataFrame, value: str, points: int = 512) -> DataFrame:
 
 
 def box_summary(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers and outlier counts per group (NULL group included)."""
+    """Quartiles, 1.5 IQR whiskers and outlier counts per group (NULL group included).
+
+    Quartiles are attached to every row with a window per group, then one
+    aggregate per group finds the whiskers and counts the outliers, so the
+    values shuffle once and are never joined back to themselves.
+    """
     vals = df.select(F.col(group).alias("g"), F.col(value).alias("v")).where(F.col("v").isNotNull())
-    qs = vals.groupBy("g").agg(F.count("v").alias("n"),
-                               F.percentile("v", [0.25, 0.5, 0.75]).alias("q"))
-    qs = qs.select("g", "n", F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"),
-                   F.col("q")[2].alias("q3"))
-    iqr = F.col("q3") - F.col("q1")
-    fences = qs.select("g", (F.col("q1") - 1.5 * iqr).alias("lo_f"),
-                       (F.col("q3") + 1.5 * iqr).alias("hi_f"))
-    joined = vals.join(fences, vals["g"].eqNullSafe(fences["g"])).drop(fences["g"])
+    w = Window.partitionBy("g")
+    q = F.percentile("v", [0.25, 0.5, 0.75]).over(w)
+    rows = vals.withColumn("q", q)
+    q1, q3 = F.col("q")[0], F.col("q")[2]
+    lo_f, hi_f = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
     v = F.col("v")
-    whiskers = joined.groupBy("g").agg(
-        F.min(F.when(v >= F.col("lo_f"), v)).alias("lower_whisker"),
-        F.max(F.when(v <= F.col("hi_f"), v)).alias("upper_whisker"))
-    out = qs.join(whiskers, qs["g"].eqNullSafe(whiskers["g"])).drop(whiskers["g"])
-    outside = vals.join(out.select("g", "lower_whisker", "upper_whisker"),
-                        vals["g"].eqNullSafe(out["g"])).drop(out["g"])
-    n_out = outside.groupBy("g").agg(F.count(F.when(
-        (v < F.col("lower_whisker")) | (v > F.col("upper_whisker")), 1)).alias("n_outliers"))
-    res = out.join(n_out, out["g"].eqNullSafe(n_out["g"])).drop(n_out["g"])
-    return res.select(F.col("g").alias(group), "n", "q1", "median", "q3",
+    rows = rows.withColumn("inside", (v >= lo_f) & (v <= hi_f))
+    out = rows.groupBy("g").agg(
+        F.count("v").alias("n"), F.first("q").alias("q"),
+        F.min(F.when(v >= lo_f, v)).alias("lower_whisker"),
+        F.max(F.when(v <= hi_f, v)).alias("upper_whisker"),
+        F.count(F.when(~F.col("inside"), 1)).alias("n_outliers"))
+    return out.select(F.col("g").alias(group), "n", F.col("q")[0].alias("q1"),
+                      F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"),
                       "lower_whisker", "upper_whisker", "n_outliers")
 
 
