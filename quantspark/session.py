@@ -47,14 +47,17 @@ def output_root(spark: SparkSession) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The cluster's checkpoint folder (``spark.checkpoint.dir``).
+    """The folder that reliable ``checkpoint()`` calls write to.
 
-    Raises when it is unset: lineage cuts must land on shared storage, never
-    on a machine-local temporary folder.
+    The cluster names it in ``spark.checkpoint.dir``; when that is unset, a
+    ``_checkpoints`` folder under the output root is used (shared storage on
+    a cluster, never a machine-local temporary folder) and recorded in the
+    session so later calls agree.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        raise RuntimeError("spark.checkpoint.dir is not set for this session")
+        conf = join_path(output_root(spark), "_checkpoints")
+        spark.conf.set("spark.checkpoint.dir", conf)
     spark.sparkContext.setCheckpointDir(conf)
     return conf
 

@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from quantspark.functions.columns import parse_integer, parse_number, try_cast
 from quantspark.sources.html import parse_html
@@ -37,7 +38,7 @@ def decode_text(body: pd.Series, charset: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
-decode_body = F.pandas_udf(decode_text, "string")
+decode_body = F.pandas_udf(decode_text, StringType())
 
 
 def of_kind(payloads: DataFrame, kind: str, ok_only: bool = True) -> DataFrame:
