@@ -204,3 +204,148 @@ def screen_overlap(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
     low = low_vol_daily(spark, root, as_of).select("as_of", "ticker")
     mom = momentum_12m(spark, root, as_of).select("as_of", "ticker")
     return low.intersect(mom)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of what the jobs above return, over the raw tables
+# registered as views under their own names.  The tests run them beside the
+# Spark jobs and compare the results.
+
+CLEAN_QUOTES_SQL = """
+SELECT ticker, date, close, volume, fetched_at
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY ticker, date
+                               ORDER BY fetched_at DESC, close DESC, volume DESC) AS rn
+  FROM quotes
+  WHERE close IS NOT NULL AND NOT isnan(close) AND close > 0
+    AND dayofweek(date) NOT IN (0, 6)
+) WHERE rn = 1
+"""
+
+BUILD_PRICE_PANEL_SQL = f"""
+WITH clean AS ({CLEAN_QUOTES_SQL}),
+calendar AS (SELECT DISTINCT date FROM clean),
+tickers AS (SELECT DISTINCT ticker FROM clean),
+grid AS (SELECT ticker, date FROM tickers CROSS JOIN calendar)
+SELECT g.ticker, g.date,
+       last_value(c.close IGNORE NULLS) OVER (
+         PARTITION BY g.ticker ORDER BY g.date
+         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS close,
+       c.close IS NULL AS filled
+FROM grid g LEFT JOIN clean c ON c.ticker = g.ticker AND c.date = g.date
+"""
+
+DAILY_RETURNS_SQL = f"""
+WITH panel AS ({BUILD_PRICE_PANEL_SQL})
+SELECT ticker, date,
+       close / lag(close) OVER (PARTITION BY ticker ORDER BY date) - 1 AS ret
+FROM panel
+"""
+
+EXPORT_TICKER_FILES_SQL = f"""
+SELECT ticker, date, close FROM ({CLEAN_QUOTES_SQL})
+"""
+
+YEARLY_RETURNS_SQL = f"""
+WITH r AS ({DAILY_RETURNS_SQL}),
+year_end AS (SELECT year(date) AS year, max(date) AS date FROM r GROUP BY year(date))
+SELECT r.ticker, CAST(year(r.date) AS INTEGER) AS year, y.date,
+       product(1 + r.ret) - 1 AS ret, count(r.ret) AS n
+FROM r JOIN year_end y ON y.year = year(r.date)
+WHERE r.ret IS NOT NULL
+GROUP BY r.ticker, year(r.date), y.date
+"""
+
+MARKET_BETA_SQL = f"""
+WITH r AS (SELECT * FROM ({DAILY_RETURNS_SQL})
+           WHERE date BETWEEN DATE '2016-01-01' AND DATE '2018-12-31'),
+market AS (SELECT date, avg(ret) AS mkt FROM r GROUP BY date),
+pairs AS (SELECT r.ticker, r.ret AS y, m.mkt AS x FROM r JOIN market m USING (date)
+          WHERE r.ret IS NOT NULL AND m.mkt IS NOT NULL),
+fit AS (
+  SELECT ticker, count(*) AS n, var_pop(x) AS vx, var_pop(y) AS vy,
+         covar_pop(x, y) AS cxy, avg(x) AS mx, avg(y) AS my
+  FROM pairs GROUP BY ticker),
+coef AS (
+  SELECT *, CASE WHEN vx > 0 THEN cxy / vx END AS beta FROM fit),
+resid AS (
+  SELECT c.ticker, sum(power(p.y - (c.my - c.beta * c.mx) - c.beta * p.x, 2)) AS sse
+  FROM pairs p JOIN coef c USING (ticker) GROUP BY c.ticker),
+tickers AS (SELECT DISTINCT ticker FROM r WHERE ret IS NOT NULL)
+SELECT t.ticker,
+       c.my - c.beta * c.mx AS alpha,
+       c.beta,
+       CASE WHEN c.n >= 3 AND c.vx > 0 AND e.sse > 1e-30
+            THEN c.beta / sqrt(e.sse / (c.n - 2) / (c.vx * c.n)) END AS t_beta,
+       CASE WHEN c.vx > 0 AND c.vy > 0 THEN c.cxy * c.cxy / (c.vx * c.vy) END AS r2,
+       coalesce(c.n, 0) AS n
+FROM tickers t LEFT JOIN coef c USING (ticker) LEFT JOIN resid e USING (ticker)
+"""
+
+
+def _window_sql(n: int, as_of: str = DEFAULT_AS_OF) -> str:
+    return f"""
+    r AS ({DAILY_RETURNS_SQL}),
+    win AS (SELECT DISTINCT date FROM r WHERE date <= DATE '{as_of}'
+            ORDER BY date DESC LIMIT {n}),
+    w AS (SELECT r.* FROM r JOIN win USING (date))"""
+
+
+def _ranked_screen_sql(scores_cte: str, n: int, descending: bool, extra: str = "name",
+                       k: int = SCREEN_SIZE, as_of: str = DEFAULT_AS_OF) -> str:
+    order = "DESC" if descending else "ASC"
+    name_join = ("LEFT JOIN securities s USING (ticker)" if extra == "name" else "")
+    return f"""
+    WITH {_window_sql(n, as_of)},
+    scores AS ({scores_cte}),
+    ranked AS (
+      SELECT *, rank() OVER (ORDER BY round(score, 12) {order})
+                + (count(*) OVER (PARTITION BY round(score, 12)) - 1) / 2.0 AS rank
+      FROM scores WHERE score IS NOT NULL)
+    SELECT DATE '{as_of}' AS as_of, ranked.ticker, {extra}, score, rank
+    FROM ranked {name_join}
+    WHERE rank <= {k}
+    """
+
+
+LOW_VOL_DAILY_SQL = _ranked_screen_sql("""
+    SELECT ticker, CASE WHEN count(ret) = count(*) AND stddev_samp(ret) <> 0
+                        THEN stddev_samp(ret) * sqrt(252) END AS score
+    FROM w GROUP BY ticker""", SCREEN_DAYS, descending=False)
+
+LOW_VOL_WEEKLY_SQL = _ranked_screen_sql("""
+    SELECT ticker, CASE WHEN stddev_samp(wr) <> 0 THEN stddev_samp(wr) * sqrt(52) END AS score
+    FROM (SELECT ticker, date_trunc('week', date) AS wk, product(1 + ret) - 1 AS wr
+          FROM w WHERE ticker IN (SELECT ticker FROM w GROUP BY ticker
+                                  HAVING count(ret) = count(*))
+          GROUP BY ticker, date_trunc('week', date))
+    GROUP BY ticker""", SCREEN_DAYS, descending=False)
+
+MOMENTUM_12M_SQL = _ranked_screen_sql("""
+    SELECT ticker, CASE WHEN count(ret) = count(*) THEN product(1 + ret) - 1 END AS score
+    FROM w GROUP BY ticker""", SCREEN_DAYS, descending=True)
+
+MOMENTUM_RISK_ADJUSTED_SQL = _ranked_screen_sql("""
+    SELECT ticker, CASE WHEN count(ret) = count(*) AND stddev_samp(ret) <> 0
+                        THEN (product(1 + ret) - 1) / (stddev_samp(ret) * sqrt(252)) END AS score
+    FROM w GROUP BY ticker""", SCREEN_DAYS, descending=True)
+
+MOMENTUM_HORIZONS_SQL = f"""
+WITH {_window_sql(SCREEN_DAYS)},
+pos AS (SELECT date, row_number() OVER (ORDER BY date DESC) AS p FROM win)
+SELECT DATE '{DEFAULT_AS_OF}' AS as_of, ticker,
+       CASE WHEN count(CASE WHEN p <= 60 THEN ret END) = count(CASE WHEN p <= 60 THEN 1 END)
+            THEN product(CASE WHEN p <= 60 THEN 1 + ret END) - 1 END AS ret_60,
+       CASE WHEN count(CASE WHEN p <= 120 THEN ret END) = count(CASE WHEN p <= 120 THEN 1 END)
+            THEN product(CASE WHEN p <= 120 THEN 1 + ret END) - 1 END AS ret_120,
+       CASE WHEN count(ret) = count(*) THEN product(1 + ret) - 1 END AS ret_252
+FROM w JOIN pos USING (date)
+GROUP BY ticker
+"""
+
+SCREEN_OVERLAP_SQL = f"""
+SELECT as_of, ticker FROM ({LOW_VOL_DAILY_SQL})
+INTERSECT
+SELECT as_of, ticker FROM ({MOMENTUM_12M_SQL})
+"""
