@@ -244,3 +244,197 @@ def dynamic_allocation_returns(spark: SparkSession, root: str, fee: float = FEE)
     daily, by_asset = BT.simulate(pos)
     net = BT.net_returns(daily, BT.turnover(by_asset), fee)
     return net.select("date", "ret", "turnover", "net_ret")
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements of what the jobs above return, over the raw tables
+# registered as views under their own names.  The solver jobs have no SQL
+# statement; their tests check optimality conditions instead.
+
+INGEST_FUND_BARS_SQL = """
+WITH bars AS (SELECT DISTINCT symbol, date, close, adjusted FROM fund_bars)
+SELECT symbol, date, close, adjusted,
+       adjusted / lag(adjusted) OVER (PARTITION BY symbol ORDER BY date) - 1 AS ret
+FROM bars
+"""
+
+
+def _covariance_sql(members_sql: str) -> str:
+    """Sample covariance over the dates where every member of a group has a return."""
+    return f"""
+    WITH rets AS ({INGEST_FUND_BARS_SQL}),
+    members AS ({members_sql}),
+    sizes AS (SELECT grp, count(*) AS k FROM members GROUP BY grp),
+    x AS (SELECT m.grp, m.symbol, r.date, r.ret FROM members m JOIN rets r USING (symbol)
+          WHERE r.ret IS NOT NULL),
+    full_dates AS (SELECT x.grp, x.date FROM x JOIN sizes USING (grp)
+                   GROUP BY x.grp, x.date, sizes.k HAVING count(*) = sizes.k),
+    xf AS (SELECT x.* FROM x JOIN full_dates USING (grp, date)),
+    stats AS (SELECT a.grp, a.symbol AS symbol_i, b.symbol AS symbol_j, count(*) AS n,
+                     covar_samp(a.ret, b.ret) AS cov
+              FROM xf a JOIN xf b ON a.grp = b.grp AND a.date = b.date
+              GROUP BY a.grp, a.symbol, b.symbol)
+    SELECT a.grp, a.symbol AS symbol_i, b.symbol AS symbol_j, coalesce(s.n, 0) AS n,
+           CASE WHEN s.n >= 2 THEN s.cov END AS cov
+    FROM members a JOIN members b ON a.grp = b.grp
+    LEFT JOIN stats s ON s.grp = a.grp AND s.symbol_i = a.symbol AND s.symbol_j = b.symbol
+    """
+
+
+ASSET_COVARIANCE_SQL = f"""
+SELECT grp AS portfolio_id, symbol_i, symbol_j, n, cov
+FROM ({_covariance_sql("SELECT DISTINCT portfolio_id AS grp, symbol FROM asset_bounds")})
+"""
+
+RISK_CONTRIBUTION_SQL = f"""
+WITH targets AS (SELECT DISTINCT portfolio_id, rebalance_date, symbol,
+                        coalesce(weight, 0.0) AS weight FROM target_weights),
+latest AS (SELECT t.* FROM targets t
+           WHERE t.rebalance_date = (SELECT max(rebalance_date) FROM targets u
+                                     WHERE u.portfolio_id = t.portfolio_id)),
+cov AS ({_covariance_sql("SELECT DISTINCT portfolio_id AS grp, symbol FROM latest")}),
+cw AS (SELECT c.grp, c.symbol_i, sum(c.cov * w.weight) AS cw,
+              count(*) - count(c.cov) AS missing
+       FROM cov c JOIN latest w ON w.portfolio_id = c.grp AND w.symbol = c.symbol_j
+       GROUP BY c.grp, c.symbol_i),
+parts AS (SELECT l.portfolio_id, l.rebalance_date, l.symbol, l.weight, l.weight * cw.cw AS part,
+                 sum(l.weight * cw.cw) OVER (PARTITION BY l.portfolio_id) AS total,
+                 sum(cw.missing) OVER (PARTITION BY l.portfolio_id) AS missing
+          FROM latest l JOIN cw ON cw.grp = l.portfolio_id AND cw.symbol_i = l.symbol)
+SELECT portfolio_id, rebalance_date, symbol, weight,
+       CASE WHEN missing = 0 AND total <> 0 THEN part / total END AS contribution
+FROM parts
+"""
+
+
+def _schedule_ctes(weights_sql: str, segments_sql: str) -> str:
+    """Buy-and-hold segments: growth per symbol, value per date, daily return, wealth.
+
+    ``weights_sql`` gives (portfolio_id, rebalance_date, symbol, weight) and
+    ``segments_sql`` gives (portfolio_id, date, seg, reb): the segment a date
+    belongs to and the rebalance date whose weights apply in it.
+    """
+    return f"""
+    rets AS ({INGEST_FUND_BARS_SQL}),
+    targets AS ({weights_sql}),
+    syms AS (SELECT DISTINCT portfolio_id, symbol FROM targets),
+    firsts AS (SELECT portfolio_id, min(rebalance_date) AS first_reb FROM targets
+               GROUP BY portfolio_id),
+    pdates AS (SELECT DISTINCT s.portfolio_id, b.date
+               FROM fund_bars b JOIN syms s ON s.symbol = b.symbol
+               JOIN firsts f ON f.portfolio_id = s.portfolio_id
+               WHERE b.date > f.first_reb),
+    segs AS ({segments_sql}),
+    grid AS (SELECT g.portfolio_id, g.date, g.seg, s.symbol,
+                    coalesce(t.weight, 0.0) AS w, coalesce(r.ret, 0.0) AS r
+             FROM segs g JOIN syms s ON s.portfolio_id = g.portfolio_id
+             LEFT JOIN targets t ON t.portfolio_id = g.portfolio_id
+                                AND t.rebalance_date = g.reb AND t.symbol = s.symbol
+             LEFT JOIN rets r ON r.symbol = s.symbol AND r.date = g.date),
+    grow AS (SELECT *, product(1 + r) OVER (
+                 PARTITION BY portfolio_id, seg, symbol ORDER BY date
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS g_now
+             FROM grid),
+    grow2 AS (SELECT *, coalesce(lag(g_now) OVER (
+                  PARTITION BY portfolio_id, seg, symbol ORDER BY date), 1.0) AS g_prev
+              FROM grow),
+    val AS (SELECT portfolio_id, date, seg, 1 - sum(w) + sum(w * g_now) AS v
+            FROM grow2 GROUP BY portfolio_id, date, seg),
+    val2 AS (SELECT *, coalesce(lag(v) OVER (PARTITION BY portfolio_id, seg ORDER BY date),
+                                1.0) AS v_prev
+             FROM val),
+    daily AS (SELECT portfolio_id, date, seg, v, v_prev, v / v_prev - 1 AS ret FROM val2),
+    wealth AS (SELECT *, product(1 + ret) OVER (
+                   PARTITION BY portfolio_id ORDER BY date
+                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS wealth
+               FROM daily),
+    positions AS (SELECT g.portfolio_id, g.date, g.symbol,
+                         g.w * g.g_prev / d.v_prev AS bop,
+                         g.w * g.g_now / d.v AS eop,
+                         g.w * g.g_prev / d.v_prev * g.r AS contribution,
+                         g.w * g.g_now / d.v * d.wealth AS value
+                  FROM grow2 g JOIN wealth d USING (portfolio_id, date))"""
+
+
+_TARGETS_SQL = """SELECT DISTINCT portfolio_id, rebalance_date, symbol,
+                         coalesce(weight, 0.0) AS weight FROM target_weights"""
+
+_SCHEDULED_SEGMENTS_SQL = """
+    SELECT d.portfolio_id, d.date, max(r.rebalance_date) AS seg, max(r.rebalance_date) AS reb
+    FROM pdates d JOIN (SELECT DISTINCT portfolio_id, rebalance_date FROM targets) r
+      ON r.portfolio_id = d.portfolio_id AND r.rebalance_date < d.date
+    GROUP BY d.portfolio_id, d.date"""
+
+_SCHEDULED = _schedule_ctes(_TARGETS_SQL, _SCHEDULED_SEGMENTS_SQL)
+
+BACKTEST_SCHEDULED_SQL = f"""
+WITH {_SCHEDULED}
+SELECT portfolio_id, date, ret, wealth FROM wealth
+"""
+
+BACKTEST_POSITIONS_SQL = f"""
+WITH {_SCHEDULED}
+SELECT portfolio_id, date, symbol, bop, eop, contribution, value FROM positions
+"""
+
+_TURNOVER_SELECT = """
+    SELECT x.portfolio_id, x.date,
+           CASE WHEN x.prev_date IS NULL THEN 0.0 ELSE sum(abs(a.bop - b.eop)) END AS turnover
+    FROM (SELECT portfolio_id, date,
+                 lag(date) OVER (PARTITION BY portfolio_id ORDER BY date) AS prev_date
+          FROM (SELECT DISTINCT portfolio_id, date FROM positions)) x
+    JOIN positions a ON a.portfolio_id = x.portfolio_id AND a.date = x.date
+    LEFT JOIN positions b ON b.portfolio_id = x.portfolio_id AND b.date = x.prev_date
+                         AND b.symbol = a.symbol
+    GROUP BY x.portfolio_id, x.date, x.prev_date"""
+
+TURNOVER_SQL = f"""
+WITH {_SCHEDULED}
+{_TURNOVER_SELECT}
+"""
+
+NET_RETURNS_SQL = f"""
+WITH {_SCHEDULED},
+turn AS ({_TURNOVER_SELECT}),
+net AS (SELECT w.portfolio_id, w.date, w.ret, t.turnover, w.ret - t.turnover * {FEE} AS net_ret
+        FROM wealth w JOIN turn t USING (portfolio_id, date))
+SELECT *, product(1 + net_ret) OVER (PARTITION BY portfolio_id ORDER BY date
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS net_wealth
+FROM net
+"""
+
+BACKTEST_FIXED_SQL = f"""
+WITH {_schedule_ctes(
+    '''SELECT t.* FROM (SELECT DISTINCT portfolio_id, rebalance_date, symbol,
+                                  coalesce(weight, 0.0) AS weight FROM target_weights) t
+       WHERE t.rebalance_date = (SELECT min(rebalance_date) FROM target_weights u
+                                 WHERE u.portfolio_id = t.portfolio_id)''',
+    '''SELECT d.portfolio_id, d.date, year(d.date) AS seg, f.first_reb AS reb
+       FROM pdates d JOIN firsts f USING (portfolio_id)''')}
+SELECT portfolio_id, date, ret FROM wealth
+"""
+
+SMA_TIMING_SQL = f"""
+WITH rets AS ({INGEST_FUND_BARS_SQL}),
+prices AS (SELECT date, adjusted FROM rets WHERE symbol = '{RISKY}' AND adjusted IS NOT NULL),
+ends AS (SELECT max(date) AS month_end,
+                row_number() OVER (ORDER BY max(date)) AS j
+         FROM prices GROUP BY date_trunc('month', date)),
+signals AS (
+  SELECT e.month_end AS signal_date,
+         (SELECT p.adjusted FROM prices p WHERE p.date = e.month_end) AS px,
+         (SELECT avg(p.adjusted) FROM prices p
+          WHERE p.date <= e.month_end
+            AND p.date >= coalesce((SELECT s.month_end FROM ends s
+                                    WHERE s.j = e.j - {TIMING_MONTHS}), DATE '0001-01-01')) AS mean
+  FROM ends e WHERE e.j >= {TIMING_MONTHS}),
+holds AS (SELECT signal_date, CASE WHEN px > mean THEN '{RISKY}' ELSE '{SAFE}' END AS holding
+          FROM signals),
+days AS (SELECT p.date, (SELECT arg_max(h.holding, h.signal_date) FROM holds h
+                         WHERE h.signal_date < p.date) AS holding
+         FROM prices p)
+SELECT d.date, d.holding, coalesce(r.ret, 0.0) AS ret
+FROM days d LEFT JOIN rets r ON r.symbol = d.holding AND r.date = d.date
+WHERE d.holding IS NOT NULL
+"""
