@@ -224,7 +224,7 @@ def listing(payloads: DataFrame) -> DataFrame:
     rows = rows.where(F.col("error").isNull()).select(
         "payload_id", "fetched_at",
         F.right(F.col("href"), F.lit(6)).alias("ticker"),
-        F.trim(F.col("link_text")).alias("name"),
+        F.regexp_replace(F.col("link_text"), r"(?U)^\s+|\s+$", "").alias("name"),
         url_param("market").alias("market"),
         parse_number("close_text").alias("close"),
         parse_number("cap_text").alias("market_cap"))
