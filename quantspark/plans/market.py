@@ -349,3 +349,20 @@ SELECT as_of, ticker FROM ({LOW_VOL_DAILY_SQL})
 INTERSECT
 SELECT as_of, ticker FROM ({MOMENTUM_12M_SQL})
 """
+
+
+def _sector_neutral_sql() -> str:
+    from quantspark.plans.explore import JOIN_SECTORS_SQL
+    return _ranked_screen_sql(f"""
+    SELECT ticker, sector,
+           CASE WHEN sector IS NOT NULL AND stddev_samp(m) OVER (PARTITION BY sector) <> 0
+                THEN (m - avg(m) OVER (PARTITION BY sector))
+                     / stddev_samp(m) OVER (PARTITION BY sector) END AS score
+    FROM (SELECT mom.ticker, s.sector, mom.m
+          FROM (SELECT ticker, CASE WHEN count(ret) = count(*) THEN product(1 + ret) - 1 END AS m
+                FROM w GROUP BY ticker) mom
+          LEFT JOIN ({JOIN_SECTORS_SQL}) s USING (ticker))""",
+                             SCREEN_DAYS, descending=True, extra="sector")
+
+
+MOMENTUM_SECTOR_NEUTRAL_SQL = _sector_neutral_sql()

@@ -18,6 +18,8 @@ CASES = [
     ("momentum_12m", market.momentum_12m, market.MOMENTUM_12M_SQL, ["as_of", "ticker"]),
     ("momentum_risk_adjusted", market.momentum_risk_adjusted,
      market.MOMENTUM_RISK_ADJUSTED_SQL, ["as_of", "ticker"]),
+    ("momentum_sector_neutral", market.momentum_sector_neutral,
+     market.MOMENTUM_SECTOR_NEUTRAL_SQL, ["as_of", "ticker"]),
     ("momentum_horizons", market.momentum_horizons, market.MOMENTUM_HORIZONS_SQL,
      ["as_of", "ticker"]),
     ("screen_overlap", market.screen_overlap, market.SCREEN_OVERLAP_SQL, ["as_of", "ticker"]),
