@@ -58,10 +58,15 @@ def _label_map():
 
 
 def latest_fetch_cells(cells: DataFrame) -> DataFrame:
-    """Cells of each ticker's latest page fetch, exact copies collapsed."""
-    w = Window.partitionBy("ticker")
-    return (cells.withColumn("latest", F.max("fetched_at").over(w))
-            .where(F.col("fetched_at") == F.col("latest")).drop("latest").distinct())
+    """Cells of each ticker's latest page fetch, exact copies collapsed.
+
+    The latest fetch time per ticker is a partially aggregated ``max``, and
+    cells are kept by a semi join on (ticker, fetched_at).  A ticker that was
+    refetched very often therefore never gathers all of its cells in one
+    task: older fetches are spread by their fetch time and dropped.
+    """
+    latest = cells.groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at"))
+    return cells.join(latest, ["ticker", "fetched_at"], "left_semi").distinct()
 
 
 def annual_statements(cells: DataFrame) -> DataFrame:

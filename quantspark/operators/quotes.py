@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quantspark.session import checkpoint_root
+
 QUOTE_COLUMNS = ["ticker", "date", "close", "volume", "fetched_at"]
 
 
@@ -125,9 +127,15 @@ def window_returns(clean: DataFrame, as_of, n: int, calendar: DataFrame | None =
     """
     if calendar is None:
         calendar = calendar_dates(clean)
-    dates = last_dates(calendar, as_of, n)
-    first = dates.agg(F.min("date")).scalar()
-    latest = dates.agg(F.max("date")).scalar()
+    # The n + 1 window dates feed three scalar subqueries and a join; a
+    # reliable checkpoint computes them once instead of rescanning the quotes
+    # for each use.
+    checkpoint_root(clean.sparkSession)
+    dates = last_dates(calendar, as_of, n).checkpoint(eager=True)
+    # The window's two end dates become literals, so the date filters reach
+    # the Parquet scan and skip row groups (and partitions) outside it.
+    bounds = dates.agg(F.min("date").alias("first"), F.max("date").alias("latest")).first()
+    first, latest = F.lit(bounds["first"]), F.lit(bounds["latest"])
     closes = clean.select("ticker", "date", "close")
     seed = (closes.where(F.col("date") < first).groupBy("ticker")
             .agg(F.max_by("close", "date").alias("seed")))

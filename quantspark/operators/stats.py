@@ -17,14 +17,19 @@ from pyspark.sql import functions as F
 from quantspark.functions.ranking import average_rank
 
 
-def simple_regression(df: DataFrame, keys: Sequence[str], y: str, x: str) -> DataFrame:
+def simple_regression(df: DataFrame, keys: Sequence[str], y: str, x: str,
+                      present: str | None = None) -> DataFrame:
     """OLS of y on x with an intercept per group, from ``regr_*`` aggregates.
 
-    Returns keys, n, slope, intercept, slope_se, intercept_se, r2.  Slope and
-    intercept are NULL when x has no variance; standard errors need n >= 3.
+    Rows where y or x is NULL are skipped.  Returns keys, n, slope,
+    intercept, slope_se, intercept_se, r2 (plus ``present``, the count of
+    non-NULL values of that column, when given).  Slope and intercept are
+    NULL when x has no variance; standard errors need n >= 3.
     """
     yc, xc = F.col(y), F.col(x)
+    extra = [F.count(F.col(present)).alias("present")] if present else []
     stats = df.groupBy(*keys).agg(
+        *extra,
         F.regr_count(yc, xc).alias("n"),
         F.regr_sxx(yc, xc).alias("sxx"),
         F.regr_syy(yc, xc).alias("syy"),
@@ -39,7 +44,8 @@ def simple_regression(df: DataFrame, keys: Sequence[str], y: str, x: str) -> Dat
     s2 = F.when((F.col("n") >= 3) & has_var, sse / (F.col("n") - 2))
     out = out.withColumn("s2", s2)
     return out.select(
-        *keys, F.col("n").cast("bigint").alias("n"), "slope", "intercept",
+        *keys, *(["present"] if present else []),
+        F.col("n").cast("bigint").alias("n"), "slope", "intercept",
         F.sqrt(F.col("s2") / F.col("sxx")).alias("slope_se"),
         F.sqrt(F.col("s2") * (1.0 / F.col("n") + F.col("avgx") * F.col("avgx") / F.col("sxx")))
         .alias("intercept_se"),

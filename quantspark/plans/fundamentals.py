@@ -21,9 +21,9 @@ STATEMENT_SCHEMA = "ticker string, fiscal_year int, account string, value double
 
 
 def _keep_latest_fetch(df: DataFrame) -> DataFrame:
-    w = Window.partitionBy("ticker")
-    return (df.withColumn("_m", F.max("fetched_at").over(w))
-            .where(F.col("fetched_at") == F.col("_m")).drop("_m").distinct())
+    """Rows of each ticker's latest fetch (the merge rule of the statement table)."""
+    latest = df.groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at"))
+    return df.join(latest, ["ticker", "fetched_at"], "left_semi").distinct()
 
 
 def statements_frame(spark: SparkSession, root: str) -> DataFrame:

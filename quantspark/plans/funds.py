@@ -10,7 +10,7 @@ from quantspark.operators import allocation as AL
 from quantspark.operators import backtest as BT
 from quantspark.operators import covariance as CV
 from quantspark.operators import timeseries as TS
-from quantspark.session import join_path
+from quantspark.session import checkpoint_root, join_path
 from quantspark.sources.sinks import dataset_root, replace_partitions
 from quantspark.sources.tables import read_table
 
@@ -238,8 +238,11 @@ def dynamic_allocation(spark: SparkSession, root: str) -> DataFrame:
 def dynamic_allocation_returns(spark: SparkSession, root: str, fee: float = FEE) -> DataFrame:
     """Net daily returns of the dynamic allocation after turnover costs."""
     rets = fund_returns_frame(spark, root)
+    # The weights come from one grouped solve per month end and are read
+    # several times by the backtest; a reliable checkpoint solves them once.
+    checkpoint_root(spark)
     weights = dynamic_weights(rets).select(F.lit(0).cast("bigint").alias("portfolio_id"),
-                                           "rebalance_date", "symbol", "weight")
+                                           "rebalance_date", "symbol", "weight").checkpoint(eager=True)
     pos = BT.scheduled_positions(weights, rets, _bar_dates(spark, root))
     daily, by_asset = BT.simulate(pos)
     net = BT.net_returns(daily, BT.turnover(by_asset), fee)

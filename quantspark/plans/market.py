@@ -7,7 +7,7 @@ session's output folder (see ``quantspark.session.output_root``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quantspark.operators import quotes as Q
@@ -125,18 +125,21 @@ def approx_return_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def market_beta(spark: SparkSession, root: str, start: str = "2016-01-01",
                 end: str = "2018-12-31") -> DataFrame:
-    """Per-ticker regression of daily return on the equal-weighted market return."""
+    """Per-ticker regression of daily return on the equal-weighted market return.
+
+    The market return is a mean window per date (one row per ticker and
+    date), so the returns are read once: no join of the returns with an
+    aggregate of themselves.
+    """
     from quantspark.operators.stats import simple_regression
     rets = (Q.daily_returns(clean_quotes_frame(spark, root))
             .where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
-    market = rets.groupBy("date").agg(F.avg("ret").alias("mkt"))
-    tickers = rets.where(F.col("ret").isNotNull()).select("ticker").distinct()
-    pairs = rets.join(market, "date").where(F.col("ret").isNotNull() & F.col("mkt").isNotNull())
-    fit = simple_regression(pairs, ["ticker"], y="ret", x="mkt")
-    out = tickers.join(fit, "ticker", "left")
-    return out.select("ticker", F.col("intercept").alias("alpha"), F.col("slope").alias("beta"),
-                      F.try_divide(F.col("slope"), F.col("slope_se")).alias("t_beta"),
-                      F.col("r2"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    with_market = rets.withColumn("mkt", F.avg("ret").over(Window.partitionBy("date")))
+    fit = simple_regression(with_market, ["ticker"], y="ret", x="mkt", present="ret")
+    return fit.where(F.col("present") > 0).select(
+        "ticker", F.col("intercept").alias("alpha"), F.col("slope").alias("beta"),
+        F.try_divide(F.col("slope"), F.col("slope_se")).alias("t_beta"),
+        "r2", F.col("n").cast("bigint").alias("n"))
 
 
 # ---------------------------------------------------------------- screens
