@@ -58,7 +58,16 @@ def test_replayed_batch_changes_nothing(spark, sf_dir, scratch_dir):
     assert before == after
 
 
-def test_export_ticker_files_replaces_only_its_folders(spark, sf_dir):
+@pytest.fixture()
+def own_output_dir(spark, scratch_dir):
+    """A private output folder, so folders this test adds stay out of other tests."""
+    before = spark.conf.get("spark.quantspark.output.dir")
+    spark.conf.set("spark.quantspark.output.dir", scratch_dir)
+    yield scratch_dir
+    spark.conf.set("spark.quantspark.output.dir", before)
+
+
+def test_export_ticker_files_replaces_only_its_folders(spark, sf_dir, own_output_dir):
     first_count = market.export_ticker_files(spark, sf_dir).count()
     root = os.path.join(spark.conf.get("spark.quantspark.output.dir"))
     folders = [os.path.join(dp, d) for dp, dn, _ in os.walk(root) for d in dn
