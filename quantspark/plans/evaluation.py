@@ -115,7 +115,7 @@ def portfolio_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
     return monthly.select("portfolio_id", "date", F.col("n").cast("bigint"), "ret")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 #
 # DuckDB statements of what the jobs above return, over the raw tables
 # registered as views under their own names.  The factor regression has no

@@ -139,7 +139,7 @@ def cap_active_weights(spark: SparkSession, root: str, cap: float = 0.005,
     return IX.cap_active_weights(tilt, cap, tol, max_iter)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 #
 # DuckDB statements of what the jobs above return, over the raw tables
 # registered as views under their own names.

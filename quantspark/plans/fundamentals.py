@@ -193,7 +193,7 @@ def value_rank_correlations(spark: SparkSession, root: str) -> DataFrame:
 
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 #
 # DuckDB statements of what the jobs above return, over the raw tables
 # registered as views under their own names.  Snapshot pages are read with

@@ -249,7 +249,7 @@ def dynamic_allocation_returns(spark: SparkSession, root: str, fee: float = FEE)
     return net.select("date", "ret", "turnover", "net_ret")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 #
 # DuckDB statements of what the jobs above return, over the raw tables
 # registered as views under their own names.  The solver jobs have no SQL

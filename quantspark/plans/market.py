@@ -209,7 +209,7 @@ def screen_overlap(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
     return low.intersect(mom)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 #
 # DuckDB statements of what the jobs above return, over the raw tables
 # registered as views under their own names.  The tests run them beside the

@@ -48,7 +48,7 @@ def extract_headlines(spark: SparkSession, root: str) -> DataFrame:
     return P.headlines(read_table(spark, root, "payloads"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- result SQL
 #
 # DuckDB statements of what the jobs above return, over the raw tables
 # registered as views under their own names.  Pages are read with regular

@@ -1,4 +1,4 @@
-"""Listing statistics, sector and index jobs against reference SQL on sf0.01."""
+"""Listing statistics, sector and index jobs against result SQL on sf0.01."""
 
 import math
 
@@ -29,7 +29,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, name, job, sql, key):
+def test_matches_result_sql(spark, sf_dir, name, job, sql, key):
     actual = job(spark, sf_dir).toPandas()
     expected = duck_frame(sql, sf_dir)
     assert mismatches(actual, expected, key, rel=1e-6, abs_=1e-9) == []

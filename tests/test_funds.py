@@ -1,4 +1,4 @@
-"""Fund jobs against their reference SQL on the sf0.01 sample."""
+"""Fund jobs against their result SQL on the sf0.01 sample."""
 
 import pytest
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, name, job, sql, key):
+def test_matches_result_sql(spark, sf_dir, name, job, sql, key):
     actual = job(spark, sf_dir).toPandas()
     expected = duck_frame(sql, sf_dir)
     assert mismatches(actual, expected, key, rel=1e-6, abs_=1e-9) == []

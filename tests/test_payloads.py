@@ -1,4 +1,4 @@
-"""Payload extraction jobs: reference SQL on sf0.01 and built pages with odd cases."""
+"""Payload extraction jobs: result SQL on sf0.01 and built pages with odd cases."""
 
 import datetime as dt
 import html
@@ -23,7 +23,7 @@ SCHEMA = ("payload_id bigint, kind string, ticker string, url string, fetched_at
 
 
 @pytest.mark.parametrize("name,job,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf_dir, name, job, sql, key):
+def test_matches_result_sql(spark, sf_dir, name, job, sql, key):
     actual = job(spark, sf_dir).toPandas()
     expected = duck_frame(sql, sf_dir)
     assert mismatches(actual, expected, key) == []
