@@ -61,7 +61,15 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
             touched = touched.unionByName(
                 existing.join(entities, list(entity_cols), "left_semi").select(*partition_cols))
         touched = touched.distinct()
-        combined = updates.unionByName(existing.join(touched, list(partition_cols), "left_semi"))
+        if len(partition_cols) == 1:
+            # The touched partition values (years, fiscal years) are few; as a
+            # literal list they prune the existing table's folders at planning.
+            col = partition_cols[0]
+            values = [r[0] for r in touched.collect()]
+            old_rows = existing.where(F.col(col).isin(values))
+        else:
+            old_rows = existing.join(touched, list(partition_cols), "left_semi")
+        combined = updates.unionByName(old_rows)
     checkpoint_root(spark)
     merged = merge(combined).checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
