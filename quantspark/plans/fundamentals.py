@@ -141,11 +141,15 @@ def magic_formula(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
 def qvm_portfolio(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
                   k: int = 30) -> DataFrame:
     """Equal blend of quality, value and momentum; the k best."""
-    ratios = FU.ratios(FU.consolidate(statements_frame(spark, root)))
+    # One statement plan feeds both the ratios and the valuation, so Spark
+    # can reuse its shuffles instead of cleaning the cells twice.
+    stmts = statements_frame(spark, root)
+    ratios = FU.ratios(FU.consolidate(stmts))
+    valuation = FA.valuation_ratios(snapshots_frame(spark, root), stmts)
     wret = Q.window_returns(Q.clean_quotes(read_table(spark, root, "quotes")), as_of, 252)
     momentum = S.momentum_horizons(wret, (60, 120, 252))
     universe = read_table(spark, root, "securities").select("ticker")
-    chosen = FA.qvm(universe, ratios, valuation_frame(spark, root), momentum, as_of, k)
+    chosen = FA.qvm(universe, ratios, valuation, momentum, as_of, k)
     return chosen.select("as_of", "ticker", "quality", "value", "momentum", "score", "rank")
 
 
