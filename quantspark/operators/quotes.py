@@ -55,8 +55,7 @@ def latest_fetch(good: DataFrame) -> DataFrame:
 
 def clean_quotes(raw: DataFrame) -> DataFrame:
     """One trusted close per ticker and trading day."""
-    good = tag_quotes(raw).where(F.col("reason").isNull()).drop("reason")
-    return latest_fetch(good)
+    return latest_fetch(good_quotes(raw))
 
 
 def calendar_dates(clean: DataFrame) -> DataFrame:
@@ -116,14 +115,34 @@ def last_dates(calendar: DataFrame, as_of, n: int) -> DataFrame:
     return last.withColumn("pos", F.row_number().over(Window.orderBy(F.col("date").desc())))
 
 
-def window_returns(clean: DataFrame, as_of, n: int, calendar: DataFrame | None = None) -> DataFrame:
+def good_quotes(raw: DataFrame) -> DataFrame:
+    """Usable raw quote rows (before de-duplication)."""
+    return tag_quotes(raw).where(F.col("reason").isNull()).drop("reason")
+
+
+def last_close_before(good: DataFrame, first) -> DataFrame:
+    """Each ticker's clean close on its last clean date before ``first``.
+
+    The clean row of a date is the good row with the latest fetch (then the
+    larger close, then volume), so the whole rule is one ``max`` over
+    (date, fetched_at, close, volume) per ticker: the shuffle carries one
+    partial row per ticker and partition instead of the whole history.
+    """
+    best = F.max(F.struct("date", "fetched_at", "close", "volume")).alias("b")
+    return (good.where(F.col("date") < first).groupBy("ticker").agg(best)
+            .select("ticker", F.col("b.close").alias("seed")))
+
+
+def window_returns(clean: DataFrame, as_of, n: int, calendar: DataFrame | None = None,
+                   good: DataFrame | None = None) -> DataFrame:
     """Daily returns of every ticker on the last ``n`` calendar dates up to ``as_of``.
 
     Equal to ``daily_returns`` restricted to those dates, without filling
     the whole history: closes before the window collapse into one seed close
     per ticker (an aggregate, no sort), and only the n + 1 window dates are
-    filled and differenced.  Output (ticker, date, pos, ret) with pos 1 for
-    the latest date.
+    filled and differenced.  Given the good raw rows (``good``), the seed
+    comes from them in one aggregate instead of de-duplicating the history.
+    Output (ticker, date, pos, ret) with pos 1 for the latest date.
     """
     if calendar is None:
         calendar = calendar_dates(clean)
@@ -137,8 +156,11 @@ def window_returns(clean: DataFrame, as_of, n: int, calendar: DataFrame | None =
     bounds = dates.agg(F.min("date").alias("first"), F.max("date").alias("latest")).first()
     first, latest = F.lit(bounds["first"]), F.lit(bounds["latest"])
     closes = clean.select("ticker", "date", "close")
-    seed = (closes.where(F.col("date") < first).groupBy("ticker")
-            .agg(F.max_by("close", "date").alias("seed")))
+    if good is not None:
+        seed = last_close_before(good, first)
+    else:
+        seed = (closes.where(F.col("date") < first).groupBy("ticker")
+                .agg(F.max_by("close", "date").alias("seed")))
     tickers = closes.select("ticker").distinct()
     grid = tickers.select("ticker", F.explode(
         dates.agg(F.sort_array(F.collect_list("date"))).scalar()).alias("date"))

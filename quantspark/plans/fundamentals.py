@@ -146,7 +146,8 @@ def qvm_portfolio(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     stmts = statements_frame(spark, root)
     ratios = FU.ratios(FU.consolidate(stmts))
     valuation = FA.valuation_ratios(snapshots_frame(spark, root), stmts)
-    wret = Q.window_returns(Q.clean_quotes(read_table(spark, root, "quotes")), as_of, 252)
+    raw = read_table(spark, root, "quotes")
+    wret = Q.window_returns(Q.clean_quotes(raw), as_of, 252, good=Q.good_quotes(raw))
     momentum = S.momentum_horizons(wret, (60, 120, 252))
     universe = read_table(spark, root, "securities").select("ticker")
     chosen = FA.qvm(universe, ratios, valuation, momentum, as_of, k)

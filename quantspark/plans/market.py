@@ -149,7 +149,8 @@ def market_beta(spark: SparkSession, root: str, start: str = "2016-01-01",
 
 
 def _window_returns(spark: SparkSession, root: str, as_of: str, n: int) -> DataFrame:
-    return Q.window_returns(clean_quotes_frame(spark, root), as_of, n)
+    raw = read_table(spark, root, "quotes")
+    return Q.window_returns(Q.clean_quotes(raw), as_of, n, good=Q.good_quotes(raw))
 
 
 def _named_screen(spark, root, scores, as_of, k, descending) -> DataFrame:
