@@ -70,8 +70,12 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
         else:
             old_rows = existing.join(touched, list(partition_cols), "left_semi")
         combined = updates.unionByName(old_rows)
-    checkpoint_root(spark)
-    merged = merge(combined).checkpoint(eager=True)
+    merged = merge(combined)
+    if existing is not None:
+        # The merge reads the partitions it is about to replace: cut the
+        # lineage first so the overwrite never reads files it has deleted.
+        checkpoint_root(spark)
+        merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
