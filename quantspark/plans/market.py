@@ -39,7 +39,9 @@ def land_quotes(spark: SparkSession, raw: DataFrame, out_root: str) -> tuple[str
     tagged = Q.tag_quotes(raw)
     good = tagged.where(F.col("reason").isNull()).drop("reason")
     bad = tagged.where(F.col("reason").isNotNull())
-    upsert_partitions(spark, Q.latest_fetch(good).withColumn("year", F.year("date")),
+    # The good rows go in as they are: the merge rule is the only aggregate,
+    # and the touched years come from a cheap scan of the same rows.
+    upsert_partitions(spark, good.withColumn("year", F.year("date")),
                       clean_path, ["year"],
                       lambda df: Q.latest_fetch(df).withColumn("year", F.year("date")))
     upsert_partitions(spark, bad.withColumn("year", F.year("date")), reject_path, ["year"],
