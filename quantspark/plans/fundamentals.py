@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from quantspark.functions.ranking import min_rank, ntile_rank
 from quantspark.operators import factors as FA
 from quantspark.operators import fundamentals as FU
-from quantspark.operators import quotes as Q
 from quantspark.operators import screens as S
 from quantspark.operators import stats as ST
-from quantspark.plans.market import DEFAULT_AS_OF
+from quantspark.plans.market import DEFAULT_AS_OF, screen_window_returns
 from quantspark.session import join_path
 from quantspark.sources import payloads as P
 from quantspark.sources.sinks import dataset_root, upsert_partitions
@@ -146,8 +145,7 @@ def qvm_portfolio(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     stmts = statements_frame(spark, root)
     ratios = FU.ratios(FU.consolidate(stmts))
     valuation = FA.valuation_ratios(snapshots_frame(spark, root), stmts)
-    raw = read_table(spark, root, "quotes")
-    wret = Q.window_returns(Q.clean_quotes(raw), as_of, 252, good=Q.good_quotes(raw))
+    wret = screen_window_returns(spark, root, as_of, 252)
     momentum = S.momentum_horizons(wret, (60, 120, 252))
     universe = read_table(spark, root, "securities").select("ticker")
     chosen = FA.qvm(universe, ratios, valuation, momentum, as_of, k)

@@ -60,11 +60,36 @@ def clean_quotes(spark: SparkSession, root: str) -> DataFrame:
     return read_clean_quotes(spark, clean_path)
 
 
+# Where research jobs take clean quotes from: "raw" (default) computes them
+# from the raw rows on every run; "landed" reads the clean table that
+# clean_quotes, stream_clean_quotes or refresh_research_tables keep current.
+QUOTES_SOURCE_CONF = "spark.quantspark.quotes.source"
+
+
+def reads_landed_quotes(spark: SparkSession) -> bool:
+    return spark.conf.get(QUOTES_SOURCE_CONF, "raw") == "landed"
+
+
 def clean_quotes_frame(spark: SparkSession, root: str) -> DataFrame:
-    """The clean quote table computed straight from the raw rows (no writes)."""
+    """The clean quote table, from the raw rows or from the landed table.
+
+    Reading the landed table skips the de-duplication of every raw copy; its
+    files each hold one year, so date filters that reach the scan skip whole
+    files by their statistics.
+    """
+    if reads_landed_quotes(spark):
+        return read_clean_quotes(spark, join_path(dataset_root(spark, root), "clean_quotes"))
     return Q.clean_quotes(read_table(spark, root, "quotes"))
 
 
+def screen_window_returns(spark: SparkSession, root: str, as_of: str, n: int) -> DataFrame:
+    """Daily returns on the last n calendar dates up to as_of, for the screens."""
+    if reads_landed_quotes(spark):
+        return Q.window_returns(clean_quotes_frame(spark, root), as_of, n)
+    raw = read_table(spark, root, "quotes")
+    return Q.window_returns(Q.clean_quotes(raw), as_of, n, good=Q.good_quotes(raw))
+
+
 def build_price_panel(spark: SparkSession, root: str) -> DataFrame:
     """Clean closes on the shared calendar, last close carried forward.
 
@@ -151,8 +176,7 @@ def market_beta(spark: SparkSession, root: str, start: str = "2016-01-01",
 
 
 def _window_returns(spark: SparkSession, root: str, as_of: str, n: int) -> DataFrame:
-    raw = read_table(spark, root, "quotes")
-    return Q.window_returns(Q.clean_quotes(raw), as_of, n, good=Q.good_quotes(raw))
+    return screen_window_returns(spark, root, as_of, n)
 
 
 def _named_screen(spark, root, scores, as_of, k, descending) -> DataFrame:

@@ -120,3 +120,23 @@ def test_approx_quantiles_within_rank_error(spark, sf_dir):
             assert hi >= lo, f"{date} {col} is not one of the returns"
             target = p * n
             assert min(abs(r - target) for r in (lo, hi)) <= 0.01 * n + 1 or lo <= target <= hi
+
+
+def test_landed_source_gives_the_same_results(spark, sf_dir, own_output_dir):
+    from quantspark.plans import fundamentals
+
+    market.clean_quotes(spark, sf_dir)
+    jobs = [market.daily_returns, market.momentum_12m, market.low_vol_weekly, market.market_beta,
+            fundamentals.qvm_portfolio]
+    raw = [sorted(map(tuple, job(spark, sf_dir).toPandas().round(9).itertuples(index=False)))
+           for job in jobs]
+    spark.conf.set(market.QUOTES_SOURCE_CONF, "landed")
+    try:
+        landed = [sorted(map(tuple, job(spark, sf_dir).toPandas().round(9).itertuples(index=False)))
+                  for job in jobs]
+    finally:
+        spark.conf.unset(market.QUOTES_SOURCE_CONF)
+    assert [len(r) for r in raw] == [len(r) for r in landed]
+    assert all(len(r) > 0 for r in raw)
+    for a, b in zip(raw, landed):
+        assert str(a) == str(b)
