@@ -156,15 +156,22 @@ def window_returns(clean: DataFrame, as_of, n: int, calendar: DataFrame | None =
     bounds = dates.agg(F.min("date").alias("first"), F.max("date").alias("latest")).first()
     first, latest = F.lit(bounds["first"]), F.lit(bounds["latest"])
     closes = clean.select("ticker", "date", "close")
+    before, inside_rows = closes, closes
+    if "year" in clean.columns:
+        # A year-partitioned clean table: year bounds prune whole folders.
+        years = clean.select("ticker", "date", "close", "year")
+        first_year, latest_year = bounds["first"].year, bounds["latest"].year
+        before = years.where(F.col("year") <= first_year).drop("year")
+        inside_rows = years.where(F.col("year").between(first_year, latest_year)).drop("year")
     if good is not None:
         seed = last_close_before(good, first)
     else:
-        seed = (closes.where(F.col("date") < first).groupBy("ticker")
+        seed = (before.where(F.col("date") < first).groupBy("ticker")
                 .agg(F.max_by("close", "date").alias("seed")))
     tickers = closes.select("ticker").distinct()
     grid = tickers.select("ticker", F.explode(
         dates.agg(F.sort_array(F.collect_list("date"))).scalar()).alias("date"))
-    inside = closes.where((F.col("date") >= first) & (F.col("date") <= latest))
+    inside = inside_rows.where((F.col("date") >= first) & (F.col("date") <= latest))
     joined = (grid.join(inside, ["ticker", "date"], "left")
               .join(seed, "ticker", "left")
               .join(F.broadcast(dates), "date"))

@@ -78,7 +78,10 @@ def clean_quotes_frame(spark: SparkSession, root: str) -> DataFrame:
     files by their statistics.
     """
     if reads_landed_quotes(spark):
-        return read_clean_quotes(spark, join_path(dataset_root(spark, root), "clean_quotes"))
+        # The year partition column stays, so jobs that know their date range
+        # can prune whole year folders (see quotes.window_returns).
+        return spark.read.schema(CLEAN_SCHEMA + ", year int").parquet(
+            join_path(dataset_root(spark, root), "clean_quotes"))
     return Q.clean_quotes(read_table(spark, root, "quotes"))
 
 
