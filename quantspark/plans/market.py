@@ -22,6 +22,8 @@ SCREEN_DAYS = 252
 SCREEN_SIZE = 30
 
 CLEAN_SCHEMA = "ticker string, date date, close double, volume bigint, fetched_at timestamp_ntz"
+# The clean and quarantine quote tables are partitioned by year, then month.
+CLEAN_PARTITIONS = ["year", "month"]
 
 
 # ---------------------------------------------------------------- landing
@@ -30,7 +32,7 @@ CLEAN_SCHEMA = "ticker string, date date, close double, volume bigint, fetched_a
 def land_quotes(spark: SparkSession, raw: DataFrame, out_root: str) -> tuple[str, str]:
     """Upsert cleaned quotes and their rejects under ``out_root``.
 
-    clean_quotes is partitioned by year of date and merged on (ticker, date)
+    clean_quotes is partitioned by year, then month, of date and merged on (ticker, date)
     with the latest-fetch rule; quarantine_quotes keeps every distinct
     rejected row with its reason.  Both writes are idempotent.
     """
@@ -40,17 +42,24 @@ def land_quotes(spark: SparkSession, raw: DataFrame, out_root: str) -> tuple[str
     good = tagged.where(F.col("reason").isNull()).drop("reason")
     bad = tagged.where(F.col("reason").isNotNull())
     # The good rows go in as they are: the merge rule is the only aggregate,
-    # and the touched years come from a cheap scan of the same rows.
-    upsert_partitions(spark, good.withColumn("year", F.year("date")),
-                      clean_path, ["year"],
-                      lambda df: Q.latest_fetch(df).withColumn("year", F.year("date")))
-    upsert_partitions(spark, bad.withColumn("year", F.year("date")), reject_path, ["year"],
+    # and the touched months come from a cheap scan of the same rows.  Month
+    # folders under each year keep an upsert of recent quotes from
+    # rewriting the whole year.
+    upsert_partitions(spark, with_month_partitions(good), clean_path, CLEAN_PARTITIONS,
+                      lambda df: with_month_partitions(Q.latest_fetch(df)))
+    upsert_partitions(spark, with_month_partitions(bad), reject_path, CLEAN_PARTITIONS,
                       lambda df: df.distinct())
     return clean_path, reject_path
 
 
+def with_month_partitions(df: DataFrame) -> DataFrame:
+    """Add the (year, month) partition columns of the landed quote tables."""
+    return df.withColumn("year", F.year("date")).withColumn("month", F.month("date"))
+
+
 def read_clean_quotes(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(CLEAN_SCHEMA + ", year int").parquet(path).drop("year")
+    return (spark.read.schema(CLEAN_SCHEMA + ", year int, month int").parquet(path)
+            .drop("year", "month"))
 
 
 def clean_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -80,8 +89,8 @@ def clean_quotes_frame(spark: SparkSession, root: str) -> DataFrame:
     if reads_landed_quotes(spark):
         # The year partition column stays, so jobs that know their date range
         # can prune whole year folders (see quotes.window_returns).
-        return spark.read.schema(CLEAN_SCHEMA + ", year int").parquet(
-            join_path(dataset_root(spark, root), "clean_quotes"))
+        return (spark.read.schema(CLEAN_SCHEMA + ", year int, month int")
+                .parquet(join_path(dataset_root(spark, root), "clean_quotes")).drop("month"))
     return Q.clean_quotes(read_table(spark, root, "quotes"))
 
 

@@ -61,14 +61,20 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
             touched = touched.unionByName(
                 existing.join(entities, list(entity_cols), "left_semi").select(*partition_cols))
         touched = touched.distinct()
+        # The touched partitions (years, months, fiscal years) are few; as
+        # literal predicates they prune the existing table's folders at
+        # planning time.
+        values = [tuple(r) for r in touched.collect()]
         if len(partition_cols) == 1:
-            # The touched partition values (years, fiscal years) are few; as a
-            # literal list they prune the existing table's folders at planning.
-            col = partition_cols[0]
-            values = [r[0] for r in touched.collect()]
-            old_rows = existing.where(F.col(col).isin(values))
+            old_rows = existing.where(F.col(partition_cols[0]).isin([v[0] for v in values]))
         else:
-            old_rows = existing.join(touched, list(partition_cols), "left_semi")
+            match = F.lit(False)
+            for v in values:
+                one = F.lit(True)
+                for c, x in zip(partition_cols, v):
+                    one = one & (F.col(c) == F.lit(x))
+                match = match | one
+            old_rows = existing.where(match)
         combined = updates.unionByName(old_rows)
     merged = merge(combined)
     if existing is not None:

@@ -3,7 +3,7 @@
 New quote files are read as a stream; every micro-batch goes through the
 same landing step as the batch job (``plans.market.land_quotes``): bad rows
 are appended to the quarantine table, good rows are merged into the clean
-table partitioned by year, with the latest fetch winning per (ticker, date).
+table partitioned by year and month, with the latest fetch winning per (ticker, date).
 
 The merge is a max over (fetched_at, close, volume), which is idempotent and
 order free, so the micro-batch that was running when a job stopped can be
