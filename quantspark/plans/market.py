@@ -127,10 +127,10 @@ def export_ticker_files(spark: SparkSession, root: str) -> DataFrame:
     the ticker a six-character string (partition inference would make it an
     integer and drop leading zeros).
     """
-    # One shuffle by ticker puts each ticker's rows in one task, so every
-    # folder gets one file instead of one file per task.  A ticker holds at
-    # most one clean row per trading day, so no task grows with the raw data.
-    clean = clean_quotes_frame(spark, root).select("ticker", "date", "close").repartition("ticker")
+    # The write rebalances by ticker, so every folder gets its own few files
+    # instead of one file per task.  A ticker holds at most one clean row per
+    # trading day, so no folder grows with the raw copies.
+    clean = clean_quotes_frame(spark, root).select("ticker", "date", "close")
     path = join_path(dataset_root(spark, root), "ticker_files")
     replace_partitions(spark, clean, path, ["ticker"])
     return (spark.read.schema("date date, close double, ticker string").parquet(path)

@@ -82,14 +82,20 @@ def upsert_partitions(spark: SparkSession, updates: DataFrame, path: str,
         # lineage first so the overwrite never reads files it has deleted.
         checkpoint_root(spark)
         merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+    replace_partitions(spark, merged, path, partition_cols)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
                        partition_cols: Sequence[str]) -> None:
-    """Write ``df``, replacing only the partitions it contains."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write ``df``, replacing only the partitions it contains.
+
+    A ``rebalance`` on the partition columns gathers each folder's rows
+    before the write, and adaptive execution splits a large folder over
+    several tasks of the advisory size: each folder gets a few well-sized
+    files instead of one small file from every task.
+    """
+    (df.hint("rebalance", *partition_cols)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
 
 
