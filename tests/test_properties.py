@@ -131,3 +131,54 @@ def test_clean_quotes_matches_brute_force(spark, rows):
     want = _brute_clean(rows)
     assert [tuple(pd.Timestamp(v).to_pydatetime() if isinstance(v, dt.datetime) else v for v in r)
             for r in got] == want
+
+
+def _daily_loop(weights, returns, dates):
+    """Day-by-day holdings: reset to the latest targets after each rebalance, then grow."""
+    out, holdings, cash, value, applied = [], None, 0.0, 1.0, None
+    for d in dates:
+        due = [r for r in weights if r < d]
+        if not due:
+            continue
+        latest = max(due)
+        if latest != applied:
+            applied = latest
+            holdings = dict(weights[latest])
+            cash = 1.0 - sum(holdings.values())
+            value = 1.0
+        for s in holdings:
+            holdings[s] *= 1.0 + (returns.get((s, d)) or 0.0)
+        new_value = cash + sum(holdings.values())
+        out.append((d, new_value / value - 1.0))
+        value = new_value
+    return out
+
+
+schedules = st.tuples(
+    st.lists(st.tuples(st.integers(0, 9),
+                       st.lists(st.sampled_from([0.0, 0.1, 0.25, 0.4]), min_size=3, max_size=3)),
+             min_size=1, max_size=4, unique_by=lambda x: x[0]),
+    st.lists(st.one_of(st.none(), st.floats(-0.2, 0.2)), min_size=30, max_size=30))
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(schedule=schedules)
+def test_closed_form_backtest_equals_daily_loop(spark, schedule):
+    # made-up targets and returns: three funds, ten days, null returns, cash left over
+    rebalances, rets = schedule
+    start = dt.date(2020, 1, 1)
+    days = [start + dt.timedelta(days=i) for i in range(10)]
+    symbols = ["A", "B", "C"]
+    weights = {start + dt.timedelta(days=k) - dt.timedelta(days=1): dict(zip(symbols, w))
+               for k, w in rebalances}
+    returns = {(s, d): rets[i * 10 + j] for i, s in enumerate(symbols) for j, d in enumerate(days)}
+    targets = spark.createDataFrame(
+        [(1, r, s, w) for r, ws in weights.items() for s, w in ws.items()],
+        "portfolio_id bigint, rebalance_date date, symbol string, weight double")
+    ret_df = spark.createDataFrame([(s, d, v) for (s, d), v in returns.items()],
+                                   "symbol string, date date, ret double")
+    daily, _ = BT.simulate(BT.scheduled_positions(targets, ret_df, ret_df.select("symbol", "date")))
+    got = [(r.date, r.ret) for r in daily.orderBy("date").collect()]
+    want = _daily_loop(weights, returns, days)
+    assert [d for d, _ in got] == [d for d, _ in want]
+    assert [r for _, r in got] == pytest.approx([r for _, r in want], abs=1e-12)
