@@ -6,6 +6,7 @@ and keeps the best feasible point, which is exact for these small groups.
 """
 
 import itertools
+import os
 
 import numpy as np
 import pandas as pd
@@ -91,10 +92,15 @@ def _groups(df, value):
         yield pid, g.sort_values("symbol"), g[value].iloc[0]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def alloc_dir(request, data_root):
+    return os.path.join(data_root, request.param)
+
+
 @pytest.fixture(scope="module")
-def problems(spark, sf_dir):
-    cov = funds.asset_covariance(spark, sf_dir).toPandas()
-    bounds = funds._members(spark, sf_dir).toPandas()
+def problems(spark, alloc_dir):
+    cov = funds.asset_covariance(spark, alloc_dir).toPandas()
+    bounds = funds._members(spark, alloc_dir).toPandas()
     out = {}
     for pid, g in cov.groupby("portfolio_id"):
         syms = sorted(g["symbol_i"].unique())
@@ -111,9 +117,9 @@ def _weights(df, pid, syms):
 
 
 @pytest.mark.parametrize("bounded", [False, True])
-def test_min_variance_is_optimal(spark, sf_dir, problems, bounded):
+def test_min_variance_is_optimal(spark, alloc_dir, problems, bounded):
     job = funds.min_variance_bounded if bounded else funds.min_variance
-    res = job(spark, sf_dir).toPandas()
+    res = job(spark, alloc_dir).toPandas()
     for pid, (syms, C, lo, hi, _) in problems.items():
         got = _weights(res, pid, syms)
         if not bounded:
@@ -135,9 +141,9 @@ def test_min_variance_is_optimal(spark, sf_dir, problems, bounded):
 
 
 @pytest.mark.parametrize("bounded", [False, True])
-def test_max_diversification_is_optimal(spark, sf_dir, problems, bounded):
+def test_max_diversification_is_optimal(spark, alloc_dir, problems, bounded):
     job = funds.max_diversification_bounded if bounded else funds.max_diversification
-    res = job(spark, sf_dir).toPandas()
+    res = job(spark, alloc_dir).toPandas()
     for pid, (syms, C, lo, hi, _) in problems.items():
         got = _weights(res, pid, syms)
         if not bounded:
@@ -154,9 +160,9 @@ def test_max_diversification_is_optimal(spark, sf_dir, problems, bounded):
 
 
 @pytest.mark.parametrize("budgeted", [False, True])
-def test_risk_contributions_hit_targets(spark, sf_dir, problems, budgeted):
+def test_risk_contributions_hit_targets(spark, alloc_dir, problems, budgeted):
     job = funds.risk_budget if budgeted else funds.risk_parity
-    res = job(spark, sf_dir).toPandas()
+    res = job(spark, alloc_dir).toPandas()
     for pid, (syms, C, _, _, budget) in problems.items():
         got = _weights(res, pid, syms)
         assert (got["status"] == "ok").all()
