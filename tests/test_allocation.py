@@ -212,3 +212,33 @@ def test_dynamic_allocation_weights_are_valid(spark, sf_dir):
         assert abs(w.sum() - 1) <= 1e-8
         assert (w >= lo - 1e-8).all() and (w <= hi + 1e-8).all()
         assert (sel["score"].notna()).all()
+
+
+def test_dynamic_allocation_is_bounded_minimum_variance(spark, sf_dir):
+    from tests.oracle import duck_frame
+
+    rets = duck_frame(funds.INGEST_FUND_BARS_SQL, sf_dir)
+    rets["date"] = pd.to_datetime(rets["date"])
+    calendar = pd.Series(sorted(rets["date"].unique()))
+    ends = calendar.groupby(calendar.dt.to_period("M")).max().sort_values().reset_index(drop=True)
+    wide = rets.pivot(index="date", columns="symbol", values="ret").reindex(calendar)
+    res = funds.dynamic_allocation(spark, sf_dir).toPandas()
+    res["rebalance_date"] = pd.to_datetime(res["rebalance_date"])
+    checked = 0
+    for i in range(funds.LOOKBACK_MONTHS - 1, len(ends)):
+        reb = ends[i]
+        lo_date = ends[i - funds.LOOKBACK_MONTHS] if i >= funds.LOOKBACK_MONTHS else calendar[0]
+        window = wide[(wide.index >= lo_date) & (wide.index <= reb)]
+        sel = res[(res.rebalance_date == reb) & res.selected].sort_values("symbol")
+        if sel.empty:
+            continue
+        syms = list(sel.symbol)
+        C = np.cov(window[syms].to_numpy(float), rowvar=False, ddof=1).reshape(len(syms), len(syms))
+        s = len(syms)
+        lo = np.full(s, 0.0 if funds.LOWER * s > 1 else funds.LOWER)
+        hi = np.full(s, 1.0 if funds.UPPER * s < 1 else funds.UPPER)
+        best, _ = brute_min_variance(C, lo, hi)
+        w = sel.weight.to_numpy(float)
+        assert w @ C @ w == pytest.approx(best, rel=1e-6)
+        checked += 1
+    assert checked > 0
