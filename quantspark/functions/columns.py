@@ -71,12 +71,6 @@ def fiscal_year_asof(as_of) -> Column:
     return (F.year(d) - F.when(F.month(d) <= 4, 2).otherwise(1)).cast("int")
 
 
-def if_else(test, yes, no) -> Column:
-    """Three-valued ``ifelse``: a NULL test gives NULL (``otherwise`` would not)."""
-    test = col(test)
-    return F.when(test, yes).when(~test, no)
-
-
 def flag(test) -> Column:
     """1 when the test holds, 0 when it fails or is NULL."""
     return F.coalesce(col(test).cast("int"), F.lit(0))
@@ -92,11 +86,6 @@ def lenient_sum(cols) -> Column:
     return reduce(lambda a, b: a + b, [F.coalesce(col(c), F.lit(0)) for c in cols])
 
 
-def normal_pdf(z) -> Column:
-    z = col(z)
-    return F.exp(-0.5 * z * z) / math.sqrt(2.0 * math.pi)
-
-
 # Coefficients of Hart's (1968) double-precision rational approximation of
 # the standard normal tail probability, as published by West (2005),
 # "Better approximations to cumulative normal functions".

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.quantspark.output.dir"
@@ -64,12 +62,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def join_path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/")] + [p.strip("/") for p in parts])
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local tests can inspect written folders."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.normpath(path)

@@ -97,7 +97,3 @@ def replace_partitions(spark: SparkSession, df: DataFrame, path: str,
     (df.hint("rebalance", *partition_cols)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_cols).parquet(path))
-
-
-def year_of(col: str = "date"):
-    return F.year(F.col(col)).alias("year")
