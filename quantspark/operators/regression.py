@@ -68,51 +68,67 @@ def t_two_sided_p(t: float, df: float) -> float:
 def ols(df: DataFrame, keys: Sequence[str], y: str, xs: Sequence[str]) -> DataFrame:
     """Tidy OLS fit with an intercept per group over rows complete in y and xs.
 
+    Two aggregate passes: the group means first (one small row per group,
+    joined back by key), then sums of centred cross-products, so large
+    regressor levels do not swamp their variation in the normal equations.
+    Only those sums reach Python, one row per group.
+
     Output: keys, term, n, estimate, std_error, t_value, p_value.
     """
     keys = list(keys)
     xs = list(xs)
+    group = keys or ["_g"]
     rows = df.select(*keys, y, *xs).dropna(subset=[y] + xs)
-    z = [F.lit(1.0)] + [F.col(x) for x in xs]
-    p = len(z)
-    sums = [F.count(F.lit(1)).alias("n"), F.sum(F.col(y) * F.col(y)).alias("yy")]
-    for i in range(p):
-        sums.append(F.sum(z[i] * F.col(y)).alias(f"zy_{i}"))
-        for j in range(i, p):
-            sums.append(F.sum(z[i] * z[j]).alias(f"zz_{i}_{j}"))
-    stats = rows.groupBy(*keys).agg(*sums)
+    if not keys:
+        rows = rows.withColumn("_g", F.lit(0))
+    cols = [y] + xs
+    means = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"),
+                                     *[F.avg(c).alias(f"m_{i}") for i, c in enumerate(cols)])
+    centred = rows.join(means, group).select(
+        *group, "n", *[F.col(f"m_{i}") for i in range(len(cols))],
+        *[(F.col(c) - F.col(f"m_{i}")).alias(f"c_{i}") for i, c in enumerate(cols)])
+    k = len(cols)
+    sums = []
+    for i in range(k):
+        for j in range(i, k):
+            sums.append(F.sum(F.col(f"c_{i}") * F.col(f"c_{j}")).alias(f"s_{i}_{j}"))
+    firsts = [F.first("n").alias("n")] + [F.first(f"m_{i}").alias(f"m_{i}") for i in range(k)]
+    stats = centred.groupBy(*group).agg(*firsts, *sums)
     terms = [INTERCEPT] + xs
     types = dict(stats.dtypes)
-    schema = ", ".join([f"{k} {types[k]}" for k in keys] + [
+    schema = ", ".join([f"{g} {types[g]}" for g in keys] + [
         "term string", "n bigint", "estimate double", "std_error double",
         "t_value double", "p_value double"])
+    p = len(xs) + 1
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, row in pdf.iterrows():
             n = int(row["n"])
-            ztz = np.zeros((p, p))
-            for i in range(p):
-                for j in range(i, p):
-                    ztz[i, j] = ztz[j, i] = row[f"zz_{i}_{j}"]
-            zty = np.array([row[f"zy_{i}"] for i in range(p)])
+            s = np.zeros((k, k))
+            for i in range(k):
+                for j in range(i, k):
+                    s[i, j] = s[j, i] = row[f"s_{i}_{j}"]
+            sxx, sxy, syy = s[1:, 1:], s[1:, 0], s[0, 0]
+            mx, my = np.array([row[f"m_{i}"] for i in range(1, k)]), row["m_0"]
             dof = n - p
             try:
-                beta = np.linalg.solve(ztz, zty)
-                inv = np.linalg.inv(ztz)
+                slopes = np.linalg.solve(sxx, sxy)
+                inv = np.linalg.inv(sxx)
+                beta = np.concatenate([[my - mx @ slopes], slopes])
+                sse = max(float(syy - 2 * slopes @ sxy + slopes @ sxx @ slopes), 0.0)
+                s2 = sse / dof if dof > 0 else np.nan
+                var = np.concatenate([[s2 * (1.0 / n + mx @ inv @ mx)], s2 * np.diag(inv)])
             except np.linalg.LinAlgError:
-                beta, inv = np.full(p, np.nan), np.full((p, p), np.nan)
-            sse = max(float(row["yy"] - 2 * beta @ zty + beta @ ztz @ beta), 0.0)
-            s2 = sse / dof if dof > 0 else np.nan
+                beta, var = np.full(p, np.nan), np.full(p, np.nan)
             for i, term in enumerate(terms):
-                se = math.sqrt(s2 * inv[i, i]) if dof > 0 and inv[i, i] >= 0 else np.nan
-                tv = beta[i] / se if se and np.isfinite(se) and se > 0 else np.nan
+                se = math.sqrt(var[i]) if np.isfinite(var[i]) and var[i] >= 0 else np.nan
+                tv = beta[i] / se if np.isfinite(se) and se > 0 else np.nan
                 pv = t_two_sided_p(tv, dof) if np.isfinite(tv) else np.nan
-                out.append([row[k] for k in keys] + [term, n, beta[i], se, tv, pv])
+                out.append([row[g] for g in keys] + [term, n, beta[i], se, tv, pv])
         return pd.DataFrame(out, columns=keys + ["term", "n", "estimate", "std_error",
                                                  "t_value", "p_value"])
 
     if keys:
         return stats.groupBy(*keys).applyInPandas(solve, schema)
-    return stats.withColumn("_g", F.lit(0)).groupBy("_g").applyInPandas(
-        lambda pdf: solve(pdf.drop(columns=["_g"])), schema)
+    return stats.groupBy("_g").applyInPandas(lambda pdf: solve(pdf.drop(columns=["_g"])), schema)

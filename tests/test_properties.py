@@ -182,3 +182,18 @@ def test_closed_form_backtest_equals_daily_loop(spark, schedule):
     want = _daily_loop(weights, returns, days)
     assert [d for d, _ in got] == [d for d, _ in want]
     assert [r for _, r in got] == pytest.approx([r for _, r in want], abs=1e-12)
+
+
+def test_ols_keeps_precision_at_large_levels(spark):
+    from quantspark.operators.regression import ols
+
+    # made-up rows: a regressor around one million that varies by about one
+    rng = np.random.default_rng(5)
+    x = 1e6 + rng.normal(size=300)
+    y = 3.0 + 0.5 * x + rng.normal(scale=0.1, size=300)
+    df = spark.createDataFrame([(float(a), float(b)) for a, b in zip(x, y)], "x double, y double")
+    got = {r.term: r for r in ols(df, [], "y", ["x"]).collect()}
+    xc = x - x.mean()
+    slope = (xc @ (y - y.mean())) / (xc @ xc)
+    assert got["x"].estimate == pytest.approx(slope, rel=1e-9)
+    assert got["(Intercept)"].estimate == pytest.approx(y.mean() - slope * x.mean(), rel=1e-6)
