@@ -47,17 +47,23 @@ def output_root(spark: SparkSession) -> str:
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder that reliable ``checkpoint()`` calls write to.
 
-    The cluster names it in ``spark.checkpoint.dir``; when that is unset, a
-    ``_checkpoints`` folder under the output root is used (shared storage on
-    a cluster, never a machine-local temporary folder) and recorded in the
-    session so later calls agree.
+    The cluster names it in ``spark.checkpoint.dir``. When that is unset, a
+    ``_checkpoints`` folder under the output root is used. On a cluster every
+    executor must see it, so a machine-local folder is refused there.
     """
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = join_path(output_root(spark), "_checkpoints")
-        spark.conf.set("spark.checkpoint.dir", conf)
-    spark.sparkContext.setCheckpointDir(conf)
-    return conf
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current
+    folder = spark.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = join_path(output_root(spark), "_checkpoints")
+        local_path = folder.startswith("file:") or "://" not in folder
+        if local_path and not context.master.startswith("local"):
+            raise ValueError(f"{folder} is local to each machine: set spark.checkpoint.dir, or "
+                             f"{OUTPUT_DIR_CONF}, to a folder that all executors share")
+    context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
 
 def join_path(root: str, *parts: str) -> str:
