@@ -26,7 +26,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantspark.llm.text import pieces
+from quantspark.llm.text import gathered, pieces
 
 #: How texts fall into pre-tokens: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -111,13 +111,6 @@ def _encoded_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Itera
                                    pa.array([flat], pa.list_(pa.int32()))], ["piece", "codes", "lengths", "tokens"])
 
 
-def _gathered(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The runs of ``flat`` that ``wanted`` numbers, one after another."""
-    runs = lengths[wanted]
-    ends = np.cumsum(runs)
-    return flat[np.repeat(starts[wanted] - ends + runs, runs) + np.arange(ends[-1] if len(ends) else 0)]
-
-
 def _joined(documents: pa.Table, words: pa.Table) -> pa.Table:
     """The token ids of one piece's documents, from its codes and its words' token ids."""
     flat = {name: words[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
@@ -131,7 +124,7 @@ def _joined(documents: pa.Table, words: pa.Table) -> pa.Table:
         codes = _unpacked(packed.as_py())
         if len(codes) and (codes.max() >= size or not lengths[codes].all()):
             raise RuntimeError("the documents changed between two reads: keep them in a table before encoding")
-        out.append(_gathered(flat["tokens"], starts, lengths, codes).astype("<u4").tobytes())
+        out.append(gathered(flat["tokens"], starts, lengths, codes).astype("<u4").tobytes())
     return pa.table([documents["id"], pa.array(out, pa.binary())], ["id", "token_ids"])
 
 
@@ -170,7 +163,7 @@ def decode_tokens(encoded: DataFrame, ranks: dict[bytes, int], ids: str = "token
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [None if x.as_py() is None else _gathered(*table.value, np.frombuffer(x.as_py(), "<u4")).tobytes()
+            out = [None if x.as_py() is None else gathered(*table.value, np.frombuffer(x.as_py(), "<u4")).tobytes()
                    for x in batch[ids]]
             yield pa.record_batch([*batch.columns, pa.array(out, pa.binary())], [*batch.schema.names, decoded])
 

@@ -68,7 +68,7 @@ def test_passages(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id",
 
 
 def without_tests(docs: DataFrame, tests: DataFrame, **options: str) -> DataFrame:
-    """``docs`` without documents that repeat a passage of ``tests``; all columns stay."""
+    """``docs`` without documents that repeat a passage of ``tests``; rows without an id and all columns stay."""
     found = test_passages(docs, tests, **options).select("doc_id").distinct()
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 

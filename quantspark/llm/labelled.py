@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quantspark.llm.text import pieces
 
 
 def fold(id_column: str, folds: int) -> Column:
@@ -36,3 +40,17 @@ def term_counts(docs: DataFrame, counter: Callable, terms: int) -> tuple[int, pd
     found = (docs.mapInArrow(counter, "term int, documents long").groupBy("term")
              .agg(F.sum("documents").alias("documents")).toPandas().set_index("term")["documents"])
     return int(found.get(-1, 0)), found.reindex(range(terms), fill_value=0)
+
+
+def with_columns(docs: DataFrame, text_column: str, made: Callable[[pa.Array], list[pa.Array]],
+                 fields: str) -> DataFrame:
+    """``docs`` with the columns ``fields`` (as DDL), which ``made`` derives from a column of texts."""
+    added = StructType.fromDDL(fields)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, text_column):
+                yield pa.record_batch([*piece.columns, *made(piece[text_column])],
+                                      [*piece.schema.names, *added.names])
+
+    return docs.mapInArrow(rows, StructType([*docs.schema.fields, *added.fields]))

@@ -260,11 +260,13 @@ def one_per_group(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                   words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document of each group of near duplicates, the one with the smallest id.
 
-    Rows without text stay. Of rows that repeat an id, one stays. Columns are unchanged.
+    An id stands for one text; rows that repeat both stay once. Rows without
+    text stay, and so do rows without an id. Columns are unchanged.
     """
     groups = similar_groups(docs, id_column, text_column, words, percent)
-    first = groups.where(F.col("component_id").eqNullSafe(F.col(id_column))).select(id_column)
-    return docs.dropDuplicates([id_column]).join(first, id_column, "left_semi").select(*docs.columns)
+    others = groups.where(F.col("component_id") != F.col(id_column)).select(id_column).distinct()
+    return (docs.join(others, id_column, "left_anti").dropDuplicates([id_column, text_column])
+            .select(*docs.columns))
 
 
 def linked_documents(spark: SparkSession, folder: str) -> DataFrame:

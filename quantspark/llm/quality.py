@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantspark.llm.labelled import examples, fold, term_counts
+from quantspark.llm.labelled import examples, fold, term_counts, with_columns
 from quantspark.llm.text import LOWER, NOT_SPACE, batch_bytes, pieces, word_hashes, word_spans
 
 _KINDS = 32
@@ -95,30 +95,30 @@ def neighbour_votes(vectors: np.ndarray, known: np.ndarray, labels: np.ndarray,
     return out
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                   label: str = "quality", neighbours: int = 15, dimensions: int = 48,
-                   most_examples: int = 6000) -> DataFrame:
-    """(``id_column``, score) for each row of ``docs``: how likely its text has label 1.
+def with_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                 label: str = "quality", neighbours: int = 15, dimensions: int = 48,
+                 most_examples: int = 6000) -> DataFrame:
+    """``docs`` with a column ``quality_score``: how likely the text has label 1.
 
     At most ``most_examples`` labelled documents are learned from; term
     statistics cover all documents. Null and empty texts have no terms; they
     get the examples' share of label 1. Without any example every score is
-    null. Repeated rows get equal scores; other columns are not read.
+    null. Repeated rows get equal scores. A column of the new one's name is
+    replaced; the others stay as they are.
     """
-    texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+    docs = docs.drop("quality_score")
     learned = examples(docs, labels, id_column, text_column, label, most_examples)
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
-                counts = term_matrix(piece["text"])
-                yield pa.record_batch([piece["label"], pa.array([x.tobytes() for x in counts], pa.binary())],
-                                      ["label", "counts"])
+                counts = [x.tobytes() for x in term_matrix(piece["text"])]
+                yield pa.record_batch([piece["label"], pa.array(counts, pa.binary())], ["label", "counts"])
 
     known = learned.select("text", "label").mapInArrow(counted, "label int, counts binary").toPandas()
     if known.empty:
-        return texts.select(F.col("id").alias(id_column), F.lit(None).cast("double").alias("score"))
-    rows, holding = term_counts(texts.select("text"), _documents_with, TERMS)
+        return docs.withColumn("quality_score", F.lit(None).cast("double"))
+    rows, holding = term_counts(docs.select(F.col(text_column).alias("text")), _documents_with, TERMS)
     idf = np.log((1 + rows) / (1 + holding.to_numpy())).astype(np.float32) + np.float32(0.1)
     matrix = _weighted(np.stack([np.frombuffer(x, np.float32) for x in known["counts"]]), idf)
     _, axes = np.linalg.eigh(matrix.T @ matrix)
@@ -126,32 +126,20 @@ def quality_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id"
     values = known["label"].to_numpy(float)
     model = docs.sparkSession.sparkContext.broadcast((idf, axes, _unit(matrix @ axes), values))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def scored(column: pa.Array) -> list[pa.Array]:
         idf, axes, known, values = model.value
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                counts = term_matrix(piece["text"])
-                score = neighbour_votes(_unit(_weighted(counts, idf) @ axes), known, values, neighbours)
-                score[counts.sum(axis=1) == 0] = values.mean()
-                yield pa.record_batch([piece["id"], pa.array(np.clip(score, 0, 1))], [id_column, "score"])
-
-    kind = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(scored, f"`{id_column}` {kind}, score double")
+        counts = term_matrix(column)
+        score = neighbour_votes(_unit(_weighted(counts, idf) @ axes), known, values, neighbours)
+        score[counts.sum(axis=1) == 0] = values.mean()
+        return [pa.array(np.clip(score, 0, 1))]
 
-
-def good_documents(docs: DataFrame, labels: DataFrame, least: float = 0.3, **options: object) -> DataFrame:
-    """``docs`` without those whose quality score is under ``least``; all columns stay.
-
-    Ids are unique within ``docs`` or repeat with equal texts. Rows without an id stay.
-    """
-    low = quality_scores(docs, labels, **options).where(F.col("score") < least).select("doc_id").distinct()
-    return docs.join(low, "doc_id", "left_anti").select(*docs.columns)
+    return with_columns(docs, text_column, scored, "quality_score double")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """A quality score for every document, learned from four fifths of the labelled ones."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold("doc_id", 5) != 0)
-    return quality_scores(docs, labels).select(
-        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return with_quality(docs, labels).select(
+        "doc_id", (fold("doc_id", 5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= 0.3).cast("int").alias("predicted"))

@@ -110,6 +110,13 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(out)
 
 
+def gathered(flat: np.ndarray, starts: np.ndarray, lengths: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` that ``wanted`` numbers, one after another."""
+    runs = lengths[wanted]
+    ends = np.cumsum(runs)
+    return flat[np.repeat(starts[wanted] - ends + runs, runs) + np.arange(ends[-1] if len(ends) else 0)]
+
+
 def shingle_sets(column: pa.Array, size: int, word_bytes: np.ndarray = NOT_SPACE) -> list[np.ndarray]:
     """The sorted distinct hashes of each row's runs of ``size`` lower-cased words.
 

@@ -15,8 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from quantspark.llm.labelled import examples, fold, term_counts
+from quantspark.llm.labelled import examples, fold, term_counts, with_columns
 from quantspark.llm.text import LOWER, WORD_CHARS, batch_bytes, pieces, word_hashes, word_spans
 
 
@@ -99,26 +100,28 @@ def _telling_words(learned: DataFrame, most_terms: int, least_chi2: float) -> np
     return np.sort(words.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
 
 
-def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                     label: str = "toxic", neighbours: int = 15, most_examples: int = 12000,
                     most_terms: int = 512, least_chi2: float = 30.0) -> DataFrame:
-    """(``id_column``, score, evidence) for each row of ``docs``: how likely its text has label 1.
+    """``docs`` with ``toxicity_score``, how likely the text has label 1, and ``toxicity_evidence``.
 
     At most ``most_examples`` labelled documents are learned from; document
-    frequencies cover all documents. ``evidence`` lists the ids of the nearest
+    frequencies cover all documents. The evidence lists the ids of the nearest
     examples with label 1. A text without any telling word (null and empty
     ones too) gets the share of label 1 among such examples and no evidence;
     without examples of both labels every score is that share, or null.
-    Repeated rows get equal scores; other columns are not read.
+    Repeated rows get equal scores. Columns with the new ones' names are
+    replaced; the others stay as they are.
     """
+    docs = docs.drop("toxicity_score", "toxicity_evidence")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     learned = examples(docs, labels, id_column, text_column, label, most_examples)
     terms = _telling_words(learned, most_terms, least_chi2)
     if not len(terms):
         share = learned.agg(F.avg("label")).first()[0]
-        return texts.select(F.col("id").alias(id_column), F.lit(share).cast("double").alias("score"),
-                            F.array().cast(f"array<{kind}>").alias("evidence"))
+        return docs.withColumns({"toxicity_score": F.lit(share).cast("double"),
+                                 "toxicity_evidence": F.array().cast(f"array<{kind}>")})
 
     def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, rows = np.zeros(len(terms), np.int64), 0
@@ -150,34 +153,24 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     model = docs.sparkSession.sparkContext.broadcast(
         (BlockMaxIndex(vectors[~blank]), values[~blank], known["id"].to_numpy()[~blank]))
 
-    def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, values, ids = model.value
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                cosines, nearest = index.nearest(weighted(vocabulary_counts(piece["text"], terms)), neighbours)
-                votes = np.where(nearest >= 0, cosines.astype(float), 0) ** 2
-                ones = values[nearest] * (nearest >= 0)
-                score = ((votes * ones).sum(axis=1) + 0.5 * prior) / (votes.sum(axis=1) + 0.5)
-                evidence = [ids[n[(o == 1)][:3]].tolist() for n, o in zip(nearest, ones, strict=True)]
-                yield pa.record_batch([piece["id"], pa.array(score), pa.array(evidence, pa.list_(piece["id"].type))],
-                                      [id_column, "score", "evidence"])
-
-    return texts.mapInArrow(scored, f"`{id_column}` {kind}, score double, evidence array<{kind}>")
+    id_type = to_arrow_type(texts.schema["id"].dataType)
 
+    def scored(column: pa.Array) -> list[pa.Array]:
+        index, values, ids = model.value
+        cosines, nearest = index.nearest(weighted(vocabulary_counts(column, terms)), neighbours)
+        votes = np.where(nearest >= 0, cosines.astype(float), 0) ** 2
+        ones = values[nearest] * (nearest >= 0)
+        score = ((votes * ones).sum(axis=1) + 0.5 * prior) / (votes.sum(axis=1) + 0.5)
+        evidence = [ids[n[o == 1][:3]].tolist() for n, o in zip(nearest, ones, strict=True)]
+        return [pa.array(score), pa.array(evidence, pa.list_(id_type))]
 
-def clean_documents(docs: DataFrame, labels: DataFrame, most: float = 0.7, **options: object) -> DataFrame:
-    """``docs`` without those whose toxicity score reaches ``most``; all columns stay.
-
-    Ids are unique within ``docs`` or repeat with equal texts. Rows without an id stay.
-    """
-    toxic = toxicity_scores(docs, labels, **options).where(F.col("score") >= most).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti").select(*docs.columns)
+    return with_columns(docs, text_column, scored, f"toxicity_score double, toxicity_evidence array<{kind}>")
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for every document, learned from two thirds of the labelled ones."""
-    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{folder}/labels.parquet").where(fold("doc_id", 3) != 1)
-    return toxicity_scores(docs, labels).select(
-        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), "score",
-        (F.col("score") >= 0.7).cast("int").alias("predicted"), "evidence")
+    return with_toxicity(docs, labels).select(
+        "doc_id", (fold("doc_id", 3) == 1).alias("held_out"), F.col("toxicity_score").alias("score"),
+        (F.col("toxicity_score") >= 0.7).cast("int").alias("predicted"), F.col("toxicity_evidence").alias("evidence"))
