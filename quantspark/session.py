@@ -58,8 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = join_path(output_root(spark), "_checkpoints")
-        local_path = folder.startswith("file:") or "://" not in folder
-        if local_path and not context.master.startswith("local"):
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise ValueError(f"{folder} is local to each machine: set spark.checkpoint.dir, or "
                              f"{OUTPUT_DIR_CONF}, to a folder that all executors share")
     context.setCheckpointDir(folder)
