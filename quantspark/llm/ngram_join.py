@@ -30,6 +30,9 @@ from quantspark.llm.text import batch_bytes, mix, pieces, shingle_sets
 
 #: The order of tokens puts at most so many frequent shingles last; it is a size, not a filter.
 FREQUENT_TOKENS = 1 << 18
+#: Prefixes are longer than needed by this share of a set, in percent. Linked sets then have that
+#: many more tokens in common there, and a document with fewer shared tokens links to nothing.
+SPARE = 5
 #: Bits of the fixed-size filter that spares most uninvolved documents a shuffle.
 FILTER_BITS = 1 << 24
 
@@ -106,7 +109,7 @@ def _prefixes(batches: Iterator[pa.RecordBatch], size: int, percent: int,
                 n = len(found[k])
                 if n:
                     tokens, _ = _ordered(found[k], frequent, ranks)
-                    out.append(tokens[:n - least_shared(n, percent) + 1])
+                    out.append(tokens[:n - least_shared(n, percent) + 1 + n * SPARE // 100])
                     owners.append(keys[k])
                     sizes.append(n)
             if out:
@@ -198,7 +201,9 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
     token = Window.partitionBy("token")
     shared = scratch.keep(found.withColumn("low", F.min("key").over(token)).withColumn("high", F.max("key").over(token))
                    .where("low < high").select("token", "key", "n", "place").distinct())
-    involved = shared.select("key").distinct()
+    least = F.floor(F.ceil(F.col("n") * percent / 100) * SPARE / 100) + 1
+    involved = scratch.keep(shared.groupBy("key", "n").count().where(F.col("count") >= least).select("key"))
+    shared = scratch.keep(shared.join(involved, "key", "left_semi"))
     bits = spark.sparkContext.broadcast(_filter_bits(involved))
     sets = scratch.keep(texts.mapInArrow(lambda rows: _involved_sets(rows, words, bits.value, *order.value),
                                   "key long, tokens binary, rare long")
@@ -208,8 +213,8 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
         """Of the pairs (a, b), those that link."""
         sides = [sets.select(*(F.col(c).alias(n) for c, n in zip(sets.columns, (s, f"tokens_{s}", f"rare_{s}"),
                                                                  strict=True))) for s in "ab"]
-        return (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-                .join(sides[1], "b").join(sides[0], "a")
+        pairs = scratch.keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        return (pairs.join(sides[1], "b").join(sides[0], "a")
                 .mapInArrow(lambda rows: _verified(rows, percent), "a long, b long"))
 
     def grouped(rows: DataFrame, known: DataFrame | None) -> DataFrame:
