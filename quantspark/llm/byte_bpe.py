@@ -31,7 +31,7 @@ from quantspark.llm.text import gathered, pieces
 #: How texts fall into pre-tokens: contractions, letters, digits, signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Bytes of text whose pre-tokens share one set of codes, and encoded words a task remembers.
-PIECE_BYTES = 24 << 20
+PIECE_BYTES = 12 << 20
 REMEMBERED = 1 << 20
 
 
@@ -65,6 +65,19 @@ def _unpacked(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.uint32).ravel()
 
 
+def _compressed(**columns: pa.Array) -> bytes:
+    """Columns of equal length as one compressed value: shuffles carry words and ids in this form."""
+    batch = pa.record_batch(columns)
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write_batch(batch)
+    return out.getvalue().to_pybytes()
+
+
+def _columns(value: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(value).read_next_batch()
+
+
 def _sequences(batches: Iterator[pa.RecordBatch], pattern: str) -> Iterator[pa.RecordBatch]:
     split = regex.compile(pattern)
     for batch in batches:
@@ -82,11 +95,10 @@ def _distinct_words(batches: Iterator[pa.RecordBatch], pattern: str, buckets: in
             bucket = np.fromiter((zlib.crc32(w.encode()) % buckets for w in words), np.int32, len(words))
             order = np.argsort(bucket, kind="stable")
             used, starts = np.unique(bucket[order], return_index=True)
-            bounds = pa.array(np.append(starts, len(words)), pa.int32())
-            yield pa.record_batch([pa.array([key] * len(used), pa.int64()), pa.array(used),
-                                   pa.ListArray.from_arrays(bounds, pa.array([words[k] for k in order], pa.string())),
-                                   pa.ListArray.from_arrays(bounds, pa.array(order, pa.int32()))],
-                                  ["piece", "bucket", "words", "codes"])
+            rows = [_compressed(words=pa.array([words[k] for k in part], pa.string()), codes=pa.array(part, pa.int32()))
+                    for part in np.split(order, starts[1:]) if len(part)]
+            yield pa.record_batch([pa.array([key] * len(rows), pa.int64()), pa.array(used, pa.int32()),
+                                   pa.array(rows, pa.binary())], ["piece", "bucket", "words"])
 
 
 def _encoded_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -94,37 +106,37 @@ def _encoded_words(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Itera
     encoding = tiktoken.Encoding("words", pat_str=r"[\s\S]+", mergeable_ranks=ranks.value, special_tokens={})
     known: dict[str, list[int]] = {}
     for batch in batches:
-        for row in range(batch.num_rows):
-            piece = batch.slice(row, 1)
-            words = piece["words"].values[piece["words"].offsets[0].as_py():piece["words"].offsets[1].as_py()]
+        out = []
+        for value in batch["words"]:
+            words = _columns(value.as_py())
             tokens = []
-            for word in words.to_pylist():
+            for word in words["words"].to_pylist():
                 ids = known.get(word)
                 if ids is None:
                     if len(known) >= REMEMBERED:
                         known.clear()
-                    ids = known[word] = encoding.encode_ordinary(word)
+                    ids = known[word] = tuple(encoding.encode_ordinary(word))
                 tokens.append(ids)
-            lengths = np.fromiter(map(len, tokens), np.int32, len(tokens))
-            flat = np.fromiter(itertools.chain.from_iterable(tokens), np.int32, int(lengths.sum()))
-            yield pa.record_batch([piece["piece"], piece["codes"], pa.array([lengths], pa.list_(pa.int32())),
-                                   pa.array([flat], pa.list_(pa.int32()))], ["piece", "codes", "lengths", "tokens"])
+            out.append(_compressed(codes=words["codes"], tokens=pa.array(tokens, pa.list_(pa.int32()))))
+        yield pa.record_batch([batch["piece"], pa.array(out, pa.binary())], ["piece", "words"])
 
 
 def _joined(documents: pa.Table, words: pa.Table) -> pa.Table:
     """The token ids of one piece's documents, from its codes and its words' token ids."""
-    flat = {name: words[name].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-            for name in ("codes", "lengths", "tokens")}
-    size = int(flat["codes"].max()) + 1 if len(flat["codes"]) else 0
+    parts = [_columns(value.as_py()) for value in words["words"]]
+    codes, flat, runs = (np.concatenate([np.zeros(0, np.int64), *found]) for found in (
+        [part["codes"].to_numpy() for part in parts], [part["tokens"].flatten().to_numpy() for part in parts],
+        [part["tokens"].value_lengths().to_numpy() for part in parts]))
+    size = int(codes.max(initial=-1)) + 1
     lengths, starts = np.zeros(size, np.int64), np.zeros(size, np.int64)
-    lengths[flat["codes"]] = flat["lengths"]
-    starts[flat["codes"]] = np.cumsum(flat["lengths"], dtype=np.int64) - flat["lengths"]
+    lengths[codes] = runs
+    starts[codes] = np.cumsum(runs) - runs
     out = []
     for packed in documents["codes"]:
         codes = _unpacked(packed.as_py())
         if len(codes) and (codes.max() >= size or not lengths[codes].all()):
             raise RuntimeError("the documents changed between two reads: keep them in a table before encoding")
-        out.append(gathered(flat["tokens"], starts, lengths, codes).astype("<u4").tobytes())
+        out.append(gathered(flat, starts, lengths, codes).astype("<u4").tobytes())
     return pa.table([documents["id"], pa.array(out, pa.binary())], ["id", "token_ids"])
 
 
@@ -143,10 +155,9 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], id_column: str = "doc
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sequences = texts.mapInArrow(lambda rows: _sequences(rows, pattern), f"piece long, id {kind}, codes binary")
     words = (texts.mapInArrow(lambda rows: _distinct_words(rows, pattern, buckets),
-                              "piece long, bucket int, words array<string>, codes array<int>")
+                              "piece long, bucket int, words binary")
              .repartition("bucket")
-             .mapInArrow(lambda rows: _encoded_words(rows, shared),
-                         "piece long, codes array<int>, lengths array<int>, tokens array<int>"))
+             .mapInArrow(lambda rows: _encoded_words(rows, shared), "piece long, words binary"))
     return (sequences.groupBy("piece").cogroup(words.groupBy("piece"))
             .applyInArrow(_joined, f"id {kind}, token_ids binary").withColumnRenamed("id", id_column))
 

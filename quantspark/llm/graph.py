@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quantspark.llm.scratch import Scratch
 
+LINKS_PER_TASK = 500_000
+
 
 def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     """(node, component) for every node of ``links`` (a, b), component the smallest node reachable.
@@ -17,8 +19,11 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
     itself and repeated links change nothing; no links give an empty table.
     """
     both = scratch.keep(links.select("a", "b").union(links.select("b", "a")).where("a != b").distinct())
+    # A small graph runs in few tasks, whatever the session's number of shuffle partitions.
+    parts = 1 + both.count() // LINKS_PER_TASK
     labels = scratch.keep(both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("low"))
-                          .select("node", F.least("node", "low").alias("component"), F.lit(True).alias("changed")))
+                          .select("node", F.least("node", "low").alias("component"), F.lit(True).alias("changed"))
+                          .coalesce(parts))
     while not labels.where("changed").isEmpty():
         near = (both.join(labels.select(F.col("node").alias("b"), "component"), "b")
                 .groupBy(F.col("a").alias("node")).agg(F.min("component").alias("low")))
@@ -27,5 +32,5 @@ def components(links: DataFrame, scratch: Scratch) -> DataFrame:
         roots = labels.select(F.col("node").alias("mid"), F.col("component").alias("top"))
         labels = scratch.keep(lower.join(roots, "mid").select(
             "node", F.least("mid", "top").alias("component"),
-            (F.least("mid", "top") != F.col("old")).alias("changed")))
+            (F.least("mid", "top") != F.col("old")).alias("changed")).coalesce(parts))
     return labels.select("node", "component")
