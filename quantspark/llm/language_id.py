@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantspark.llm.labelled import examples, fold, with_columns
+from quantspark.llm.scratch import Scratch
 from quantspark.llm.text import batch_bytes, gathered, mix, pieces, word_hashes, word_spans
 
 ORDER = 4
@@ -190,12 +191,13 @@ def with_language(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
     new = ("language_found", "language_score", "language_fits")
     docs = docs.drop(*new)
     known = known.where(F.col(language).isNotNull())
-    counts = (known.select(F.col(text_column).alias("text"), F.col(language).alias("lang"))
-              .mapInArrow(_run_counts, "lang string, run string, seen long")
-              .groupBy("lang", "run").agg(F.sum("seen").alias("seen")))
-    names = [row["lang"] for row in counts.select("lang").distinct().collect()]
-    tables = [counts.where(F.col("lang") == name).orderBy(F.desc("seen"), "run").limit(RUNS).toPandas()
-              for name in names]
+    with Scratch(docs.sparkSession) as scratch:
+        counts = scratch.keep(known.select(F.col(text_column).alias("text"), F.col(language).alias("lang"))
+                              .mapInArrow(_run_counts, "lang string, run string, seen long")
+                              .groupBy("lang", "run").agg(F.sum("seen").alias("seen")))
+        names = [row["lang"] for row in counts.select("lang").distinct().collect()]
+        tables = [counts.where(F.col("lang") == name).orderBy(F.desc("seen"), "run").limit(RUNS).toPandas()
+                  for name in names]
     if not tables:
         return docs.withColumns({new[0]: F.lit("und"), new[1]: F.lit(0.0), new[2]: F.lit(False)})
     models = kneser_ney(pd.concat(tables))
