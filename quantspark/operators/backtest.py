@@ -83,13 +83,14 @@ def simulate(positions: DataFrame) -> tuple[DataFrame, DataFrame]:
     per_date = p.groupBy("portfolio_id", "date").agg(
         (1.0 - F.sum("w") + F.sum(F.col("w") * F.col("G"))).alias("V"),
         (1.0 - F.sum("w") + F.sum(F.col("w") * F.col("G_prev"))).alias("V_prev"))
-    per_date = per_date.withColumn("ret", F.col("V") / F.col("V_prev") - 1.0)
+    per_date = per_date.withColumn("ret", F.try_divide("V", "V_prev") - 1.0)
     run = (Window.partitionBy("portfolio_id").orderBy("date")
            .rowsBetween(Window.unboundedPreceding, 0))
     daily = per_date.withColumn("wealth", F.product(1.0 + F.col("ret")).over(run))
     j = p.join(daily, ["portfolio_id", "date"])
-    bop = F.col("w") * F.col("G_prev") / F.col("V_prev")
-    eop = F.col("w") * F.col("G") / F.col("V")
+    # After a total loss there are no weights and no returns.
+    bop = F.try_divide(F.col("w") * F.col("G_prev"), F.col("V_prev"))
+    eop = F.try_divide(F.col("w") * F.col("G"), F.col("V"))
     by_asset = j.select("portfolio_id", "date", "symbol", bop.alias("bop"), eop.alias("eop"),
                         (bop * F.col("r")).alias("contribution"),
                         (eop * F.col("wealth")).alias("value"))

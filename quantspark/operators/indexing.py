@@ -58,7 +58,9 @@ def factor_tilt(index: DataFrame, pbr: DataFrame) -> DataFrame:
     """Weight proportional to cap weight times Phi(-z) of the PBR rank."""
     j = _with_pbr_rank(index, pbr)
     everything = Window.partitionBy()
-    z = -(F.col("pbr_rank") - F.avg("pbr_rank").over(everything)) / F.stddev_samp("pbr_rank").over(everything)
+    distance = F.avg("pbr_rank").over(everything) - F.col("pbr_rank")
+    spread = F.stddev_samp("pbr_rank").over(everything)
+    z = F.when(spread == 0, 0.0).otherwise(F.try_divide(distance, spread))  # tied ranks tilt nothing
     j = j.withColumn("z", z).withColumn("raw", F.col("weight") * normal_cdf(F.col("z")))
     tilt = F.col("raw") / F.sum("raw").over(everything)
     return j.select("ticker", "weight", "pbr_rank", "z", tilt.alias("tilt_weight")).withColumn(

@@ -86,12 +86,12 @@ def kernel_density(df: DataFrame, value: str, points: int = 512) -> DataFrame:
     grid = F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("i0")
     spread_rows = vals.select("x", grid)
     g = lo + F.col("i0") * step
-    u = (g - F.col("x")) / h
+    u = F.try_divide(g - F.col("x"), h)  # no spread, no density: equal values give nulls
     kern = F.exp(-0.5 * u * u) / math.sqrt(2 * math.pi)
     sums = spread_rows.groupBy("i0").agg(F.sum(kern).alias("s"))
     return sums.select((F.col("i0") + 1).cast("int").alias("i"),
                        (lo + F.col("i0") * step).alias("x"),
-                       (F.col("s") / (n * h)).alias("density"))
+                       F.try_divide(F.col("s"), n * h).alias("density"))
 
 
 def box_summary(df: DataFrame, group: str, value: str) -> DataFrame:

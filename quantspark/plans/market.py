@@ -134,6 +134,7 @@ def export_ticker_files(spark: SparkSession, root: str) -> DataFrame:
     path = join_path(dataset_root(spark, root), "ticker_files")
     replace_partitions(spark, clean, path, ["ticker"])
     return (spark.read.schema("date date, close double, ticker string").parquet(path)
+            .join(clean.select("ticker").distinct(), "ticker", "left_semi")
             .select("ticker", "date", "close"))
 
 

@@ -66,13 +66,35 @@ class Node:
                 c._collect(parts)
 
 
+# An opening tag ends open elements of these kinds, up to the enclosing one of the second kind:
+# pages may leave out the end tags of cells, rows and list entries.
+_CELLS, _BLOCKS = {"td", "th"}, {"table", "td", "th", "li", "dd", "div", "body"}
+IMPLIED_ENDS = {
+    "td": (_CELLS, {"tr", "table"}), "th": (_CELLS, {"tr", "table"}), "tr": (_CELLS | {"tr"}, {"table"}),
+    "dd": ({"dd", "dt"}, {"dl", "table"}), "dt": ({"dd", "dt"}, {"dl", "table"}),
+    "li": ({"li"}, {"ul", "ol", "table"}), "option": ({"option"}, {"select"}), "p": ({"p"}, _BLOCKS),
+}
+
+
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = Node("#document", {})
         self.stack = [self.root]
 
+    def _end_siblings(self, tag):
+        ended, enclosing = IMPLIED_ENDS.get(tag, (set(), set()))
+        last = None
+        for depth in range(len(self.stack) - 1, 0, -1):
+            if self.stack[depth].tag in ended:
+                last = depth
+            elif self.stack[depth].tag in enclosing:
+                break
+        if last is not None:
+            del self.stack[last:]
+
     def handle_starttag(self, tag, attrs):
+        self._end_siblings(tag)
         node = Node(tag, {k: (v if v is not None else "") for k, v in attrs})
         self.stack[-1].children.append(node)
         if tag not in VOID_TAGS:

@@ -25,14 +25,17 @@ PAYLOAD_KEYS = ["payload_id", "kind", "ticker", "url", "fetched_at", "http_statu
 
 
 def decode_text(body: pd.Series, charset: pd.Series) -> pd.Series:
-    """Bytes to text in each row's declared charset (EUC-KR included)."""
+    """Bytes to text in each row's declared charset.
+
+    Pages labelled EUC-KR use its superset CP949, as browsers read them.
+    """
     out = []
     for b, cs in zip(body, charset):
         if b is None:
             out.append(None)
             continue
         try:
-            out.append(bytes(b).decode(cs or "utf-8", errors="replace"))
+            out.append(bytes(b).decode("cp949" if (cs or "").lower() == "euc-kr" else cs or "utf-8", errors="replace"))
         except LookupError:
             out.append(bytes(b).decode("utf-8", errors="replace"))
     return pd.Series(out, dtype=object)

@@ -80,8 +80,8 @@ def test_export_ticker_files_replaces_only_its_folders(spark, sf_dir, own_output
     again = market.export_ticker_files(spark, sf_dir)
     assert os.path.isdir(os.path.join(base, "ticker=999999"))
     tickers = {r.ticker for r in again.select("ticker").distinct().collect()}
-    assert "999999" in tickers and all(len(t) == 6 for t in tickers)
-    assert again.where("ticker <> '999999'").count() == first_count
+    assert "999999" not in tickers and all(len(t) == 6 for t in tickers)
+    assert again.count() == first_count
 
 
 def test_refresh_resumes_after_a_failed_step(spark, sf_dir, monkeypatch):
@@ -102,6 +102,14 @@ def test_refresh_resumes_after_a_failed_step(spark, sf_dir, monkeypatch):
     assert len(again) == len(steps)
 
 
+def test_refresh_starts_anew_after_a_finished_run(spark, sf_dir, own_output_dir, monkeypatch):
+    monkeypatch.setattr(refresh, "STEPS", refresh.STEPS[11:])
+    first = refresh.refresh_research_tables(spark, sf_dir).toPandas()
+    second = refresh.refresh_research_tables(spark, sf_dir).toPandas()
+    assert len(first) == len(second) == 2
+    assert set(first.run_id).isdisjoint(second.run_id)
+
+
 def test_approx_quantiles_within_rank_error(spark, sf_dir):
     got = market.approx_return_quantiles(spark, sf_dir).toPandas().set_index("date")
     rets = market.daily_returns(spark, sf_dir).where("ret IS NOT NULL").toPandas()

@@ -101,3 +101,22 @@ def test_built_listing_trims_and_skips(spark):
     got = P.listing(payloads).toPandas()
     assert got.to_dict("records") == [{"ticker": "000010", "name": "Alpha", "market": "GROWTH",
                                        "close": 1000.0, "market_cap": 20.0}]
+
+
+def test_cells_and_entries_without_end_tags():
+    from quantspark.sources.html import parse_html
+
+    page = parse_html("<table><tr><td>a<td>1,000<td>2,000<table><tr><td>in</table><tr><td>b</table>"
+                      "<dl><dd class=h><a>x</a><dd class=h><a>y</a></dl>")
+    assert [c.text() for c in page.find_all("tr")[0].find_all("td")][:2] == ["a", "1,000"]
+    assert page.find_all("tr")[-1].text() == "b"
+    assert [len(d.find_all("a")) for d in page.find_all("dd")] == [1, 1]
+
+
+def test_euc_kr_pages_may_hold_all_of_cp949():
+    import pandas as pd
+
+    from quantspark.sources.payloads import decode_text
+
+    text = "\ub620\ud3b2"
+    assert decode_text(pd.Series([text.encode("cp949")]), pd.Series(["euc-kr"])).tolist() == [text]
