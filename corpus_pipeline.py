@@ -43,7 +43,9 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document, their number, and the text they decode to."""
     ranks = shared_ranks(spark).value
-    return decode_tokens(encode_texts(docs, ranks), ranks).select(
+    # Kept in between: encoding and decoding in one task would need twice the Python memory.
+    encoded = Scratch(spark).result(encode_texts(docs, ranks))
+    return decode_tokens(encoded, ranks).select(
         "doc_id", "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.col("decoded").cast("string").alias("text"))
 
