@@ -18,20 +18,28 @@ from quantspark.llm.tokens import shared_ranks
 from quantspark.llm.toxicity import with_toxicity
 
 
+def in_small_batches(spark: SparkSession) -> None:
+    """Sends texts to Python 2,000 rows at a time, not 10,000: whole documents are long, and memory is not."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the quality classifier rejects; unscored ones stay."""
+    in_small_batches(spark)
     scored = with_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return scored.where("quality_score is null or quality_score >= 0.3").select(*docs.columns)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that the toxicity classifier rejects; unscored ones stay."""
+    in_small_batches(spark)
     scored = with_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return scored.where("toxicity_score is null or toxicity_score < 0.7").select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keeps one document of each group that shares 80 % of its five-word shingles."""
+    in_small_batches(spark)
     return one_per_group(docs)
 
 
@@ -42,6 +50,7 @@ def drop_benchmarks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The token ids of each document, their number, and the text they decode to."""
+    in_small_batches(spark)
     ranks = shared_ranks(spark).value
     # Kept in between: encoding and decoding in one task would need twice the Python memory.
     encoded = Scratch(spark).result(encode_texts(docs, ranks))

@@ -33,6 +33,8 @@ FREQUENT_TOKENS = 1 << 18
 #: Prefixes are longer than needed by this share of a set, in percent. Linked sets then have that
 #: many more tokens in common there, and a document with fewer shared tokens links to nothing.
 SPARE = 5
+#: A task counts frequent shingles over so many at a time.
+COUNTED_TOGETHER = 2_000_000
 #: Bits of the fixed-size filter that spares most uninvolved documents a shuffle.
 FILTER_BITS = 1 << 24
 
@@ -57,25 +59,34 @@ def _sets(piece: pa.RecordBatch, size: int) -> tuple[list[np.ndarray], np.ndarra
 
 
 def _profiles(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Per document its set's size and key; besides, shingles that several rows of a batch share."""
+    """Per document its set's size and key; besides, shingles that several documents of a task share."""
+    names = ["id", "n_shingles", "key", "token", "seen"]
+    every, held, id_type = [], 0, None
     for batch in batches:
-        every = []
+        id_type = batch["id"].type
         for piece in pieces(batch, "text"):
             found, keys = _sets(piece, size)
             every += found
+            held += sum(map(len, found))
             none = pa.nulls(len(keys), pa.int64())
             yield pa.record_batch([piece["id"], pa.array([len(x) for x in found], pa.int64()),
-                                   pa.array(keys), none, none],
-                                  ["id", "n_shingles", "key", "token", "seen"])
-        if every:
-            tokens = np.sort(np.concatenate(every))
-            starts = np.flatnonzero(np.concatenate((tokens[:1] == tokens[:1], tokens[1:] != tokens[:-1])))
-            seen = np.diff(np.append(starts, len(tokens)))
-            often = seen >= 3
-            none = pa.nulls(int(often.sum()), pa.int64())
-            yield pa.record_batch([pa.nulls(len(none), batch["id"].type), none, none,
-                                   pa.array(tokens[starts[often]].view(np.int64)), pa.array(seen[often])],
-                                  ["id", "n_shingles", "key", "token", "seen"])
+                                   pa.array(keys), none, none], names)
+            if held > COUNTED_TOGETHER:
+                yield _shared_tokens(every, id_type, names)
+                every, held = [], 0
+    if every:
+        yield _shared_tokens(every, id_type, names)
+
+
+def _shared_tokens(sets: list[np.ndarray], id_type: pa.DataType, names: list[str]) -> pa.RecordBatch:
+    tokens = np.concatenate(sets)
+    tokens.sort()
+    starts = np.flatnonzero(np.concatenate((np.ones(min(len(tokens), 1), bool), tokens[1:] != tokens[:-1])))
+    seen = np.diff(np.append(starts, len(tokens)))
+    often = seen >= 3
+    none = pa.nulls(int(often.sum()), pa.int64())
+    return pa.record_batch([pa.nulls(len(none), id_type), none, none,
+                            pa.array(tokens[starts[often]].view(np.int64)), pa.array(seen[often])], names)
 
 
 def _ordered(tokens: np.ndarray, frequent: np.ndarray, ranks: np.ndarray) -> tuple[np.ndarray, int]:
