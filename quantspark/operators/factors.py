@@ -82,6 +82,12 @@ def quality_composite(ratios: DataFrame, as_of, k: int = 30) -> DataFrame:
     return select_by_rank(scored, k)
 
 
+def quality_ranks(ratios: DataFrame, as_of) -> DataFrame:
+    """Descending ROE, GPA and CFO ranks of the fiscal year that applies at a date."""
+    fy = _as_of(ratios, as_of).where(F.col("fiscal_year") == fiscal_year_asof(F.col("as_of")))
+    return fy.select("ticker", *(min_rank(F.col(c), descending=True).alias(c) for c in ("roe", "gpa", "cfo")))
+
+
 def magic_formula(wide: DataFrame, valuation: DataFrame, as_of, k: int = 30) -> DataFrame:
     """Greenblatt's earnings yield and return on capital, ranked and summed (S5)."""
     fy = _as_of(wide, as_of).where(F.col("fiscal_year") == fiscal_year_asof(F.col("as_of")))
@@ -109,9 +115,9 @@ def standardized_rank_sum(df: DataFrame, cols, descending: bool) -> Column:
     return strict_sum(parts)
 
 
-def qvm(universe: DataFrame, ratios: DataFrame, valuation: DataFrame,
-        momentum: DataFrame, as_of, k: int = 30, weight: float = QVM_WEIGHT) -> DataFrame:
-    """Quality, value and momentum blended with equal weights; lowest score wins.
+def qvm_factors(universe: DataFrame, ratios: DataFrame, valuation: DataFrame,
+                momentum: DataFrame, as_of) -> DataFrame:
+    """The quality, value and momentum factor of each stock, low when good.
 
     ``universe`` is (ticker); ``ratios`` are fundamental ratios (any years),
     ``valuation`` per/pbr/pcr/psr and ``momentum`` ret_60/ret_120/ret_252.
@@ -121,11 +127,17 @@ def qvm(universe: DataFrame, ratios: DataFrame, valuation: DataFrame,
     j = (u.join(fy.select("ticker", "roe", "gpa", "cfo"), "ticker", "left")
          .join(valuation.select("ticker", "per", "pbr", "pcr", "psr"), "ticker", "left")
          .join(momentum.select("ticker", "ret_60", "ret_120", "ret_252"), "ticker", "left"))
-    f = j.select(
+    return j.select(
         "as_of", "ticker",
         standardized_rank_sum(j, ["roe", "gpa", "cfo"], True).alias("quality"),
         standardized_rank_sum(j, ["per", "pbr", "pcr", "psr"], False).alias("value"),
         standardized_rank_sum(j, ["ret_60", "ret_120", "ret_252"], True).alias("momentum"))
+
+
+def qvm(universe: DataFrame, ratios: DataFrame, valuation: DataFrame,
+        momentum: DataFrame, as_of, k: int = 30, weight: float = QVM_WEIGHT) -> DataFrame:
+    """Quality, value and momentum blended with equal weights; lowest score wins."""
+    f = qvm_factors(universe, ratios, valuation, momentum, as_of)
     blend = reduce(lambda a, b: a + b,
                    [zscore(F.col(x), ["as_of"]) * weight for x in ("quality", "value", "momentum")])
     scored = f.withColumn("score", blend)

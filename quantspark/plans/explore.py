@@ -131,6 +131,21 @@ def factor_tilt(spark: SparkSession, root: str) -> DataFrame:
     return IX.factor_tilt(IX.cap_weighted_index(sec), sec)
 
 
+def tilt_positions(spark: SparkSession, root: str) -> DataFrame:
+    """How many index stocks the step and the factor tilt overweight and underweight.
+
+    The step moves every stock, so its unchanged weights count as overweight;
+    the tilt's count as underweight.
+    """
+    active = F.round("active", 12)
+    step = enhanced_index(spark, root).agg(F.count_if(active >= 0).alias("overweight"),
+                                           F.count_if(active < 0).alias("underweight"))
+    tilt = factor_tilt(spark, root).agg(F.count_if(active > 0).alias("overweight"),
+                                        F.count_if(active <= 0).alias("underweight"))
+    return (step.select(F.lit("enhanced_index").alias("method"), "*")
+            .union(tilt.select(F.lit("factor_tilt").alias("method"), "*")))
+
+
 def cap_active_weights(spark: SparkSession, root: str, cap: float = 0.005,
                        tol: float = 1e-5, max_iter: int = 100) -> DataFrame:
     """The factor tilt with each active weight limited to +/- cap."""

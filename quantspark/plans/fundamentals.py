@@ -137,21 +137,33 @@ def magic_formula(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return chosen.select("as_of", "ticker", "ey", "roc", "score", "rank")
 
 
-def qvm_portfolio(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                  k: int = 30) -> DataFrame:
-    """Equal blend of quality, value and momentum; the k best."""
+def _qvm_inputs(spark: SparkSession, root: str, as_of: str) -> tuple[DataFrame, ...]:
     # One statement plan feeds both the ratios and the valuation, so Spark
     # can reuse its shuffles instead of cleaning the cells twice.
     stmts = statements_frame(spark, root)
-    ratios = FU.ratios(FU.consolidate(stmts))
-    valuation = FA.valuation_ratios(snapshots_frame(spark, root), stmts)
     wret = screen_window_returns(spark, root, as_of, 252)
-    momentum = S.momentum_horizons(wret, (60, 120, 252))
-    universe = read_table(spark, root, "securities").select("ticker")
-    chosen = FA.qvm(universe, ratios, valuation, momentum, as_of, k)
+    return (read_table(spark, root, "securities").select("ticker"), FU.ratios(FU.consolidate(stmts)),
+            FA.valuation_ratios(snapshots_frame(spark, root), stmts), S.momentum_horizons(wret, (60, 120, 252)))
+
+
+def qvm_portfolio(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
+                  k: int = 30) -> DataFrame:
+    """Equal blend of quality, value and momentum; the k best."""
+    chosen = FA.qvm(*_qvm_inputs(spark, root, as_of), as_of, k)
     return chosen.select("as_of", "ticker", "quality", "value", "momentum", "score", "rank")
 
 
+def factor_correlations(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Correlation of the quality, value and momentum factors across all listed stocks."""
+    return ST.pearson_matrix(FA.qvm_factors(*_qvm_inputs(spark, root, as_of), as_of), ["quality", "value", "momentum"])
+
+
+def quality_rank_correlations(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Correlation of the return-on-equity, gross-profitability and cash-flow ranks."""
+    ratios = FU.ratios(FU.consolidate(statements_frame(spark, root)))
+    return ST.pearson_matrix(FA.quality_ranks(ratios, as_of), ["roe", "gpa", "cfo"])
+
+
 def trim_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Price to book with its extreme 1% tails removed by percent rank."""
     val = valuation_frame(spark, root).select("ticker", "pbr")
