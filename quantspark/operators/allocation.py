@@ -51,8 +51,7 @@ def _solve_one(pdf: pd.DataFrame, method: str) -> dict:
     if np.isnan(C).any():
         out["status"] = "insufficient"
         return out
-    if method in ("risk_parity", "risk_budget", "max_diversification",
-                  "max_diversification_bounded") and (np.diag(C) <= 0).any():
+    if method in ("risk_parity", "risk_budget") and (np.diag(C) <= 0).any():
         out["status"] = "insufficient"
         return out
     if not bounded:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -98,13 +98,19 @@ def rolling_returns(returns: DataFrame, keys: Sequence[str], windows: Sequence[i
     return out
 
 
+def _months(start: str, end: Column) -> Column:
+    """Calendar months from ``start`` to ``end``, both included."""
+    return ((F.year(end) - F.year(start)) * 12 + F.month(end) - F.month(start) + 1).cast("int")
+
+
 def drawdown_episodes(curve: DataFrame, keys: Sequence[str], top: int = 5) -> DataFrame:
     """Drawdown episodes: maximal runs of negative drawdown (gaps and islands).
 
     start is the first negative date, trough the date of the deepest point
     (earliest if tied), end the first date after the run (NULL while open).
-    length counts start to end inclusive (to the last date when open);
-    to_trough counts start to trough inclusive.  The ``top`` deepest episodes
+    length counts the calendar months from start to end inclusive (to the last
+    date when open), to_trough those from start to trough; a month without a
+    row counts too.  The ``top`` deepest episodes
     per series are kept, ties by earlier start.
     """
     keys = list(keys)
@@ -121,13 +127,11 @@ def drawdown_episodes(curve: DataFrame, keys: Sequence[str], top: int = 5) -> Da
         F.min("date").alias("start"),
         F.first("low").alias("low"),
         F.max_by("next_date", "date").alias("end"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(F.col("date") <= F.col("low.date"), 1)).alias("to_trough"))
+        F.max("date").alias("last"))
     eps = eps.select(*keys, "start", F.col("low.date").alias("trough"), "end",
-                     F.col("low.drawdown").alias("depth"), "rows", "to_trough")
-    length = F.when(F.col("end").isNotNull(), F.col("rows") + 1).otherwise(F.col("rows"))
-    eps = eps.select(*keys, "start", "trough", "end", "depth",
-                     length.cast("int").alias("length"), F.col("to_trough").cast("int"))
+                     F.col("low.drawdown").alias("depth"),
+                     _months("start", F.coalesce("end", "last")).alias("length"),
+                     _months("start", F.col("low.date")).alias("to_trough"))
     eps = eps.withColumn("recovery", F.when(F.col("end").isNotNull(),
                                             F.col("length") - F.col("to_trough")).cast("int"))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy("depth", "start"))

@@ -21,15 +21,18 @@ def active_set_qp(Q, c, A_eq, b_eq, G, h, x0, max_iter: int = 500):
     """Minimise x'Qx/2 + c'x subject to A_eq x = b_eq and G x <= h.
 
     ``x0`` must be feasible.  Q should be positive definite; callers add a
-    tiny ridge to a singular covariance.  Returns (x, converged).
+    tiny ridge to a singular covariance.  A point is optimal when the best
+    step from it lowers the objective by next to nothing, and no constraint
+    it rests on pulls inward; both are measured against the size of the
+    problem.  Returns (x, converged).
     """
-    Q = np.asarray(Q, float)
+    unit = max(float(np.max(np.diag(Q))), 1e-300)
+    Q, c = np.asarray(Q, float) / unit, np.asarray(c, float) / unit
     n = len(x0)
     x = np.asarray(x0, float).copy()
     A_eq = np.asarray(A_eq, float).reshape(-1, n)
     G = np.asarray(G, float).reshape(-1, n)
     h = np.asarray(h, float)
-    scale = 1.0 + np.abs(x).max()
     work: list[int] = []
     for _ in range(max_iter):
         A = np.vstack([A_eq, G[work]]) if work else A_eq
@@ -39,9 +42,9 @@ def active_set_qp(Q, c, A_eq, b_eq, G, h, x0, max_iter: int = 500):
         rhs = np.concatenate([-grad, np.zeros(k)])
         sol = np.linalg.lstsq(kkt, rhs, rcond=None)[0]
         p, lam = sol[:n], sol[n:]
-        if np.abs(p).max() <= 1e-13 * scale:
+        if p @ Q @ p <= 1e-18 * max(x @ Q @ x, 1e-2):
             mu = lam[A_eq.shape[0]:]
-            if not work or mu.min() >= -1e-12:
+            if not work or mu.min() >= -1e-9 * np.abs(grad).max():
                 return x, True
             work.pop(int(np.argmin(mu)))
             continue
@@ -111,6 +114,9 @@ def max_diversification(C, lower=None, upper=None):
 
     Solved as ``min y'Cy`` with ``sigma'y = 1`` and homogenised bounds
     ``lower * sum(y) <= y <= upper * sum(y)``, then ``w = y / sum(y)``.
+    Assets are measured in units of their volatility, so that Q is the
+    correlation matrix. An asset without variance changes no ratio. A
+    portfolio without variance has no ratio: it is None then.
     Returns (w, ratio, ok).
     """
     C = np.asarray(C, float)
@@ -121,12 +127,19 @@ def max_diversification(C, lower=None, upper=None):
     ones = np.ones(n)
     G = np.vstack([np.eye(n) - np.outer(upper, ones), np.outer(lower, ones) - np.eye(n), -np.eye(n)])
     h = np.zeros(3 * n)
-    w0 = box_start(lower, upper)
-    y0 = w0 / float(sigma @ w0)
-    y, ok = active_set_qp(_ridge(C), np.zeros(n), sigma.reshape(1, n), [1.0], G, h, y0)
-    y = np.maximum(y, 0.0)
+    volatile = np.argsort(-sigma, kind="stable")
+    w0 = np.empty(n)
+    w0[volatile] = box_start(lower[volatile], upper[volatile])
+    if sigma @ w0 <= 0:
+        return w0, None, True
+    units = np.where(sigma > 0, sigma, sigma.max())
+    y0 = w0 * units / float(sigma @ w0)
+    y, ok = active_set_qp(_ridge(C / np.outer(units, units)), np.zeros(n), (sigma / units).reshape(1, n), [1.0],
+                          G / units * units.min(), h, y0)
+    y = np.maximum(y / units, 0.0)
     w = _tidy_box(y / y.sum(), lower, upper)
-    ratio = float(w @ sigma / np.sqrt(w @ C @ w))
+    variance, volatility = float(w @ C @ w), float(w @ sigma)
+    ratio = volatility / np.sqrt(variance) if variance > 1e-11 * volatility ** 2 else None
     return w, ratio, ok
 
 

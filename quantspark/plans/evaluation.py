@@ -200,12 +200,10 @@ g AS (SELECT *, i - row_number() OVER (PARTITION BY factor, neg ORDER BY date) A
       FROM e WHERE neg),
 t AS (SELECT factor, grp, min(date) AS start, first(date ORDER BY drawdown, date) AS trough,
              min(drawdown) AS depth, first(next_date ORDER BY date DESC) AS "end",
-             count(*) AS rows
+             max(date) AS last
       FROM g GROUP BY factor, grp),
-ep AS (SELECT t.*, (SELECT count(*) FROM g WHERE g.factor = t.factor AND g.grp = t.grp
-                                              AND g.date <= t.trough) AS to_trough
-       FROM t),
-r AS (SELECT *, CASE WHEN "end" IS NOT NULL THEN rows + 1 ELSE rows END AS length,
+ep AS (SELECT t.*, date_diff('month', start, trough) + 1 AS to_trough FROM t),
+r AS (SELECT *, date_diff('month', start, coalesce("end", last)) + 1 AS length,
              row_number() OVER (PARTITION BY factor ORDER BY depth, start) AS rank
       FROM ep)
 SELECT factor, CAST(rank AS INTEGER) AS rank, start, trough, "end", depth,

@@ -13,16 +13,25 @@ from quantspark.operators import stats as ST
 from quantspark.plans.market import DEFAULT_AS_OF, screen_window_returns
 from quantspark.session import join_path
 from quantspark.sources import payloads as P
-from quantspark.sources.sinks import dataset_root, upsert_partitions
+from quantspark.sources.sinks import dataset_root, read_if_exists, upsert_partitions
 from quantspark.sources.tables import read_table
 
 STATEMENT_SCHEMA = "ticker string, fiscal_year int, account string, value double, fetched_at timestamp_ntz"
 
 
-def _keep_latest_fetch(df: DataFrame) -> DataFrame:
-    """Rows of each ticker's latest fetch (the merge rule of the statement table)."""
-    latest = df.groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at"))
-    return df.join(latest, ["ticker", "fetched_at"], "left_semi").distinct()
+def _latest_fetches(spark: SparkSession, cells: DataFrame, path: str) -> DataFrame:
+    """(ticker, fetched_at) of each ticker's latest fetch, whether or not it gave any statement.
+
+    New fetches are added to the log at ``path``, so earlier ones stay known
+    when their raw cells are gone.
+    """
+    seen = cells.groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at")).where("fetched_at is not null")
+    log = read_if_exists(spark, path, seen.schema)
+    new = seen if log is None else seen.join(log, ["ticker", "fetched_at"], "left_anti")
+    if log is None or not new.isEmpty():
+        new.write.mode("append").parquet(path)
+    return (spark.read.schema(seen.schema).parquet(path)
+            .groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at")))
 
 
 def statements_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -35,17 +44,23 @@ def ingest_statements(spark: SparkSession, root: str) -> DataFrame:
 
     Written partitioned by fiscal_year; a ticker's rows are replaced when a
     newer fetch lands, and tickers whose latest fetch yields nothing go to a
-    quarantine table.
+    quarantine table. A fiscal year that only superseded fetches report keeps
+    its folder, but the result holds rows of latest fetches alone.
     """
     cells = read_table(spark, root, "statement_cells")
     stmts = FU.annual_statements(cells)
     out = dataset_root(spark, root)
     path = join_path(out, "statements")
-    upsert_partitions(spark, stmts, path, ["fiscal_year"], _keep_latest_fetch,
+    latest = _latest_fetches(spark, cells, join_path(out, "statement_fetches"))
+
+    def current(rows: DataFrame) -> DataFrame:
+        return rows.join(latest, ["ticker", "fetched_at"], "left_semi")
+
+    upsert_partitions(spark, stmts, path, ["fiscal_year"], lambda rows: current(rows).distinct(),
                       entity_cols=["ticker"])
     failed = FU.failed_statement_tickers(cells, stmts)
     failed.write.mode("overwrite").parquet(join_path(out, "quarantine_statements"))
-    return (spark.read.schema(STATEMENT_SCHEMA).parquet(path)
+    return (current(spark.read.schema(STATEMENT_SCHEMA).parquet(path))
             .select("ticker", "fiscal_year", "account", "value"))
 
 

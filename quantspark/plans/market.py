@@ -172,17 +172,18 @@ def market_beta(spark: SparkSession, root: str, start: str = "2016-01-01",
 
     The market return is a mean window per date (one row per ticker and
     date), so the returns are read once: no join of the returns with an
-    aggregate of themselves.
+    aggregate of themselves. Fewer than three dates give no statistics.
     """
     from quantspark.operators.stats import simple_regression
     rets = (Q.daily_returns(clean_quotes_frame(spark, root))
             .where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
     with_market = rets.withColumn("mkt", F.avg("ret").over(Window.partitionBy("date")))
     fit = simple_regression(with_market, ["ticker"], y="ret", x="mkt", present="ret")
+    statistics = {"alpha": F.col("intercept"), "beta": F.col("slope"),
+                  "t_beta": F.try_divide(F.col("slope"), F.col("slope_se")), "r2": F.col("r2")}
     return fit.where(F.col("present") > 0).select(
-        "ticker", F.col("intercept").alias("alpha"), F.col("slope").alias("beta"),
-        F.try_divide(F.col("slope"), F.col("slope_se")).alias("t_beta"),
-        "r2", F.col("n").cast("bigint").alias("n"))
+        "ticker", *(F.when(F.col("n") >= 3, value).alias(name) for name, value in statistics.items()),
+        F.col("n").cast("bigint").alias("n"))
 
 
 # ---------------------------------------------------------------- screens
@@ -314,7 +315,7 @@ fit AS (
          covar_pop(x, y) AS cxy, avg(x) AS mx, avg(y) AS my
   FROM pairs GROUP BY ticker),
 coef AS (
-  SELECT *, CASE WHEN vx > 0 THEN cxy / vx END AS beta FROM fit),
+  SELECT *, CASE WHEN n >= 3 AND vx > 0 THEN cxy / vx END AS beta FROM fit),
 resid AS (
   SELECT c.ticker, sum(power(p.y - (c.my - c.beta * c.mx) - c.beta * p.x, 2)) AS sse
   FROM pairs p JOIN coef c USING (ticker) GROUP BY c.ticker),
@@ -324,7 +325,7 @@ SELECT t.ticker,
        c.beta,
        CASE WHEN c.n >= 3 AND c.vx > 0 AND e.sse > 1e-30
             THEN c.beta / sqrt(e.sse / (c.n - 2) / (c.vx * c.n)) END AS t_beta,
-       CASE WHEN c.vx > 0 AND c.vy > 0 THEN c.cxy * c.cxy / (c.vx * c.vy) END AS r2,
+       CASE WHEN c.n >= 3 AND c.vx > 0 AND c.vy > 0 THEN c.cxy * c.cxy / (c.vx * c.vy) END AS r2,
        coalesce(c.n, 0) AS n
 FROM tickers t LEFT JOIN coef c USING (ticker) LEFT JOIN resid e USING (ticker)
 """

@@ -13,6 +13,7 @@ import pandas as pd
 import pytest
 
 from quantspark.operators import allocation as AL
+from quantspark.operators import solvers
 from quantspark.plans import funds
 
 TOL = 1e-9
@@ -242,3 +243,26 @@ def test_dynamic_allocation_is_bounded_minimum_variance(spark, sf_dir):
         assert w @ C @ w == pytest.approx(best, rel=1e-6)
         checked += 1
     assert checked > 0
+
+
+@pytest.mark.parametrize("returns", ["identical", "constant", "few dates", "all constant"])
+def test_max_diversification_of_singular_covariances(returns):
+    rng = np.random.default_rng(5)
+    for _ in range(40):
+        X = rng.normal(size=(4 if returns == "few dates" else 60, 5)) * rng.uniform(0.001, 0.03, 5)
+        if returns == "identical":
+            X[:, 1] = X[:, 0]
+        if returns == "constant":
+            X[:, 0] = 0
+        if returns == "all constant":
+            X[:] = 0
+        C = np.cov(X.T)
+        w, ratio, ok = solvers.max_diversification(C)
+        assert ok and w.min() >= 0 and abs(w.sum() - 1) < 1e-8
+        if returns == "all constant":
+            assert ratio is None
+        elif returns == "few dates":
+            assert ratio is None or ratio > 1
+        else:
+            best = brute_max_diversification(C, np.zeros(5), np.ones(5))[0]
+            assert ratio == pytest.approx(best, rel=1e-6)

@@ -4,7 +4,9 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from quantspark.operators import performance as P
 from quantspark.plans import evaluation as EV
 from tests.oracle import duck_frame, mismatches
 
@@ -66,3 +68,13 @@ def test_factor_regression(spark, sf_dir):
         assert row.t_value == pytest.approx(beta[i] / se[i], rel=1e-6)
         assert row.p_value == pytest.approx(_t_two_sided(beta[i] / se[i], n - p), rel=1e-5,
                                             abs=1e-9)
+
+
+def test_drawdown_lengths_count_calendar_months(spark):
+    # March has no row
+    rows = [("a", "2020-01-31", 0.0), ("a", "2020-02-29", -0.1), ("a", "2020-04-30", -0.2), ("a", "2020-05-31", 0.0),
+            ("a", "2020-11-30", -0.3)]
+    curve = spark.createDataFrame(rows, "k string, date string, drawdown double").withColumn(
+        "date", F.to_date("date"))
+    got = P.drawdown_episodes(curve, ["k"]).orderBy("rank").select("length", "to_trough", "recovery").collect()
+    assert [tuple(r) for r in got] == [(1, 1, None), (4, 3, 1)]

@@ -2,6 +2,8 @@
 resumable refresh and the approximate quantile bound."""
 
 import os
+import shutil
+from datetime import datetime
 
 import numpy as np
 import pandas as pd
@@ -9,7 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quantspark.operators import quotes as Q
-from quantspark.plans import market, refresh
+from quantspark.plans import fundamentals, market, refresh
+from quantspark.sources import sinks
 from quantspark.sources.tables import read_table
 from quantspark.streaming.quotes import start_quote_stream
 
@@ -58,6 +61,48 @@ def test_replayed_batch_changes_nothing(spark, sf_dir, scratch_dir):
     assert before == after
 
 
+def test_upsert_survives_a_stop_while_partitions_are_replaced(spark, sf_dir, scratch_dir, monkeypatch):
+    raw = read_table(spark, sf_dir, "quotes").where("date >= '2018-01-01'")
+    first, second = raw.randomSplit([0.5, 0.5], seed=3)
+    path = os.path.join(scratch_dir, "clean_quotes")
+    market.land_quotes(spark, first, scratch_dir)
+    replace = sinks.replace_partitions
+
+    def stopped(spark, df, target, partition_cols):
+        shutil.rmtree(os.path.join(path, "year=2018"))
+        raise RuntimeError("simulated stop after the old folders are gone")
+
+    monkeypatch.setattr(sinks, "replace_partitions", stopped)
+    with pytest.raises(RuntimeError):
+        market.land_quotes(spark, second, scratch_dir)
+    monkeypatch.setattr(sinks, "replace_partitions", replace)
+    market.land_quotes(spark, second, scratch_dir)
+    assert _rows(market.read_clean_quotes(spark, path)) == _rows(Q.clean_quotes(raw))
+    # only what the stopped job left behind is still there, and it is never applied again
+    assert len(os.listdir(path + "_merged")) == 1
+    market.land_quotes(spark, first, scratch_dir)
+    assert _rows(market.read_clean_quotes(spark, path)) == _rows(Q.clean_quotes(raw))
+
+
+def test_superseded_statements_disappear(spark, scratch_dir, own_output_dir):
+    schema = ("ticker string, table_no int, row_no int, account string, period string, value_text string, "
+              "fetched_at timestamp_ntz")
+    old, new = datetime(2020, 4, 1), datetime(2021, 4, 1)
+    source = os.path.join(scratch_dir, "raw")
+
+    def ingest(*cells):
+        spark.createDataFrame(list(cells), schema).write.mode("overwrite").parquet(
+            os.path.join(source, "statement_cells.parquet"))
+        return sorted(map(tuple, fundamentals.ingest_statements(spark, source).collect()))
+
+    before = [("000010", 3, 0, "자산", "2018/12", "1,000", old), ("000020", 3, 0, "자산", "2018/12", "5", old)]
+    assert ingest(*before) == [("000010", 2018, "assets", 1000.0), ("000020", 2018, "assets", 5.0)]
+    # one ticker's newest fetch fails, the other's no longer reports 2018
+    after = [("000010", 3, 0, None, None, None, new), ("000020", 3, 0, "자산", "2020/12", "7", new)]
+    assert ingest(*before, *after) == [("000020", 2020, "assets", 7.0)]
+    assert ingest(*after) == [("000020", 2020, "assets", 7.0)]
+
+
 @pytest.fixture()
 def own_output_dir(spark, scratch_dir):
     """A private output folder, so folders this test adds stay out of other tests."""
@@ -131,8 +176,6 @@ def test_approx_quantiles_within_rank_error(spark, sf_dir):
 
 
 def test_landed_source_gives_the_same_results(spark, sf_dir, own_output_dir):
-    from quantspark.plans import fundamentals
-
     market.clean_quotes(spark, sf_dir)
     jobs = [market.daily_returns, market.momentum_12m, market.low_vol_weekly, market.market_beta,
             fundamentals.qvm_portfolio]
