@@ -234,6 +234,20 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
         return (rows.join(known.withColumnRenamed("node", "key"), "key", "left")
                 .withColumn("component", F.coalesce("component", "key")))
 
+    def extended(known: DataFrame | None, new: DataFrame) -> DataFrame:
+        """The components after further links. Only components are linked anew, not all their documents."""
+        new = scratch.keep(new)
+        if known is None:
+            return components(new, scratch)
+        for side in "ab":
+            new = (grouped(new.withColumnRenamed(side, "key"), known).drop("key")
+                   .withColumnRenamed("component", side))
+        merged = components(new, scratch)
+        tops = merged.select(F.col("node").alias("component"), F.col("component").alias("top"))
+        return scratch.keep(known.join(tops, "component", "left")
+                            .select("node", F.coalesce("top", "component").alias("component"))
+                            .union(merged).distinct())
+
     # The first token that two linked sets share leaves enough tokens after it in both.
     near = f"{100 + percent} * least(n - place, n_b - place_b) >= {percent} * (n + n_b)"
     early = shared.where(f"{100 + percent} * (n - place) >= {2 * percent} * n")
@@ -241,7 +255,7 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
                                             for k in range(4)))
            .select("key", "n", F.explode(F.array_distinct(F.array(*(f"t{k}" for k in range(4))))).alias("t"))
            .select("key", "n", "t.*"))
-    edges, known = None, None
+    known = None
     for turn, rows in enumerate((few, early, early, early)):
         chain = Window.partitionBy("token").orderBy(F.xxhash64("key", "token", F.lit(turn)), "key")
         pairs = (grouped(rows, known)
@@ -250,9 +264,7 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
                          "place", F.lead("place").over(chain).alias("place_b"),
                          F.lead("component").over(chain).alias("component_b"))
                  .where(f"component != component_b and {near}"))
-        new = links(pairs)
-        edges = scratch.keep(new if edges is None else edges.union(new))
-        known = components(edges, scratch)
+        known = extended(known, links(pairs))
 
     inside = Window.partitionBy("token", "component")
     rows = scratch.keep(grouped(shared, known).withColumn("size", F.count("*").over(inside))
@@ -263,7 +275,7 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
                          F.col("place").alias("place_b"), F.col("component").alias("component_b"), F.col("minor").alias("minor_b"))
     rest = (rows.where("minor").withColumnRenamed("key", "a").join(others, "token")
             .where(f"component != component_b and (not minor_b or a < b) and {near}"))
-    known = components(edges.union(links(rest)), scratch)
+    known = extended(known, links(rest))
 
     labelled = (profiles.where("token is null").join(known.withColumnRenamed("node", "key"), "key", "left")
                 .withColumn("component", F.when(F.col("n_shingles") > 0, F.coalesce("component", "key"))))
