@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -42,6 +43,16 @@ def term_counts(docs: DataFrame, counter: Callable, terms: int) -> tuple[int, pd
     return int(found.get(-1, 0)), found.reindex(range(terms), fill_value=0)
 
 
+def example_vectors(counts: pa.ChunkedArray, terms: int, weighted: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """A row for each example's packed counts of ``terms`` terms, weighted in blocks to spare memory."""
+    out = np.empty((len(counts), terms), np.float32)
+    for at, packed in enumerate(counts):
+        out[at] = np.frombuffer(packed.as_buffer(), np.float32)
+    for at in range(0, len(out), 512):
+        out[at:at + 512] = weighted(out[at:at + 512])
+    return out
+
+
 def with_columns(docs: DataFrame, text_column: str, made: Callable[[pa.Array], list[pa.Array]],
                  fields: str) -> DataFrame:
     """``docs`` with the columns ``fields`` (as DDL), which ``made`` derives from a column of texts."""

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantspark.llm.labelled import examples, fold, term_counts, with_columns
+from quantspark.llm.labelled import example_vectors, examples, fold, term_counts, with_columns
 from quantspark.llm.text import LOWER, NOT_SPACE, batch_bytes, pieces, word_hashes, word_spans
 
 _KINDS = 32
@@ -115,15 +115,15 @@ def with_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                 counts = [x.tobytes() for x in term_matrix(piece["text"])]
                 yield pa.record_batch([piece["label"], pa.array(counts, pa.binary())], ["label", "counts"])
 
-    known = learned.select("text", "label").mapInArrow(counted, "label int, counts binary").toPandas()
-    if known.empty:
+    known = learned.select("text", "label").mapInArrow(counted, "label int, counts binary").toArrow()
+    if not known.num_rows:
         return docs.withColumn("quality_score", F.lit(None).cast("double"))
     rows, holding = term_counts(docs.select(F.col(text_column).alias("text")), _documents_with, TERMS)
     idf = np.log((1 + rows) / (1 + holding.to_numpy())).astype(np.float32) + np.float32(0.1)
-    matrix = _weighted(np.stack([np.frombuffer(x, np.float32) for x in known["counts"]]), idf)
+    matrix = example_vectors(known["counts"], TERMS, lambda counts: _weighted(counts, idf))
     _, axes = np.linalg.eigh(matrix.T @ matrix)
     axes = axes[:, ::-1][:, :dimensions].astype(np.float32)
-    values = known["label"].to_numpy(float)
+    values = known["label"].to_numpy().astype(float)
     model = docs.sparkSession.sparkContext.broadcast((idf, axes, _unit(matrix @ axes), values))
 
     def scored(column: pa.Array) -> list[pa.Array]:

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quantspark.llm.labelled import examples, fold, term_counts, with_columns
+from quantspark.llm.labelled import example_vectors, examples, fold, term_counts, with_columns
 from quantspark.llm.text import LOWER, WORD_CHARS, batch_bytes, pieces, word_hashes, word_spans
 
 
@@ -146,9 +146,9 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         out = np.log1p(counts) * idf
         return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
 
-    known = learned.mapInArrow(counted, f"id {kind}, label int, counts binary").toPandas()
-    vectors = weighted(np.stack([np.frombuffer(x, np.float32) for x in known["counts"]]))
-    values, blank = known["label"].to_numpy(float), vectors.max(axis=1) == 0
+    known = learned.mapInArrow(counted, f"id {kind}, label int, counts binary").toArrow()
+    vectors = example_vectors(known["counts"], len(terms), weighted)
+    values, blank = known["label"].to_numpy().astype(float), vectors.max(axis=1) == 0
     prior = float(values[blank].mean()) if blank.any() else float(values.mean())
     model = docs.sparkSession.sparkContext.broadcast(
         (BlockMaxIndex(vectors[~blank]), values[~blank], known["id"].to_numpy()[~blank]))
