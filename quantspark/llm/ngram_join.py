@@ -171,9 +171,9 @@ def _shared(a: np.ndarray, b: np.ndarray) -> int:
 def _filter_bits(keys: DataFrame) -> np.ndarray:
     """A bit for each key present, in a filter of fixed size."""
     words = (keys.groupBy(F.expr(f"shiftright(key & {FILTER_BITS - 1}L, 5)").alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(key & 31 as int)))").alias("bits")).toPandas())
+             .agg(F.expr("bit_or(shiftleft(1L, cast(key & 31 as int)))").alias("bits")).toArrow())
     out = np.zeros(FILTER_BITS // 32, np.uint32)
-    out[words["word"]] = words["bits"].to_numpy(np.int64).astype(np.uint32)
+    out[words["word"].to_numpy()] = words["bits"].to_numpy().astype(np.uint32)
     return out.view(np.uint8)
 
 
@@ -201,9 +201,11 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
     id_type = texts.schema["id"].dataType.simpleString()
     profiles = scratch.keep(texts.mapInArrow(lambda rows: _profiles(rows, words),
                                       f"id {id_type}, n_shingles long, key long, token long, seen long"))
-    top = (profiles.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen"))
-           .orderBy(F.desc("seen"), "token").limit(FREQUENT_TOKENS).select("token").toPandas()["token"])
-    frequent = top.to_numpy(np.int64)[::-1].view(np.uint64)
+    # Kept before it is fetched, so that executors, not the driver, merge the tasks' lists.
+    top = scratch.keep(profiles.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen"))
+                       .orderBy(F.desc("seen"), "token").limit(FREQUENT_TOKENS)).toArrow()
+    tokens = top["token"].to_numpy()
+    frequent = tokens[np.lexsort((-tokens, top["seen"].to_numpy()))].view(np.uint64)
     ranks = np.argsort(frequent)
     order = spark.sparkContext.broadcast((frequent[ranks], ranks))
 
@@ -236,7 +238,6 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
 
     def extended(known: DataFrame | None, new: DataFrame) -> DataFrame:
         """The components after further links. Only components are linked anew, not all their documents."""
-        new = scratch.keep(new)
         if known is None:
             return components(new, scratch)
         for side in "ab":

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from quantspark.llm import (byte_bpe, decontamination, fingerprints, language_id, license_scan, ngram_join, packing,
                             quality, token_counts, toxicity)
 from quantspark.llm.byte_bpe import SPLIT_PATTERN, read_ranks
+from quantspark.llm.graph import components
+from quantspark.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, score string, id string, token string"
 WORDS = "the sun over river stone walks under bright old trees while birds sing loud songs of summer rain".split()
@@ -75,6 +77,21 @@ def test_similar_groups_equal_all_pairs(spark):
     assert sorted(map(tuple, got.collect())) == expected_groups(texts, 4, 85)
 
 
+@pytest.mark.parametrize("links_per_task", [3, 1000])
+def test_components_within_and_across_tasks(spark, links_per_task):
+    rng = random.Random(5)
+    links = [(rng.randrange(60), rng.randrange(60)) for _ in range(40)] + [(k, k + 1) for k in range(100, 130)] + [(7, 7)]
+    lowest = {node: node for link in links if link[0] != link[1] for node in link}
+    for _ in lowest:
+        for a, b in links:
+            if a != b:
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    with Scratch(spark) as scratch:
+        table = spark.createDataFrame(links, "a long, b long").repartition(8)
+        assert dict(map(tuple, components(table, scratch, links_per_task).collect())) == lowest
+        assert components(table.limit(0), scratch).isEmpty()
+
+
 def test_one_per_group_keeps_the_first_and_odd_rows(spark):
     text = prose(1)
     docs = table(spark, [None, text, text + " end", "", prose(2)])
