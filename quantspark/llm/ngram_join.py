@@ -35,6 +35,8 @@ FREQUENT_TOKENS = 1 << 18
 SPARE = 5
 #: A task counts frequent shingles over so many at a time.
 COUNTED_TOGETHER = 2_000_000
+#: With a prefix token go so many before it; two sets that share one of those meet there already.
+EARLIER_TOKENS = 8
 #: Bits of the fixed-size filter that spares most uninvolved documents a shuffle.
 FILTER_BITS = 1 << 24
 
@@ -267,15 +269,20 @@ def _groups(docs: DataFrame, id_column: str, text_column: str, words: int, perce
                  .where(f"component != component_b and {near}"))
         known = extended(known, links(pairs))
 
+    # Only tokens that several components share can join them.
     inside = Window.partitionBy("token", "component")
+    before = Window.partitionBy("key").orderBy("place").rowsBetween(-EARLIER_TOKENS, -1)
     rows = scratch.keep(grouped(shared, known).withColumn("size", F.count("*").over(inside))
                  .withColumn("largest", F.max(F.struct("size", "component")).over(token)["component"])
-                 .withColumn("minor", F.col("component") != F.col("largest"))
-                 .select("token", "key", "n", "place", "component", "minor"))
-    others = rows.select("token", F.col("key").alias("b"), F.col("n").alias("n_b"),
-                         F.col("place").alias("place_b"), F.col("component").alias("component_b"), F.col("minor").alias("minor_b"))
+                 .withColumn("several", F.min("component").over(token) < F.max("component").over(token))
+                 .where("several").withColumn("minor", F.col("component") != F.col("largest"))
+                 .withColumn("before", F.collect_list("token").over(before))
+                 .select("token", "key", "n", "place", "component", "minor", "before"))
+    others = rows.select("token", F.col("key").alias("b"),
+                         *(F.col(c).alias(f"{c}_b") for c in ("n", "place", "component", "minor", "before")))
     rest = (rows.where("minor").withColumnRenamed("key", "a").join(others, "token")
-            .where(f"component != component_b and (not minor_b or a < b) and {near}"))
+            .where(f"component != component_b and (not minor_b or a < b) and {near}"
+                   " and not arrays_overlap(before, before_b)"))
     known = extended(known, links(rest))
 
     labelled = (profiles.where("token is null").join(known.withColumnRenamed("node", "key"), "key", "left")
