@@ -9,7 +9,7 @@ documents share hardly ever make candidates; they differ in how they arrange
 the rest.
 
 Documents with equal sets are handled as one. Large groups of near copies are
-not expanded into all pairs: two sparse rounds of comparisons join most of a
+not expanded into all pairs: four sparse rounds of comparisons join most of a
 group into one component first, and the exhaustive last round compares only
 documents that are still in different components. The components equal those
 of all links.
