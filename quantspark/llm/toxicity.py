@@ -1,23 +1,25 @@
 """Toxicity by votes of the nearest labelled documents under TF-IDF cosine.
 
-Words that tell toxic from other examples form the vocabulary; their document
-frequencies come from all documents. The examples lie in an inverted index cut
-into blocks. Each block keeps the largest weight of every term, which bounds
-the cosine of any example in it, so blocks that cannot hold a nearer example
-are skipped and the nearest examples found are exact.
+Every word of the examples is a term; document frequencies come from all
+documents. Words whose presence depends on the label, by the chi-squared
+statistic, weigh more, but none is left out. The examples lie in an inverted
+index that gives the cosine of a text with each of them, so the nearest
+examples found are exact.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quantspark.llm.labelled import example_vectors, examples, fold, term_counts, with_columns
+from quantspark.llm.labelled import examples, fold, term_counts, with_columns
 from quantspark.llm.text import LOWER, WORD_CHARS, batch_bytes, pieces, word_hashes, word_spans
 
 
@@ -29,135 +31,190 @@ def _words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return word_hashes(data, starts, ends), np.repeat(np.arange(len(column)), np.diff(first))
 
 
-def vocabulary_counts(column: pa.Array, terms: np.ndarray) -> np.ndarray:
-    """How often each row holds each of the sorted word hashes ``terms``."""
+def _word_counts(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, hash and number of each distinct word of each row, ordered by row and hash."""
     words, rows = _words(column)
-    at = np.minimum(np.searchsorted(terms, words), len(terms) - 1)
-    hit = terms[at] == words
-    codes = rows[hit] * len(terms) + at[hit]
-    return np.bincount(codes, minlength=len(column) * len(terms)).reshape(-1, len(terms)).astype(np.float32)
-
-
-class BlockMaxIndex:
-    """An inverted index over example vectors in blocks, with each block's largest weight per term."""
-
-    def __init__(self, vectors: np.ndarray, block: int = 64):
-        leading = np.lexsort((vectors.max(axis=1), vectors.argmax(axis=1)))
-        self.blocks = []
-        bounds = []
-        for at in range(0, len(leading), block):
-            rows = leading[at:at + block]
-            highest = vectors[rows].max(axis=0)
-            terms = np.flatnonzero(highest)
-            self.blocks.append((rows, terms, vectors[np.ix_(rows, terms)].T))
-            bounds.append(highest)
-        self.bounds = np.array(bounds, np.float32).T
-
-    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` largest cosines per query and their examples, -1 where no example shares a term."""
-        best = np.zeros((len(queries), k), np.float32)
-        found = np.full((len(queries), k), -1)
-        bounds = queries @ self.bounds
-        for b in np.argsort(-bounds.sum(axis=0)):
-            rows, terms, weights = self.blocks[b]
-            open_ = np.flatnonzero(bounds[:, b] > best.min(axis=1))
-            if len(open_):
-                cosines = queries[np.ix_(open_, terms)] @ weights
-                every = np.concatenate((best[open_], cosines), axis=1)
-                ids = np.concatenate((found[open_], np.broadcast_to(rows, cosines.shape)), axis=1)
-                top = np.argpartition(-every, k - 1, axis=1)[:, :k]
-                best[open_] = np.take_along_axis(every, top, axis=1)
-                found[open_] = np.where(best[open_] > 0, np.take_along_axis(ids, top, axis=1), -1)
+    order = np.lexsort((words, rows))
+    words, rows = words[order], rows[order]
+    new = np.ones(len(words), bool)
+    new[1:] = (words[1:] != words[:-1]) | (rows[1:] != rows[:-1])
+    first = np.flatnonzero(new)
+    return rows[first], words[first], np.diff(np.append(first, len(words)))
+
+
+def _known_words(column: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The row, place in the sorted ``words`` and number of each distinct word that stands there."""
+    rows, found, counts = _word_counts(column)
+    at = np.minimum(np.searchsorted(words, found), len(words) - 1)
+    hit = words[at] == found if len(words) else np.zeros(len(found), bool)
+    return rows[hit], at[hit], counts[hit]
+
+
+def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
+    """The numbers that the rows of a binary column hold, one after another."""
+    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in column])
+
+
+def _unit(rows: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
+    """The weights, scaled so that each row's vector has length 1."""
+    lengths = np.sqrt(np.bincount(rows, weights=weights ** 2, minlength=count))
+    return weights / np.maximum(lengths, 1e-9).astype(np.float32)[rows]
+
+
+def _dependence(terms: np.ndarray, ones: np.ndarray, count: int, n1: float, n0: float) -> np.ndarray:
+    """The chi-squared statistic of each term's presence and the label, from one row per example and term."""
+    a = np.bincount(terms, weights=ones, minlength=count)
+    b = np.bincount(terms, minlength=count) - a
+    return (n1 + n0) * (a * (n0 - b) - b * (n1 - a)) ** 2 / np.maximum(n1 * n0 * (a + b) * (n1 + n0 - a - b), 1.0)
+
+
+class ExampleIndex:
+    """An inverted index over sparse example vectors; the commonest terms are looked up in a matrix, not in lists."""
+
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, examples: int, vocabulary: int,
+                 common: int = 512):
+        self.examples, self.common = examples, common
+        order = np.argsort(terms, kind="stable")
+        self.rows = rows[order].astype(np.min_scalar_type(examples))
+        self.weights = weights[order].astype(np.float32)
+        self.held = np.bincount(terms, minlength=vocabulary).astype(np.int32)
+
+    @functools.cached_property
+    def matrix(self) -> np.ndarray:
+        """The commonest terms' weights; made where it is used, since it takes more room than the lists."""
+        out = np.zeros((min(self.common, len(self.held)), self.examples), np.float32)
+        for place, term in enumerate(self._commonest):
+            part = slice(self.starts[term], self.starts[term] + self.held[term])
+            out[place, self.rows[part]] = self.weights[part]
+        return out
+
+    @functools.cached_property
+    def _commonest(self) -> np.ndarray:
+        return np.argsort(-self.held, kind="stable")[:self.common]
+
+    @functools.cached_property
+    def starts(self) -> np.ndarray:
+        return np.cumsum(self.held, dtype=np.int64) - self.held
+
+    @functools.cached_property
+    def column(self) -> np.ndarray:
+        """The place of each term in the matrix, -1 for those looked up in lists."""
+        out = np.full(len(self.held), -1, np.int32)
+        out[self._commonest] = np.arange(len(self._commonest))
+        return out
+
+    def cosines(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int) -> np.ndarray:
+        """The cosine of each query with each example."""
+        column = self.column[terms]
+        listed = column < 0
+        dense = np.zeros((queries, len(self.matrix)), np.float32)
+        dense[rows[~listed], column[~listed]] = weights[~listed]
+        rows, terms, weights = rows[listed], terms[listed], weights[listed]
+        sizes = self.held[terms].astype(np.int64)
+        ends = np.cumsum(sizes)
+        at = np.repeat(self.starts[terms] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
+        pairs = np.repeat(rows * self.examples, sizes) + self.rows[at]
+        sums = np.bincount(pairs, weights=np.repeat(weights, sizes) * self.weights[at],
+                           minlength=queries * self.examples)
+        return dense @ self.matrix + sums.reshape(queries, self.examples).astype(np.float32)
+
+    def nearest(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int, k: int,
+                together: int = 64, most: int = 1 << 21) -> tuple[np.ndarray, np.ndarray]:
+        """The ``k`` largest cosines per query, falling, and their examples, -1 where no example shares a term.
+
+        ``rows`` must ascend. Up to ``together`` queries are scored at once, fewer if they
+        meet over ``most`` entries of the lists.
+        """
+        k = min(k, self.examples)
+        best, found = np.zeros((queries, k), np.float32), np.full((queries, k), -1)
+        first = np.searchsorted(rows, np.arange(queries + 1))
+        met = np.append(0, np.cumsum(np.where(self.column[terms] < 0, self.held[terms], 0)))[first]
+        at = 0
+        while at < queries and k:
+            stop = min(at + together, max(at + 1, int(np.searchsorted(met, met[at] + most, side="right")) - 1), queries)
+            part = slice(first[at], first[stop])
+            cosines = self.cosines(rows[part] - at, terms[part], weights[part], stop - at)
+            top = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
+            top = np.take_along_axis(top, np.argsort(-np.take_along_axis(cosines, top, axis=1), axis=1), axis=1)
+            best[at:stop] = np.take_along_axis(cosines, top, axis=1)
+            found[at:stop] = np.where(best[at:stop] > 0, top, -1)
+            at = stop
         return best, found
 
 
-def _telling_words(learned: DataFrame, most_terms: int, least_chi2: float) -> np.ndarray:
-    """Hashes of the words whose presence depends most on the label, by the chi-squared statistic."""
-    def presence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch, "text"):
-                words, rows = _words(piece["text"])
-                order = np.lexsort((words, rows))
-                words, rows = words[order], rows[order]
-                new = np.ones(len(words), bool)
-                new[1:] = (words[1:] != words[:-1]) | (rows[1:] != rows[:-1])
-                labels = piece["label"].to_numpy(zero_copy_only=False)
-                terms, inverse = np.unique(words[new], return_inverse=True)
-                ones = np.bincount(inverse, weights=labels[rows[new]], minlength=len(terms)).astype(np.int64)
-                yield pa.record_batch([pa.array(terms.view(np.int64)), pa.array(ones),
-                                       pa.array(np.bincount(inverse, minlength=len(terms)) - ones)],
-                                      ["word", "ones", "zeros"])
-
-    totals = learned.agg(F.sum("label").alias("n1"), F.sum(1 - F.col("label")).alias("n0")).first()
-    if not totals["n1"] or not totals["n0"]:
-        return np.zeros(0, np.uint64)
-    n1, n0 = float(totals["n1"]), float(totals["n0"])
-    table = (learned.select("text", "label").mapInArrow(presence, "word long, ones long, zeros long")
-             .groupBy("word").agg(F.sum("ones").alias("a"), F.sum("zeros").alias("b")).where("a + b >= 5")
-             .withColumn("chi2", F.expr(f"({n1 + n0} * power(a * ({n0} - b) - b * ({n1} - a), 2)) / "
-                                        f"greatest({n1 * n0} * (a + b) * ({n1 + n0} - a - b), 1.0)")))
-    words = table.where(F.col("chi2") >= least_chi2).orderBy(F.desc("chi2"), "word").limit(most_terms)
-    return np.sort(words.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64))
-
-
 def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                    label: str = "toxic", neighbours: int = 15, most_examples: int = 12000,
-                    most_terms: int = 512, least_chi2: float = 30.0) -> DataFrame:
+                  label: str = "toxic", neighbours: int = 15, most_examples: int = 12000) -> DataFrame:
     """``docs`` with ``toxicity_score``, how likely the text has label 1, and ``toxicity_evidence``.
 
     At most ``most_examples`` labelled documents are learned from; document
-    frequencies cover all documents. The evidence lists the ids of the nearest
-    examples with label 1. A text without any telling word (null and empty
-    ones too) gets the share of label 1 among such examples and no evidence;
-    without examples of both labels every score is that share, or null.
-    Repeated rows get equal scores. Columns with the new ones' names are
-    replaced; the others stay as they are.
+    frequencies cover all documents. The evidence lists the ids of the three
+    nearest examples with label 1. A text that shares no word with any example (null
+    and empty ones too) gets the share of label 1 among examples without words,
+    or among all if each has some, and no evidence; without examples every
+    score is null. Repeated rows get equal scores. Columns with the new ones'
+    names are replaced; the others stay as they are.
     """
     docs = docs.drop("toxicity_score", "toxicity_evidence")
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    learned = examples(docs, labels, id_column, text_column, label, most_examples)
-    terms = _telling_words(learned, most_terms, least_chi2)
-    if not len(terms):
-        share = learned.agg(F.avg("label")).first()[0]
-        return docs.withColumns({"toxicity_score": F.lit(share).cast("double"),
-                                 "toxicity_evidence": F.array().cast(f"array<{kind}>")})
+    context = docs.sparkSession.sparkContext
 
-    def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, rows = np.zeros(len(terms), np.int64), 0
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch, "text"):
-                total += (vocabulary_counts(piece["text"], terms) > 0).sum(axis=0)
-                rows += piece.num_rows
-        yield pa.record_batch([pa.array(np.arange(-1, len(terms)), pa.int32()), pa.array(np.append(rows, total))],
-                              ["term", "documents"])
+                rows, words, counts = _word_counts(piece["text"])
+                cuts = np.searchsorted(rows, np.arange(1, piece.num_rows))
+                packed = [pa.array([x.tobytes() for x in np.split(values, cuts)], pa.binary())
+                          for values in (words, counts.astype(np.int32))]
+                yield pa.record_batch([piece["id"], piece["label"], *packed], ["id", "label", "words", "counts"])
+
+    known = (examples(docs, labels, id_column, text_column, label, most_examples)
+             .mapInArrow(counted, f"id {kind}, label int, words binary, counts binary").toArrow())
+    if not known.num_rows:
+        return docs.withColumns({"toxicity_score": F.lit(None).cast("double"),
+                                 "toxicity_evidence": F.array().cast(f"array<{kind}>")})
+    values, ids = known["label"].to_numpy().astype(float), known["id"].to_numpy()
+    sizes = pc.binary_length(known["counts"]).to_numpy() // 4
+    # The driver holds all examples' words at once, so in four bytes each and without copies.
+    rows = np.repeat(np.arange(len(values), dtype=np.int32), sizes)
+    counts = np.log1p(_unpacked(known["counts"], np.int32), dtype=np.float32)
+    hashes = _unpacked(known["words"], np.uint64)
+    del known
+    words = np.sort(hashes)
+    words = words[np.append(True, words[1:] != words[:-1])[:len(words)]]
+    terms = np.empty(len(hashes), np.int32)
+    for at in range(0, len(hashes), 1 << 18):
+        terms[at:at + (1 << 18)] = np.searchsorted(words, hashes[at:at + (1 << 18)])
+    del hashes
+    vocabulary = context.broadcast(words)
 
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, texts_read = np.zeros(len(vocabulary.value), np.int64), 0
         for batch in batches:
             for piece in pieces(batch, "text"):
-                counts = [x.tobytes() for x in vocabulary_counts(piece["text"], terms)]
-                yield pa.record_batch([piece["id"], piece["label"], pa.array(counts, pa.binary())],
-                                      ["id", "label", "counts"])
-
-    rows, frequency = term_counts(texts.select("text"), holding, len(terms))
-    idf = np.log((1 + rows) / (1 + frequency.to_numpy())).astype(np.float32) + np.float32(0.1)
-
-    def weighted(counts: np.ndarray) -> np.ndarray:
-        out = np.log1p(counts) * idf
-        return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+                total += np.bincount(_known_words(piece["text"], vocabulary.value)[1], minlength=len(total))
+                texts_read += piece.num_rows
+        held = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(np.append(-1, held), pa.int32()), pa.array(np.append(texts_read, total[held]))],
+                              ["term", "documents"])
 
-    known = learned.mapInArrow(counted, f"id {kind}, label int, counts binary").toArrow()
-    vectors = example_vectors(known["counts"], len(terms), weighted)
-    values, blank = known["label"].to_numpy().astype(float), vectors.max(axis=1) == 0
+    documents, frequency = term_counts(texts.select("text"), holding, len(words))
+    dependence = _dependence(terms, values[rows], len(words), values.sum(), len(values) - values.sum())
+    weight = (np.log((1 + documents) / (1 + frequency.to_numpy())) + 0.1) * (1 + dependence)
+    blank = sizes == 0
     prior = float(values[blank].mean()) if blank.any() else float(values.mean())
-    model = docs.sparkSession.sparkContext.broadcast(
-        (BlockMaxIndex(vectors[~blank]), values[~blank], known["id"].to_numpy()[~blank]))
-
+    weight = weight.astype(np.float32)
+    counts *= weight[terms]
+    index = ExampleIndex(rows, terms, _unit(rows, counts, len(values)), len(values), len(words))
+    model = context.broadcast((index, weight, values, ids))
+    del index, rows, terms, counts
     id_type = to_arrow_type(texts.schema["id"].dataType)
 
     def scored(column: pa.Array) -> list[pa.Array]:
-        index, values, ids = model.value
-        cosines, nearest = index.nearest(weighted(vocabulary_counts(column, terms)), neighbours)
+        index, weight, values, ids = model.value
+        rows, terms, counts = _known_words(column, vocabulary.value)
+        vectors = _unit(rows, np.log1p(counts, dtype=np.float32) * weight[terms], len(column))
+        cosines, nearest = index.nearest(rows, terms, vectors, len(column), neighbours)
         votes = np.where(nearest >= 0, cosines.astype(float), 0) ** 2
         ones = values[nearest] * (nearest >= 0)
         score = ((votes * ones).sum(axis=1) + 0.5 * prior) / (votes.sum(axis=1) + 0.5)

@@ -208,10 +208,25 @@ def test_classifiers_on_unseen_documents(spark, scorer, column, label):
 def test_nearest_examples_equal_a_full_search():
     rng = np.random.default_rng(3)
     vectors = np.where(rng.random((300, 40)) < 0.1, rng.random((300, 40)), 0).astype(np.float32)
-    index = toxicity.BlockMaxIndex(vectors, block=16)
-    best, _ = index.nearest(vectors[:50], 5)
-    full = np.sort(vectors[:50] @ vectors.T, axis=1)[:, -5:]
-    assert np.allclose(np.sort(best, axis=1), full, atol=1e-5)
+    rows, terms = np.nonzero(vectors)
+    index = toxicity.ExampleIndex(rows, terms, vectors[rows, terms], 300, 40, common=7)
+    asked = rows < 50
+    best, found = index.nearest(rows[asked], terms[asked], vectors[rows, terms][asked], 50, 5, together=16, most=900)
+    every = vectors[:50] @ vectors.T
+    assert np.allclose(best, -np.sort(-every, axis=1)[:, :5], atol=1e-5)
+    assert np.allclose(best, np.take_along_axis(every, found, axis=1), atol=1e-5)
+
+
+def test_words_of_few_examples_find_neighbours(spark):
+    docs, labels = labelled(spark)
+    # Made up for the test: an insult that only three examples hold.
+    rare = [(1000 + k, prose(500 + k) + " zorbak zorbak") for k in range(4)]
+    docs = docs.select("doc_id", "text").union(spark.createDataFrame(rare, "doc_id long, text string"))
+    labels = labels.select("doc_id", "toxic").union(
+        spark.createDataFrame([(1000 + k, 1) for k in range(3)], "doc_id long, toxic int"))
+    found = toxicity.with_toxicity(docs, labels).where("doc_id = 1003").first()
+    assert {1000, 1001, 1002} <= set(found.toxicity_evidence)
+    assert found.toxicity_score > 0.5
 
 
 def test_languages(spark):
