@@ -147,8 +147,8 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     """``docs`` with ``toxicity_score``, how likely the text has label 1, and ``toxicity_evidence``.
 
     At most ``most_examples`` labelled documents are learned from; document
-    frequencies cover all documents. The evidence lists the ids of the three
-    nearest examples with label 1. A text that shares no word with any example (null
+    frequencies cover all documents. The evidence lists the ids of all voting
+    neighbours with label 1, nearest first. A text that shares no word with any example (null
     and empty ones too) gets the share of label 1 among examples without words,
     or among all if each has some, and no evidence; without examples every
     score is null. Repeated rows get equal scores. Columns with the new ones'
@@ -218,7 +218,7 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
         votes = np.where(nearest >= 0, cosines.astype(float), 0) ** 2
         ones = values[nearest] * (nearest >= 0)
         score = ((votes * ones).sum(axis=1) + 0.5 * prior) / (votes.sum(axis=1) + 0.5)
-        evidence = [ids[n[o == 1][:3]].tolist() for n, o in zip(nearest, ones, strict=True)]
+        evidence = [ids[n[o == 1]].tolist() for n, o in zip(nearest, ones, strict=True)]
         return [pa.array(score), pa.array(evidence, pa.list_(id_type))]
 
     return with_columns(docs, text_column, scored, f"toxicity_score double, toxicity_evidence array<{kind}>")

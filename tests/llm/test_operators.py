@@ -229,6 +229,16 @@ def test_words_of_few_examples_find_neighbours(spark):
     assert found.toxicity_score > 0.5
 
 
+def test_evidence_lists_all_toxic_neighbours_nearest_first(spark):
+    # Made up for the test: five toxic examples, each with fewer words of the text than the one before.
+    words = "vile awful rotten nasty foul grim".split()
+    texts = [" ".join(words[:6 - k] + [f"other{k}{j}" for j in range(k)]) for k in range(5)]
+    docs = spark.createDataFrame([*enumerate(texts), (5, "calm sea"), (6, " ".join(words))], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k < 5)) for k in range(6)], "doc_id long, toxic int")
+    found = toxicity.with_toxicity(docs, labels).where("doc_id = 6").first()
+    assert found.toxicity_evidence == [0, 1, 2, 3, 4]
+
+
 def test_languages(spark):
     known = {"a": "kala mika tuno sala mino", "b": "strub grend blosk trand frusk"}
     rows = [(k, " ".join(random.Random(k).choices(known[lang].split(), k=8)), lang)
