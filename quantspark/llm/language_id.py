@@ -20,13 +20,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quantspark.llm.labelled import examples, fold, with_columns
-from quantspark.llm.scratch import Scratch
 from quantspark.llm.text import batch_bytes, gathered, mix, pieces, word_hashes, word_spans
 
 ORDER = 4
 DISCOUNT = 0.75
-#: A model keeps at most so many runs per language, the most frequent ones.
-RUNS = 1 << 18
 #: Stand before the first and after the last letter of a word.
 _BEFORE, _AFTER = 2, 3
 
@@ -179,7 +176,8 @@ def with_language(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
     """``docs`` with ``language_found``, ``language_score`` and ``language_fits``.
 
     ``known`` holds the texts to learn from and their languages; all of them
-    count, rows without a language are left out. The score, from 0 to 1, is
+    count, with every run they hold, so the models must fit into memory; rows
+    without a language are left out. The score, from 0 to 1, is
     the language's share if each is weighed by its likelihood over ten
     characters. ``language_fits`` is false where the cross-entropy exceeds
     that of the best ``accepted`` part of at most ``calibrating`` known texts.
@@ -191,16 +189,12 @@ def with_language(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
     new = ("language_found", "language_score", "language_fits")
     docs = docs.drop(*new)
     known = known.where(F.col(language).isNotNull())
-    with Scratch(docs.sparkSession) as scratch:
-        counts = scratch.keep(known.select(F.col(text_column).alias("text"), F.col(language).alias("lang"))
-                              .mapInArrow(_run_counts, "lang string, run string, seen long")
-                              .groupBy("lang", "run").agg(F.sum("seen").alias("seen")))
-        names = [row["lang"] for row in counts.select("lang").distinct().collect()]
-        tables = [counts.where(F.col("lang") == name).orderBy(F.desc("seen"), "run").limit(RUNS).toPandas()
-                  for name in names]
-    if not tables:
+    counts = (known.select(F.col(text_column).alias("text"), F.col(language).alias("lang"))
+              .mapInArrow(_run_counts, "lang string, run string, seen long")
+              .groupBy("lang", "run").agg(F.sum("seen").alias("seen")).toArrow())
+    if not counts.num_rows:
         return docs.withColumns({new[0]: F.lit("und"), new[1]: F.lit(0.0), new[2]: F.lit(False)})
-    models = kneser_ney(pd.concat(tables))
+    models = kneser_ney(counts.sort_by([("lang", "ascending"), ("run", "ascending")]).to_pandas())
     sample = examples(known, known.select(id_column, F.lit(1).alias("one")), id_column, text_column, "one",
                       calibrating)
     shared = docs.sparkSession.sparkContext.broadcast(models)

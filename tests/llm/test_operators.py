@@ -250,6 +250,15 @@ def test_languages(spark):
     assert [names[k] for k in (0, 1, 2, at, at + 1, at + 2)] == ["und", "und", "und", "und", "a", "b"]
 
 
+def test_rare_runs_of_a_language_with_many_runs_count(spark):
+    rng = random.Random(5)
+    many = " ".join("".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(100)) for _ in range(2800))
+    rare = "".join(map(chr, range(0xAC00, 0xAC14)))
+    learned = spark.createDataFrame([(0, many, "a"), (1, many, "a"), (2, rare, "a"), (3, rare[::-1], "b")],
+                                    "doc_id long, text string, lang string")
+    assert language_id.with_language(table(spark, [rare]), learned).first().language_found == "a"
+
+
 def test_kneser_ney_chances_sum_to_one():
     import pandas as pd
     models = language_id.kneser_ney(pd.DataFrame(
