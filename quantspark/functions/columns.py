@@ -23,27 +23,23 @@ def safe_div(a, b) -> Column:
     return F.try_divide(col(a), col(b))
 
 
-def finite_or_null(c) -> Column:
-    """Map NaN and +/-Infinity to NULL."""
-    c = col(c)
-    return F.when(F.isnan(c) | (F.abs(c) == float("inf")), F.lit(None)).otherwise(c)
-
-
-def positive_or_null(c) -> Column:
-    """NULL for negative, zero, NaN or infinite values (invalid price ratios)."""
-    c = finite_or_null(c)
-    return F.when(c > 0, c)
-
-
 def try_cast(c, dtype: str) -> Column:
     """Cast that gives NULL instead of failing on malformed input."""
     return col(c).try_cast(dtype)
 
 
+# A decimal number as pages and feeds write it, with an optional exponent.
+DECIMAL_TEXT = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
 def parse_number(c) -> Column:
-    """Text with thousands separators to a double; junk, '' and 'N/A' give NULL."""
+    """Text with thousands separators to a finite double; junk, '' and 'N/A' give NULL.
+
+    A cast alone would read ``NaN``, ``Infinity`` and the ``d`` of ``1d`` as numbers.
+    """
     cleaned = F.trim(F.regexp_replace(col(c), ",", ""))
-    return try_cast(cleaned, "double")
+    value = try_cast(cleaned, "double")
+    return F.when(cleaned.rlike(DECIMAL_TEXT) & (F.abs(value) < float("inf")), value)
 
 
 def parse_integer(c) -> Column:
@@ -81,11 +77,6 @@ def strict_sum(cols) -> Column:
     return reduce(lambda a, b: a + b, [col(c) for c in cols])
 
 
-def lenient_sum(cols) -> Column:
-    """Row sum that skips NULL parts."""
-    return reduce(lambda a, b: a + b, [F.coalesce(col(c), F.lit(0)) for c in cols])
-
-
 # Coefficients of Hart's (1968) double-precision rational approximation of
 # the standard normal tail probability, as published by West (2005),
 # "Better approximations to cumulative normal functions".

@@ -25,6 +25,16 @@ def _non_negative_finite(c: Column) -> Column:
     return F.when((c >= 0) & ~F.isnan(c) & (F.abs(c) != float("inf")), c)
 
 
+# The account that each price ratio divides the price by.
+PRICE_RATIOS = {"per": "net_income", "pbr": "equity", "pcr": "cfo", "psr": "revenue"}
+
+
+def price_ratios(price: str, unit: float = STATEMENT_UNIT) -> list[Column]:
+    """The four price ratios of rows that hold a price, a share count and the accounts."""
+    return [_non_negative_finite(safe_div(F.col(price), safe_div(F.col(account) * unit, F.col("shares")))).alias(name)
+            for name, account in PRICE_RATIOS.items()]
+
+
 def latest_accounts(statements: DataFrame, accounts) -> DataFrame:
     """Each ticker's accounts from its greatest fiscal year, one wide row."""
     latest = statements.groupBy("ticker").agg(F.max("fiscal_year").alias("fiscal_year"))
@@ -40,16 +50,9 @@ def valuation_ratios(snapshot: DataFrame, statements: DataFrame,
     Accounts come from the ticker's latest fiscal year.  Missing accounts,
     zero denominators and negative or infinite ratios give NULL.
     """
-    accts = latest_accounts(statements, ["net_income", "equity", "cfo", "revenue"])
+    accts = latest_accounts(statements, list(PRICE_RATIOS.values()))
     j = snapshot.select("ticker", "price", "shares").join(accts, "ticker", "left")
-
-    def ratio(acct: str) -> Column:
-        per_share = safe_div(F.col(acct) * unit, F.col("shares"))
-        return _non_negative_finite(safe_div(F.col("price"), per_share))
-
-    return j.select("ticker", F.col("fiscal_year").cast("int").alias("fiscal_year"),
-                    ratio("net_income").alias("per"), ratio("equity").alias("pbr"),
-                    ratio("cfo").alias("pcr"), ratio("revenue").alias("psr"))
+    return j.select("ticker", F.col("fiscal_year").cast("int").alias("fiscal_year"), *price_ratios("price", unit))
 
 
 def _as_of(df: DataFrame, as_of) -> DataFrame:
@@ -127,17 +130,30 @@ def qvm_factors(universe: DataFrame, ratios: DataFrame, valuation: DataFrame,
     j = (u.join(fy.select("ticker", "roe", "gpa", "cfo"), "ticker", "left")
          .join(valuation.select("ticker", "per", "pbr", "pcr", "psr"), "ticker", "left")
          .join(momentum.select("ticker", "ret_60", "ret_120", "ret_252"), "ticker", "left"))
-    return j.select(
+    return indicator_factors(j)
+
+
+# The ten indicators behind the three factors; high quality and momentum and low ratios are good.
+QUALITY, VALUE, MOMENTUM = ["roe", "gpa", "cfo"], ["per", "pbr", "pcr", "psr"], ["ret_60", "ret_120", "ret_252"]
+
+
+def indicator_factors(indicators: DataFrame) -> DataFrame:
+    """The three factors, for each ``as_of`` by itself, from rows with all ten indicators."""
+    return indicators.select(
         "as_of", "ticker",
-        standardized_rank_sum(j, ["roe", "gpa", "cfo"], True).alias("quality"),
-        standardized_rank_sum(j, ["per", "pbr", "pcr", "psr"], False).alias("value"),
-        standardized_rank_sum(j, ["ret_60", "ret_120", "ret_252"], True).alias("momentum"))
+        standardized_rank_sum(indicators, QUALITY, True).alias("quality"),
+        standardized_rank_sum(indicators, VALUE, False).alias("value"),
+        standardized_rank_sum(indicators, MOMENTUM, True).alias("momentum"))
 
 
 def qvm(universe: DataFrame, ratios: DataFrame, valuation: DataFrame,
         momentum: DataFrame, as_of, k: int = 30, weight: float = QVM_WEIGHT) -> DataFrame:
     """Quality, value and momentum blended with equal weights; lowest score wins."""
-    f = qvm_factors(universe, ratios, valuation, momentum, as_of)
+    return best_blend(qvm_factors(universe, ratios, valuation, momentum, as_of), k, weight)
+
+
+def best_blend(f: DataFrame, k: int = 30, weight: float = QVM_WEIGHT) -> DataFrame:
+    """The ``k`` lowest blends of the three factors on each ``as_of``."""
     blend = reduce(lambda a, b: a + b,
                    [zscore(F.col(x), ["as_of"]) * weight for x in ("quality", "value", "momentum")])
     scored = f.withColumn("score", blend)

@@ -65,13 +65,40 @@ def t_two_sided_p(t: float, df: float) -> float:
     return incomplete_beta(df / 2.0, 0.5, df / (df + t * t))
 
 
+#: Columns whose variation is smaller than this share of what it was, once the others are taken out, are dependent.
+#: Rounding leaves about 1e-15.
+DEPENDENT = 1e-12
+
+
+def independent(products: np.ndarray, levels: np.ndarray) -> bool:
+    """Whether centred columns are linearly independent, given their cross-products.
+
+    Each column is scaled to its own size, so small units do not look like
+    dependence. Then the column with most variation left is taken out of the
+    others, again and again, until one has nothing left or all are used.
+    ``levels`` holds the size of the columns before centring: a constant column
+    varies by its rounding only.
+    """
+    sizes = np.diag(products)
+    if (sizes <= (1e-13 * levels) ** 2).any():
+        return False
+    rest = products / np.sqrt(np.outer(sizes, sizes))
+    for _ in range(len(rest)):
+        k = int(np.argmax(np.diag(rest)))
+        if rest[k, k] <= DEPENDENT:
+            return False
+        rest = np.delete(np.delete(rest - np.outer(rest[:, k], rest[k]) / rest[k, k], k, 0), k, 1)
+    return True
+
+
 def ols(df: DataFrame, keys: Sequence[str], y: str, xs: Sequence[str]) -> DataFrame:
     """Tidy OLS fit with an intercept per group over rows complete in y and xs.
 
     Two aggregate passes: the group means first (one small row per group,
     joined back by key), then sums of centred cross-products, so large
     regressor levels do not swamp their variation in the normal equations.
-    Only those sums reach Python, one row per group.
+    Only those sums reach Python, one row per group. A group with no more rows
+    than terms, or with linearly dependent regressors, has no estimates.
 
     Output: keys, term, n, estimate, std_error, t_value, p_value.
     """
@@ -112,14 +139,14 @@ def ols(df: DataFrame, keys: Sequence[str], y: str, xs: Sequence[str]) -> DataFr
             sxx, sxy, syy = s[1:, 1:], s[1:, 0], s[0, 0]
             mx, my = np.array([row[f"m_{i}"] for i in range(1, k)]), row["m_0"]
             dof = n - p
-            try:
+            if dof > 0 and independent(sxx, np.sqrt(n) * np.abs(mx)):
                 slopes = np.linalg.solve(sxx, sxy)
                 inv = np.linalg.inv(sxx)
                 beta = np.concatenate([[my - mx @ slopes], slopes])
                 sse = max(float(syy - 2 * slopes @ sxy + slopes @ sxx @ slopes), 0.0)
-                s2 = sse / dof if dof > 0 else np.nan
+                s2 = sse / dof
                 var = np.concatenate([[s2 * (1.0 / n + mx @ inv @ mx)], s2 * np.diag(inv)])
-            except np.linalg.LinAlgError:
+            else:
                 beta, var = np.full(p, np.nan), np.full(p, np.nan)
             for i, term in enumerate(terms):
                 se = math.sqrt(var[i]) if np.isfinite(var[i]) and var[i] >= 0 else np.nan

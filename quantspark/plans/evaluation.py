@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantspark.functions.columns import try_cast
+from quantspark.functions.columns import parse_number
 from quantspark.operators import performance as PF
 from quantspark.operators.regression import ols
 from quantspark.plans import funds
@@ -88,7 +88,7 @@ def factor_regression(spark: SparkSession, root: str) -> DataFrame:
 def ingest_macro_series(spark: SparkSession, root: str) -> DataFrame:
     """Macro observations as typed daily series; '.' and junk become NULL."""
     raw = read_table(spark, root, "macro_series")
-    return raw.select("series_id", "date", try_cast(F.trim(F.col("value")), "double").alias("value"))
+    return raw.select("series_id", "date", parse_number("value").alias("value"))
 
 
 # ---------------------------------------------------------------- model portfolios
@@ -115,6 +115,20 @@ def portfolio_monthly_returns(spark: SparkSession, root: str) -> DataFrame:
     return monthly.select("portfolio_id", "date", F.col("n").cast("bigint"), "ret")
 
 
+def portfolio_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each model portfolio's monthly excess return four market factors explain.
+
+    Months are matched by calendar month, since portfolios and the workbook may
+    end theirs on different days.
+    """
+    month = F.trunc("date", "month").alias("month")
+    factors = ingest_factor_workbook(spark, root).select(month, "rf", (F.col("mkt") - F.col("rf")).alias("mkt_excess"),
+                                                         "smb", "hml", "umd")
+    monthly = portfolio_monthly_returns(spark, root).select("portfolio_id", month, "ret")
+    joined = monthly.join(factors, "month").withColumn("y", F.col("ret") - F.col("rf"))
+    return ols(joined, ["portfolio_id"], "y", ["mkt_excess", "smb", "hml", "umd"])
+
+
 # ---------------------------------------------------------------- result SQL
 #
 # DuckDB statements of what the jobs above return, over the raw tables

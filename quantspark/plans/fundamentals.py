@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quantspark.functions.columns import fiscal_year_asof
 from quantspark.functions.ranking import min_rank, ntile_rank
 from quantspark.operators import factors as FA
 from quantspark.operators import fundamentals as FU
@@ -168,6 +169,25 @@ def qvm_portfolio(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
     return chosen.select("as_of", "ticker", "quality", "value", "momentum", "score", "rank")
 
 
+def qvm_profile(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The ten indicators of each stock in the quality-value-momentum portfolio, and their means over it.
+
+    A mean is null when a selected stock lacks the indicator.
+    """
+    universe, ratios, valuation, momentum = _qvm_inputs(spark, root, as_of)
+    current = ratios.where(F.col("fiscal_year") == fiscal_year_asof(F.lit(as_of).cast("date")))
+    chosen = FA.qvm(universe, ratios, valuation, momentum, as_of).select("as_of", "ticker")
+    indicators = FA.QUALITY + FA.VALUE + FA.MOMENTUM
+    wide = (chosen.join(current.select("ticker", *FA.QUALITY), "ticker", "left")
+            .join(valuation.select("ticker", *FA.VALUE), "ticker", "left")
+            .join(momentum.select("ticker", *FA.MOMENTUM), "ticker", "left")
+            .join(_names(spark, root), "ticker", "left"))
+    long = wide.unpivot(["as_of", "ticker", "name"], indicators, "indicator", "value")
+    every = Window.partitionBy("indicator")
+    mean = F.when(F.count("value").over(every) == F.count("*").over(every), F.avg("value").over(every))
+    return long.withColumn("portfolio_mean", mean)
+
+
 def factor_correlations(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Correlation of the quality, value and momentum factors across all listed stocks."""
     return ST.pearson_matrix(FA.qvm_factors(*_qvm_inputs(spark, root, as_of), as_of), ["quality", "value", "momentum"])
@@ -455,6 +475,25 @@ def _qvm_sql() -> str:
 QVM_PORTFOLIO_SQL = _qvm_sql()
 
 
+def _qvm_profile_sql() -> str:
+    from quantspark.plans.market import MOMENTUM_HORIZONS_SQL
+    return f"""
+    WITH wide AS (
+      SELECT p.as_of, p.ticker, s.name, {", ".join(FA.QUALITY + FA.VALUE + FA.MOMENTUM)}
+      FROM ({QVM_PORTFOLIO_SQL}) p JOIN (SELECT ticker, name FROM securities) s USING (ticker)
+      LEFT JOIN (SELECT * FROM ({FUNDAMENTAL_RATIOS_SQL}) WHERE fiscal_year = {_FY}) q USING (ticker)
+      LEFT JOIN ({BUILD_VALUATION_SQL}) v USING (ticker)
+      LEFT JOIN ({MOMENTUM_HORIZONS_SQL}) m USING (ticker)),
+    long AS (SELECT * FROM wide UNPIVOT INCLUDE NULLS (
+               value FOR indicator IN ({", ".join(FA.QUALITY + FA.VALUE + FA.MOMENTUM)})))
+    SELECT *, CASE WHEN count(value) OVER i = count(*) OVER i THEN avg(value) OVER i END AS portfolio_mean
+    FROM long WINDOW i AS (PARTITION BY indicator)
+    """
+
+
+QVM_PROFILE_SQL = _qvm_profile_sql()
+
+
 def _pct_rank_sql(expr: str) -> str:
     n = f"count({expr}) OVER ()"
     return (f"CASE WHEN {expr} IS NOT NULL THEN CASE WHEN {n} > 1 THEN "

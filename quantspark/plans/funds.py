@@ -10,6 +10,7 @@ from quantspark.operators import allocation as AL
 from quantspark.operators import backtest as BT
 from quantspark.operators import covariance as CV
 from quantspark.operators import timeseries as TS
+from quantspark.operators.correlation import pairwise_correlations
 from quantspark.session import checkpoint_root, join_path
 from quantspark.sources.sinks import dataset_root, replace_partitions
 from quantspark.sources.tables import read_table
@@ -48,6 +49,11 @@ def ingest_fund_bars(spark: SparkSession, root: str) -> DataFrame:
             .select("symbol", "date", "close", "adjusted", "ret"))
 
 
+def fund_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of daily returns between all pairs of funds, each over the dates both traded."""
+    return pairwise_correlations(fund_returns_frame(spark, root), read_table(spark, root, "fund_bars"))
+
+
 # ---------------------------------------------------------------- covariance and solves
 
 
@@ -263,6 +269,17 @@ FROM bars
 """
 
 
+FUND_CORRELATIONS_SQL = f"""
+WITH r AS (SELECT symbol, date, ret FROM ({INGEST_FUND_BARS_SQL}) WHERE ret IS NOT NULL),
+s AS (SELECT DISTINCT symbol FROM fund_bars),
+p AS (SELECT a.symbol AS i, b.symbol AS j, a.ret AS x, b.ret AS y FROM r a JOIN r b USING (date) WHERE a.symbol < b.symbol)
+SELECT a.symbol AS symbol_i, b.symbol AS symbol_j, count(x) AS n,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS corr
+FROM s a JOIN s b ON a.symbol < b.symbol LEFT JOIN p ON p.i = a.symbol AND p.j = b.symbol
+GROUP BY a.symbol, b.symbol
+"""
+
+
 def _covariance_sql(members_sql: str) -> str:
     """Sample covariance over the dates where every member of a group has a return."""
     return f"""

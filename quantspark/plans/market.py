@@ -253,6 +253,19 @@ def screen_overlap(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -
     return low.intersect(mom)
 
 
+def screen_sectors(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF, n: int = SCREEN_DAYS,
+                   k: int = SCREEN_SIZE) -> DataFrame:
+    """How many stocks of each sector the momentum screen selects, plain and relative to sectors."""
+    momentum = S.momentum_scores(_window_returns(spark, root, as_of, n), n)
+    sectors = join_sectors(read_table(spark, root, "securities"),
+                           sector_assignments(read_table(spark, root, "sector_docs"))).select("ticker", "sector")
+    plain = S.screen(momentum, as_of, k, descending=True).join(sectors, "ticker", "left")
+    neutral = S.screen(S.sector_neutral_scores(momentum, sectors), as_of, k, descending=True)
+    chosen = [rows.select("as_of", F.lit(name).alias("screen"), "sector")
+              for name, rows in (("momentum_12m", plain), ("momentum_sector_neutral", neutral))]
+    return chosen[0].unionByName(chosen[1]).groupBy("as_of", "screen", "sector").agg(F.count("*").alias("stocks"))
+
+
 # ---------------------------------------------------------------- result SQL
 #
 # DuckDB statements of what the jobs above return, over the raw tables
@@ -413,3 +426,16 @@ def _sector_neutral_sql() -> str:
 
 
 MOMENTUM_SECTOR_NEUTRAL_SQL = _sector_neutral_sql()
+
+
+def _screen_sectors_sql() -> str:
+    from quantspark.plans.explore import JOIN_SECTORS_SQL
+    return f"""
+    SELECT as_of, 'momentum_12m' AS screen, s.sector, count(*) AS stocks
+    FROM ({MOMENTUM_12M_SQL}) m LEFT JOIN ({JOIN_SECTORS_SQL}) s USING (ticker) GROUP BY as_of, s.sector
+    UNION ALL
+    SELECT as_of, 'momentum_sector_neutral', sector, count(*)
+    FROM ({MOMENTUM_SECTOR_NEUTRAL_SQL}) GROUP BY as_of, sector"""
+
+
+SCREEN_SECTORS_SQL = _screen_sectors_sql()

@@ -9,8 +9,10 @@ row with the reason).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quantspark.session import join_path
+from quantspark.sources import page_tables as PT
 from quantspark.sources import payloads as P
 from quantspark.sources.sinks import dataset_root
 from quantspark.sources.tables import read_table
@@ -48,6 +50,22 @@ def extract_headlines(spark: SparkSession, root: str) -> DataFrame:
     return P.headlines(read_table(spark, root, "payloads"))
 
 
+def extract_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every place of every table on all landed pages, with its text.
+
+    Places that a short row leaves open have null text.
+    """
+    sources = {"payloads": "payload_id", "disclosure_pages": "page_id"}
+    pages = [read_table(spark, root, name).select(F.lit(name).alias("source"), F.col(key).alias("page_id"), "http_status",
+                                                  "charset", "body") for name, key in sources.items()]
+    return PT.table_cells(PT.page_rows(pages[0].unionByName(pages[1]), ["source", "page_id"]), ["source", "page_id"])
+
+
+def extract_disclosures(spark: SparkSession, root: str) -> DataFrame:
+    """One row per corporate filing from the landed list pages, as its latest page shows it."""
+    return PT.disclosures(read_table(spark, root, "disclosure_pages"))
+
+
 # ---------------------------------------------------------------- result SQL
 #
 # DuckDB statements of what the jobs above return, over the raw tables

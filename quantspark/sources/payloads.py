@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from quantspark.functions.columns import parse_integer, parse_number, try_cast
-from quantspark.sources.html import parse_html
+from quantspark.sources.html import parse_html, select
 
 PAYLOAD_KEYS = ["payload_id", "kind", "ticker", "url", "fetched_at", "http_status"]
 
@@ -119,29 +119,20 @@ def _parse_listing(text: str) -> list[tuple]:
     return out
 
 
-def _parse_last_page(text: str) -> list[tuple]:
-    doc = parse_html(text)
-    for box in doc.find_all(cls="last-page"):
-        link = box.find("a")
-        if link is not None:
-            return [(link.attrs.get("href"),)]
-    return [(None,)]
+def _first(selector: str) -> Callable[[str], list[tuple]]:
+    """A parser that gives one row: the first value that ``selector`` finds, or None."""
+    return lambda text: [(next(select(parse_html(text), selector), None),)]
 
 
-def _parse_business_day(text: str) -> list[tuple]:
-    doc = parse_html(text)
-    box = doc.find(id="biz-date")
-    span = box.find("span") if box is not None else None
-    return [(span.text() if span is not None else None,)]
+def _numbered(selector: str) -> Callable[[str], list[tuple]]:
+    """A parser that gives a row for each value, numbered from 1 in document order."""
+    return lambda text: list(enumerate(select(parse_html(text), selector), 1))
 
 
-def _parse_headlines(text: str) -> list[tuple]:
-    doc = parse_html(text)
-    out = []
-    for dd in doc.find_all("dd", cls="headline"):
-        for a in dd.find_all("a"):
-            out.append((a.attrs.get("title"),))
-    return [(i + 1, t) for i, (t,) in enumerate(out)]
+# Where pages show what the jobs below read.
+LAST_PAGE_LINK = ".last-page a@href"
+BUSINESS_DAY_TEXT = "#biz-date span"
+HEADLINE_TITLES = "dd.headline a@title"
 
 
 # ---------------------------------------------------------------- jobs
@@ -163,7 +154,7 @@ def snapshot_attempts(payloads: DataFrame) -> DataFrame:
     shares = parse_integer(F.split_part(F.col("shares_text"), F.lit("/"), F.lit(1)))
     parsed = parsed.withColumn("price", price).withColumn("shares", shares)
     reason = (F.when(F.col("error").isNotNull(), F.col("error"))
-              .when(F.col("price").isNull() | F.isnan("price"), F.lit("bad_price"))
+              .when(F.col("price").isNull(), F.lit("bad_price"))
               .when(F.col("shares").isNull(), F.lit("bad_shares")))
     parsed = parsed.withColumn("reason", reason)
     failed_http = (snaps.where(F.col("http_status") != 200)
@@ -199,9 +190,8 @@ def price_feed_lines(payloads: DataFrame) -> DataFrame:
         "payload_id", "ticker", "fetched_at", "line_no",
         (F.size(fields) >= 6).alias("complete"),
         F.try_to_date(date_digits, "yyyyMMdd").alias("date"),
-        try_cast(F.try_element_at(fields, F.lit(5)), "double").alias("close"))
-    ok = F.col("complete") & F.col("date").isNotNull() & F.col("close").isNotNull() \
-        & ~F.isnan(F.coalesce(F.col("close"), F.lit(0.0)))
+        parse_number(F.try_element_at(fields, F.lit(5))).alias("close"))
+    ok = F.col("complete") & F.col("date").isNotNull() & F.col("close").isNotNull()
     return parsed.withColumn("ok", ok)
 
 
@@ -240,7 +230,7 @@ def listing(payloads: DataFrame) -> DataFrame:
 def last_pages(payloads: DataFrame) -> DataFrame:
     """Number of listing pages per payload, read from the last-page link."""
     pages = of_kind(payloads, "listing")
-    rows = _extract(pages, _parse_last_page, "href string")
+    rows = _extract(pages, _first(LAST_PAGE_LINK), "href string")
     count = try_cast(F.substring_index(F.col("href"), "=", -1), "int")
     return rows.select("payload_id", url_param("market").alias("market"),
                        count.alias("page_count"))
@@ -249,7 +239,7 @@ def last_pages(payloads: DataFrame) -> DataFrame:
 def business_days(payloads: DataFrame) -> DataFrame:
     """Latest business day (yyyyMMdd) shown on each market page."""
     pages = of_kind(payloads, "business_day")
-    rows = _extract(pages, _parse_business_day, "span_text string")
+    rows = _extract(pages, _first(BUSINESS_DAY_TEXT), "span_text string")
     found = F.regexp_extract(F.col("span_text"), r"(\d{4})\.(\d{2})\.(\d{2})", 0)
     day = F.when(F.length(found) > 0, F.regexp_replace(found, r"\.", ""))
     return rows.select("payload_id", "fetched_at", day.alias("business_day"))
@@ -258,5 +248,5 @@ def business_days(payloads: DataFrame) -> DataFrame:
 def headlines(payloads: DataFrame) -> DataFrame:
     """Headline titles of news list pages in document order."""
     pages = of_kind(payloads, "news")
-    rows = _extract(pages, _parse_headlines, "pos int, title string")
+    rows = _extract(pages, _numbered(HEADLINE_TITLES), "pos int, title string")
     return rows.where(F.col("error").isNull()).select("payload_id", "ticker", "pos", "title")

@@ -14,7 +14,7 @@ from quantspark.session import join_path
 RAW_TABLES = (
     "securities", "quotes", "statement_cells", "sector_docs", "funds",
     "fund_bars", "target_weights", "asset_bounds", "macro_series",
-    "factor_sheets", "payloads",
+    "factor_sheets", "payloads", "disclosure_pages",
 )
 
 

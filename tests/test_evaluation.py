@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,3 +79,21 @@ def test_drawdown_lengths_count_calendar_months(spark):
         "date", F.to_date("date"))
     got = P.drawdown_episodes(curve, ["k"]).orderBy("rank").select("length", "to_trough", "recovery").collect()
     assert [tuple(r) for r in got] == [(1, 1, None), (4, 3, 1)]
+
+
+def test_portfolio_attribution_of_each_portfolio(spark, sf_dir):
+    got = EV.portfolio_attribution(spark, sf_dir).toPandas()
+    book = duck_frame(EV.INGEST_FACTOR_WORKBOOK_SQL, sf_dir)
+    monthly = EV.portfolio_monthly_returns(spark, sf_dir).toPandas()
+    book["month"], monthly["month"] = (pd.to_datetime(t.date).dt.to_period("M") for t in (book, monthly))
+    joined = monthly.merge(book, on="month")
+    assert set(got.portfolio_id) == set(joined.portfolio_id) and len(got) == 5 * got.portfolio_id.nunique()
+    for portfolio, rows in joined.groupby("portfolio_id"):
+        mine = got[got.portfolio_id == portfolio].set_index("term")
+        assert (mine.n == len(rows)).all()
+        if len(rows) < 6:
+            assert mine.drop(columns=["portfolio_id", "n"]).isna().all(axis=None)
+            continue
+        x = np.column_stack([np.ones(len(rows)), rows.mkt - rows.rf, rows.smb, rows.hml, rows.umd])
+        beta = np.linalg.lstsq(x, rows.ret - rows.rf, rcond=None)[0]
+        assert mine.loc[["(Intercept)", "mkt_excess", "smb", "hml", "umd"], "estimate"].tolist() == pytest.approx(beta.tolist())

@@ -22,6 +22,7 @@ CASES = [
     ("quality_composite", FJ.quality_composite, FJ.QUALITY_COMPOSITE_SQL, ["as_of", "ticker"]),
     ("magic_formula", FJ.magic_formula, FJ.MAGIC_FORMULA_SQL, ["as_of", "ticker"]),
     ("qvm_portfolio", FJ.qvm_portfolio, FJ.QVM_PORTFOLIO_SQL, ["as_of", "ticker"]),
+    ("qvm_profile", FJ.qvm_profile, FJ.QVM_PROFILE_SQL, ["ticker", "indicator"]),
     ("trim_outliers", FJ.trim_outliers, FJ.TRIM_OUTLIERS_SQL, ["ticker"]),
     ("winsorize", FJ.winsorize, FJ.WINSORIZE_SQL, ["ticker"]),
     ("gpa_by_pbr_quintile", FJ.gpa_by_pbr_quintile, FJ.GPA_BY_PBR_QUINTILE_SQL, ["bucket"]),

@@ -7,6 +7,7 @@ from tests.oracle import duck_frame, mismatches
 
 CASES = [
     ("ingest_fund_bars", funds.ingest_fund_bars, funds.INGEST_FUND_BARS_SQL, ["symbol", "date"]),
+    ("fund_correlations", funds.fund_correlations, funds.FUND_CORRELATIONS_SQL, ["symbol_i", "symbol_j"]),
     ("asset_covariance", funds.asset_covariance, funds.ASSET_COVARIANCE_SQL,
      ["portfolio_id", "symbol_i", "symbol_j"]),
     ("risk_contribution", funds.risk_contribution, funds.RISK_CONTRIBUTION_SQL,

@@ -22,6 +22,7 @@ CASES = [
      market.MOMENTUM_SECTOR_NEUTRAL_SQL, ["as_of", "ticker"]),
     ("momentum_horizons", market.momentum_horizons, market.MOMENTUM_HORIZONS_SQL,
      ["as_of", "ticker"]),
+    ("screen_sectors", market.screen_sectors, market.SCREEN_SECTORS_SQL, ["screen", "sector"]),
     ("screen_overlap", market.screen_overlap, market.SCREEN_OVERLAP_SQL, ["as_of", "ticker"]),
 ]
 
