@@ -69,29 +69,33 @@ def latest_fetch_cells(cells: DataFrame) -> DataFrame:
     return cells.join(latest, ["ticker", "fetched_at"], "left_semi").distinct()
 
 
-def annual_statements(cells: DataFrame) -> DataFrame:
-    """Clean annual account values per (ticker, fiscal_year, account).
+def annual_cells(cells: DataFrame) -> DataFrame:
+    """Annual values of every account label from each ticker's latest fetch.
 
     Keeps the annual income, balance and cash-flow tables, strips the
     expandable-row suffix, keeps December periods, and for each label keeps
     only the first (table, row) where it appears, so an account listed in two
     tables (interest expense) is read from the income statement.  Returns
-    (ticker, fiscal_year, account, value, fetched_at).
+    (ticker, fiscal_year, label, value, fetched_at, table_no, row_no).
     """
     cur = latest_fetch_cells(cells).where(F.col("table_no").isin(*ANNUAL_TABLES))
     cur = cur.where(F.substring("period", 6, 2) == "12")
     cur = cur.withColumn("label", F.replace(F.col("account"), F.lit(EXPANDABLE_SUFFIX), F.lit("")))
     first = F.min(F.struct("table_no", "row_no")).over(Window.partitionBy("ticker", "label"))
-    cur = (cur.withColumn("_first", first)
-           .where(F.struct("table_no", "row_no") == F.col("_first")).drop("_first"))
-    named = cur.withColumn("name", F.element_at(_label_map(), F.col("label")))
-    named = named.where(F.col("name").isNotNull())
-    out = named.select(
-        "ticker",
-        try_cast(F.substring("period", 1, 4), "int").alias("fiscal_year"),
-        F.col("name").alias("account"),
-        parse_number("value_text").alias("value"),
-        "fetched_at", "table_no", "row_no")
+    return (cur.withColumn("_first", first)
+            .where(F.struct("table_no", "row_no") == F.col("_first"))
+            .select("ticker", try_cast(F.substring("period", 1, 4), "int").alias("fiscal_year"), "label",
+                    parse_number("value_text").alias("value"), "fetched_at", "table_no", "row_no"))
+
+
+def annual_statements(cells: DataFrame) -> DataFrame:
+    """Clean annual values of the accounts that the factor formulas use.
+
+    Returns (ticker, fiscal_year, account, value, fetched_at).
+    """
+    named = annual_cells(cells).withColumn("account", F.element_at(_label_map(), F.col("label")))
+    out = named.where(F.col("account").isNotNull()).select(
+        "ticker", "fiscal_year", "account", "value", "fetched_at", "table_no", "row_no")
     # Two labels can map to one account (the two cash-flow labels); the
     # earlier position wins, as for a repeated label.
     pos = F.row_number().over(Window.partitionBy("ticker", "fiscal_year", "account")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quantspark.operators.backtest import FEE
+from quantspark.session import checkpoint_root
 
 
 def segments(rebalances: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -49,7 +50,9 @@ def held_returns(targets: DataFrame, returns: DataFrame, calendar: DataFrame) ->
             .join(returns.select("symbol", "date", "ret"), ["symbol", "date"], "left"))
     grown = F.product(1.0 + F.coalesce("ret", F.lit(0.0))).over(
         Window.partitionBy(*key, "symbol").orderBy("date").rowsBetween(Window.unboundedPreceding, 0))
-    days = days.withColumn("value", F.col("weight") * grown)
+    # The holdings are few rows from a large table of returns, and are read three times below.
+    checkpoint_root(targets.sparkSession)
+    days = days.withColumn("value", F.col("weight") * grown).drop("ret").checkpoint(eager=True)
     wealth = days.groupBy(*key, "date").agg((1.0 - F.sum("weight") + F.sum("value")).alias("wealth"))
     before = F.lag("wealth", 1, 1.0).over(Window.partitionBy(*key).orderBy("date"))
     daily = wealth.withColumn("ret", F.try_divide("wealth", before) - 1.0)

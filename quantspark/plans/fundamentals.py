@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from quantspark.operators import stats as ST
 from quantspark.plans.market import DEFAULT_AS_OF, screen_window_returns
 from quantspark.session import join_path
 from quantspark.sources import payloads as P
+from quantspark.sources import text_files as TF
 from quantspark.sources.sinks import dataset_root, read_if_exists, upsert_partitions
 from quantspark.sources.tables import read_table
 
@@ -116,6 +119,26 @@ def build_valuation(spark: SparkSession, root: str) -> DataFrame:
         "ticker string, fiscal_year int, per double, pbr double, pcr double, psr double").parquet(path)
 
 
+def consolidate_ticker_files(spark: SparkSession, root: str) -> DataFrame:
+    """Writes each stock's annual statement and price ratios to text files, and reads all of them back.
+
+    A statement file has a line for every account and a column for each of its
+    stock's fiscal years. Stocks without annual cells, or without a snapshot, lack
+    the file in question. Each run writes a folder of its own.
+    """
+    folder = join_path(dataset_root(spark, root), "statement_files", uuid.uuid4().hex)
+    annual = FU.annual_cells(read_table(spark, root, "statement_cells")).where("fiscal_year is not null")
+    names = {"per": "PER", "pbr": "PBR", "pcr": "PCR", "psr": "PSR"}
+    ratios = valuation_frame(spark, root).withColumnsRenamed(names).unpivot("ticker", list(names.values()), "item", "value")
+    TF.write_ticker_files(annual.groupBy("ticker", F.col("label").alias("item"), F.col("fiscal_year").cast("string").alias("column"))
+                          .agg(F.max("value").alias("value")), join_path(folder, "statement"))
+    TF.write_ticker_files(ratios.withColumn("column", F.lit("value")), join_path(folder, "ratio"))
+    read = [TF.read_ticker_files(spark, join_path(folder, kind)).select(
+        "ticker", F.lit(kind).alias("kind"), "item", F.col("column").try_cast("int").alias("fiscal_year"), "value")
+        for kind in ("statement", "ratio")]
+    return read[0].unionByName(read[1])
+
+
 # ---------------------------------------------------------------- value and quality screens
 
 

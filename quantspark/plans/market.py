@@ -7,6 +7,8 @@ session's output folder (see ``quantspark.session.output_root``).
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from quantspark.operators import screens as S
 from quantspark.operators.sectors import join_sectors, sector_assignments
 from quantspark.sources.sinks import dataset_root, replace_partitions, upsert_partitions
 from quantspark.sources.tables import read_table
+from quantspark.sources.text_files import read_wide, write_wide
 from quantspark.session import join_path
 
 DEFAULT_AS_OF = "2019-12-30"
@@ -138,6 +141,16 @@ def export_ticker_files(spark: SparkSession, root: str) -> DataFrame:
             .select("ticker", "date", "close"))
 
 
+def export_wide_panel(spark: SparkSession, root: str) -> DataFrame:
+    """Writes the price panel as a text table with a column per stock, and reads it back into long rows.
+
+    Each run writes a folder of its own.
+    """
+    folder = join_path(dataset_root(spark, root), "wide_panel", uuid.uuid4().hex)
+    write_wide(Q.price_panel(clean_quotes_frame(spark, root)).select("ticker", "date", "close"), folder)
+    return read_wide(spark, folder)
+
+
 def yearly_returns(spark: SparkSession, root: str) -> DataFrame:
     """Calendar-year compounded returns per ticker (NULL returns skipped)."""
     clean = clean_quotes_frame(spark, root)
@@ -303,6 +316,8 @@ SELECT ticker, date,
 FROM panel
 """
 
+EXPORT_WIDE_PANEL_SQL = f"SELECT ticker, date, close FROM ({BUILD_PRICE_PANEL_SQL})"
+
 EXPORT_TICKER_FILES_SQL = f"""
 SELECT ticker, date, close FROM ({CLEAN_QUOTES_SQL})
 """

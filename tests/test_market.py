@@ -11,6 +11,7 @@ CASES = [
     ("daily_returns", market.daily_returns, market.DAILY_RETURNS_SQL, ["ticker", "date"]),
     ("export_ticker_files", market.export_ticker_files, market.EXPORT_TICKER_FILES_SQL,
      ["ticker", "date"]),
+    ("export_wide_panel", market.export_wide_panel, market.EXPORT_WIDE_PANEL_SQL, ["ticker", "date"]),
     ("yearly_returns", market.yearly_returns, market.YEARLY_RETURNS_SQL, ["ticker", "year"]),
     ("market_beta", market.market_beta, market.MARKET_BETA_SQL, ["ticker"]),
     ("low_vol_daily", market.low_vol_daily, market.LOW_VOL_DAILY_SQL, ["as_of", "ticker"]),
