@@ -2,23 +2,28 @@
 
 Every word of the examples is a term; document frequencies come from all
 documents. Words whose presence depends on the label, by the chi-squared
-statistic, weigh more, but none is left out. The examples lie in an inverted
-index that gives the cosine of a text with each of them, so the nearest
-examples found are exact.
+statistic, weigh more, since one insult among hundreds of plain words must
+decide which examples are near.
+
+The examples are dealt into shards, and executors build an inverted index of
+each. Its lists are cut into blocks of examples that know their largest weight.
+So the best cosine that a block can reach is known beforehand, and blocks that
+cannot change a text's nearest examples are skipped. The neighbours are exact.
 """
 
 from __future__ import annotations
 
 import functools
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
+from quantspark.session import checkpoint_root
 from quantspark.llm.labelled import examples, fold, term_counts, with_columns
 from quantspark.llm.text import LOWER, WORD_CHARS, batch_bytes, pieces, word_hashes, word_spans
 
@@ -50,9 +55,15 @@ def _known_words(column: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.nd
     return rows[hit], at[hit], counts[hit]
 
 
-def _unpacked(column: pa.ChunkedArray, kind: type) -> np.ndarray:
-    """The numbers that the rows of a binary column hold, one after another."""
-    return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in column])
+def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
+    """The numbers that each row of a binary column holds."""
+    return [np.frombuffer(x.as_buffer(), kind) for x in column]
+
+
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The whole numbers from each start on, as many as its size says."""
+    ends = np.cumsum(sizes)
+    return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
 def _unit(rows: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -61,94 +72,172 @@ def _unit(rows: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     return weights / np.maximum(lengths, 1e-9).astype(np.float32)[rows]
 
 
-def _dependence(terms: np.ndarray, ones: np.ndarray, count: int, n1: float, n0: float) -> np.ndarray:
-    """The chi-squared statistic of each term's presence and the label, from one row per example and term."""
-    a = np.bincount(terms, weights=ones, minlength=count)
-    b = np.bincount(terms, minlength=count) - a
+def _dependence(a: np.ndarray, b: np.ndarray, n1: float, n0: float) -> np.ndarray:
+    """The chi-squared statistic of each term's presence and the label.
+
+    ``a`` and ``b`` count the examples of label 1 and 0 that hold the term, ``n1`` and ``n0`` all of them.
+    """
     return (n1 + n0) * (a * (n0 - b) - b * (n1 - a)) ** 2 / np.maximum(n1 * n0 * (a + b) * (n1 + n0 - a - b), 1.0)
 
 
-class ExampleIndex:
-    """An inverted index over sparse example vectors; the commonest terms are looked up in a matrix, not in lists."""
+class BlockMaxIndex:
+    """Inverted lists over one shard of example vectors, in blocks with their largest weights.
 
-    def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, examples: int, vocabulary: int,
-                 common: int = 512):
-        self.examples, self.common = examples, common
-        order = np.argsort(terms, kind="stable")
-        self.rows = rows[order].astype(np.min_scalar_type(examples))
-        self.weights = weights[order].astype(np.float32)
+    ``numbers`` are the examples' numbers among all examples. Examples with the
+    same heaviest term stand together, so that few blocks hold the heavy weights of
+    a term. The commonest terms are in nearly all vectors: they lie in a matrix.
+    """
+
+    def __init__(self, numbers: np.ndarray, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, vocabulary: int,
+                 common: int = 512, block: int = 32):
+        heaviest = np.full(len(numbers), -1)
+        by_weight = np.argsort(weights, kind="stable")
+        heaviest[rows[by_weight]] = terms[by_weight]
+        order = np.argsort(heaviest, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        self.numbers, self.width, self.blocks = numbers[order], block, -(-len(numbers) // block)
+        rows = place[rows]
+        order = np.lexsort((rows, terms))
+        self.rows, self.weights, terms = rows[order].astype(np.int32), weights[order].astype(np.float32), terms[order]
         self.held = np.bincount(terms, minlength=vocabulary).astype(np.int32)
+        # One entry per term and block: where its postings start, their number and largest weight.
+        at = self.rows // block
+        self.starts = np.flatnonzero(np.append(True, (terms[1:] != terms[:-1]) | (at[1:] != at[:-1]))[:len(terms)]).astype(np.int32)
+        self.sizes = np.diff(np.append(self.starts, len(terms))).astype(np.int32)
+        self.block = at[self.starts].astype(np.int32)
+        self.most = np.maximum.reduceat(self.weights, self.starts) if len(terms) else self.weights
+        self.entries = np.bincount(terms[self.starts], minlength=vocabulary).astype(np.int32)
+        self.common = np.argsort(-self.held, kind="stable")[:common]
+
+    def packed(self) -> bytes:
+        return pickle.dumps(vars(self))
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> BlockMaxIndex:
+        index = cls.__new__(cls)
+        vars(index).update(pickle.loads(packed))
+        return index
 
     @functools.cached_property
-    def matrix(self) -> np.ndarray:
-        """The commonest terms' weights; made where it is used, since it takes more room than the lists."""
-        out = np.zeros((min(self.common, len(self.held)), self.examples), np.float32)
-        for place, term in enumerate(self._commonest):
-            part = slice(self.starts[term], self.starts[term] + self.held[term])
-            out[place, self.rows[part]] = self.weights[part]
-        return out
+    def first(self) -> np.ndarray:
+        """Each term's first entry."""
+        return np.cumsum(self.entries, dtype=np.int64) - self.entries
 
     @functools.cached_property
-    def _commonest(self) -> np.ndarray:
-        return np.argsort(-self.held, kind="stable")[:self.common]
+    def column(self) -> np.ndarray:
+        """The place of each term in the matrix, -1 for those in lists."""
+        out = np.full(len(self.held), -1, np.int32)
+        out[self.common] = np.arange(len(self.common))
+        return out
 
     @functools.cached_property
-    def starts(self) -> np.ndarray:
-        return np.cumsum(self.held, dtype=np.int64) - self.held
+    def matrix(self) -> np.ndarray:
+        """The commonest terms' weights; made where it is used, since it takes more room than the lists."""
+        out = np.zeros((len(self.common), self.blocks * self.width), np.float32)
+        entries = self.entries[self.common]
+        found = _runs(self.first[self.common], entries)
+        postings = _runs(self.starts[found], self.sizes[found])
+        out[np.repeat(np.arange(len(self.common)), self.held[self.common]), self.rows[postings]] = self.weights[postings]
+        return out
 
     @functools.cached_property
-    def column(self) -> np.ndarray:
-        """The place of each term in the matrix, -1 for those looked up in lists."""
-        out = np.full(len(self.held), -1, np.int32)
-        out[self._commonest] = np.arange(len(self._commonest))
-        return out
+    def ceilings(self) -> np.ndarray:
+        """The largest weight of each of the commonest terms in each block."""
+        return self.matrix.reshape(len(self.common), self.blocks, self.width).max(axis=2)
 
-    def cosines(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int) -> np.ndarray:
-        """The cosine of each query with each example."""
+    def improve(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, best: np.ndarray, found: np.ndarray) -> None:
+        """Puts this shard's examples among the nearest so far, of which each row of ``best`` holds the cosines, falling.
+
+        Cosines are compared at six decimals; ties go to the smaller number.
+        """
+        queries, k = best.shape
         column = self.column[terms]
         listed = column < 0
-        dense = np.zeros((queries, len(self.matrix)), np.float32)
+        dense = np.zeros((queries, len(self.common)), np.float32)
         dense[rows[~listed], column[~listed]] = weights[~listed]
         rows, terms, weights = rows[listed], terms[listed], weights[listed]
-        sizes = self.held[terms].astype(np.int64)
-        ends = np.cumsum(sizes)
-        at = np.repeat(self.starts[terms] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
-        pairs = np.repeat(rows * self.examples, sizes) + self.rows[at]
-        sums = np.bincount(pairs, weights=np.repeat(weights, sizes) * self.weights[at],
-                           minlength=queries * self.examples)
-        return dense @ self.matrix + sums.reshape(queries, self.examples).astype(np.float32)
-
-    def nearest(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int, k: int,
-                together: int = 64, most: int = 1 << 21) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` largest cosines per query, falling, and their examples, -1 where no example shares a term.
-
-        ``rows`` must ascend. Up to ``together`` queries are scored at once, fewer if they
-        meet over ``most`` entries of the lists.
-        """
-        k = min(k, self.examples)
-        best, found = np.zeros((queries, k), np.float32), np.full((queries, k), -1)
-        first = np.searchsorted(rows, np.arange(queries + 1))
-        met = np.append(0, np.cumsum(np.where(self.column[terms] < 0, self.held[terms], 0)))[first]
+        entries = self.entries[terms]
+        entry, query, weight = _runs(self.first[terms], entries), np.repeat(rows, entries), np.repeat(weights, entries)
+        reach = dense @ self.ceilings + np.bincount(query * self.blocks + self.block[entry], weight * self.most[entry],
+                                                    queries * self.blocks).reshape(queries, self.blocks)
+        alive = (reach > 0) & (reach > best[:, -1:] - 1e-5)
+        kept = alive[query, self.block[entry]]
+        entry, query, weight = entry[kept], query[kept], weight[kept]
+        sizes = self.sizes[entry]
+        posting = _runs(self.starts[entry], sizes)
+        width = self.blocks * self.width
+        cosines = np.bincount(np.repeat(query, sizes) * width + self.rows[posting],
+                              np.repeat(weight, sizes) * self.weights[posting], queries * width).reshape(queries, self.blocks, self.width)
+        used = np.flatnonzero(alive.any(axis=0))
+        part = self.matrix.reshape(-1, self.blocks, self.width)[:, used].reshape(len(self.common), len(used) * self.width)
+        cosines = np.round(cosines[:, used] + (dense @ part).reshape(queries, len(used), self.width), 6)
+        cosines = (cosines * alive[:, used, None]).reshape(queries, len(used) * self.width)
+        least = np.maximum(best[:, -1], 1e-6)
+        if cosines.shape[1] > k:
+            least = np.maximum(least, -np.partition(-cosines, k - 1, axis=1)[:, k - 1])
+        query, at = np.nonzero(cosines >= least[:, None])
+        numbers = self.numbers[(used[:, None] * self.width + np.arange(self.width)).ravel()[at]]
+        every = np.append(np.repeat(np.arange(queries), k), query)
+        cosine, number = np.append(best, cosines[query, at]), np.append(found, numbers)
+        order = np.lexsort((number, -cosine, every))
+        top = order[np.searchsorted(every[order], np.arange(queries))[:, None] + np.arange(k)]
+        best[:], found[:] = cosine[top], number[top]
+
+
+def nearest(shards: list[BlockMaxIndex], rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int, k: int,
+            together: int = 128, most: int = 1 << 21) -> tuple[np.ndarray, np.ndarray]:
+    """The ``k`` largest cosines per query, falling, and the numbers of their examples, -1 where too few share a term.
+
+    ``rows`` must ascend. Up to ``together`` queries are scored at once, fewer if
+    they could meet over ``most`` postings of a shard.
+    """
+    best, found = np.zeros((queries, k)), np.full((queries, k), -1)
+    first = np.searchsorted(rows, np.arange(queries + 1))
+    for shard in shards:
+        met = np.append(0, np.cumsum(np.where(shard.column[terms] < 0, shard.held[terms], 0)))[first]
         at = 0
-        while at < queries and k:
+        while at < queries:
             stop = min(at + together, max(at + 1, int(np.searchsorted(met, met[at] + most, side="right")) - 1), queries)
             part = slice(first[at], first[stop])
-            cosines = self.cosines(rows[part] - at, terms[part], weights[part], stop - at)
-            top = np.argpartition(-cosines, k - 1, axis=1)[:, :k]
-            top = np.take_along_axis(top, np.argsort(-np.take_along_axis(cosines, top, axis=1), axis=1), axis=1)
-            best[at:stop] = np.take_along_axis(cosines, top, axis=1)
-            found[at:stop] = np.where(best[at:stop] > 0, top, -1)
+            shard.improve(rows[part] - at, terms[part], weights[part], best[at:stop], found[at:stop])
             at = stop
-        return best, found
+    return best, found
+
+
+def _votes(cosines: np.ndarray, ones: np.ndarray, prior: float) -> np.ndarray:
+    """The log odds of label 1 from the neighbours' squared cosines; few or far neighbours leave it near ``prior``."""
+    votes = cosines ** 2
+    share = ((votes * ones).sum(axis=1) + 0.5 * prior) / (votes.sum(axis=1) + 0.5)
+    share = np.clip(share, 1e-6, 1 - 1e-6)
+    return np.log(share / (1 - share))
+
+
+def calibration(odds: np.ndarray, labels: np.ndarray, penalty: float = 0.01) -> tuple[float, float]:
+    """Offset and slope that turn log odds of votes into those of the label, by logistic regression.
+
+    A slight penalty draws them to 0 and 1, so they stay finite where votes part the labels cleanly.
+    """
+    known = np.column_stack([np.ones(len(odds)), odds])
+    start = fit = np.array([0.0, 1.0])
+    for _ in range(50):
+        chance = 1 / (1 + np.exp(-np.clip(known @ fit, -30, 30)))
+        slope = known.T @ (labels - chance) - penalty * (fit - start)
+        step = np.linalg.solve((known.T * (chance * (1 - chance))) @ known + penalty * np.eye(2), slope)
+        fit = fit + np.clip(step, -1, 1)
+    return float(fit[0]), max(float(fit[1]), 0.0)
 
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  label: str = "toxic", neighbours: int = 15, most_examples: int = 12000) -> DataFrame:
+                  label: str = "toxic", neighbours: int = 15, most_examples: int = 12000,
+                  shard_examples: int = 2048) -> DataFrame:
     """``docs`` with ``toxicity_score``, how likely the text has label 1, and ``toxicity_evidence``.
 
     At most ``most_examples`` labelled documents are learned from; document
-    frequencies cover all documents. The evidence lists the ids of all voting
-    neighbours with label 1, nearest first. A text that shares no word with any example (null
+    frequencies cover all documents. The votes are calibrated on a quarter of the
+    examples, each scored without itself. The evidence lists the ids of all voting
+    neighbours with label 1, nearest first; of equally near examples those with
+    the smaller ids vote. A text that shares no word with any example (null
     and empty ones too) gets the share of label 1 among examples without words,
     or among all if each has some, and no evidence; without examples every
     score is null. Repeated rows get equal scores. Columns with the new ones'
@@ -168,24 +257,31 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                           for values in (words, counts.astype(np.int32))]
                 yield pa.record_batch([piece["id"], piece["label"], *packed], ["id", "label", "words", "counts"])
 
+    # Kept in the shared folder: three jobs read it, and only small results of theirs reach the driver.
+    checkpoint_root(docs.sparkSession)
     known = (examples(docs, labels, id_column, text_column, label, most_examples)
-             .mapInArrow(counted, f"id {kind}, label int, words binary, counts binary").toArrow())
-    if not known.num_rows:
+             .mapInArrow(counted, f"id {kind}, label int, words binary, counts binary").checkpoint(eager=True))
+    listed = known.select("id", "label", F.octet_length("words").alias("size")).orderBy("id").toArrow()
+    if not listed.num_rows:
         return docs.withColumns({"toxicity_score": F.lit(None).cast("double"),
                                  "toxicity_evidence": F.array().cast(f"array<{kind}>")})
-    values, ids = known["label"].to_numpy().astype(float), known["id"].to_numpy()
-    sizes = pc.binary_length(known["counts"]).to_numpy() // 4
-    # The driver holds all examples' words at once, so in four bytes each and without copies.
-    rows = np.repeat(np.arange(len(values), dtype=np.int32), sizes)
-    counts = np.log1p(_unpacked(known["counts"], np.int32), dtype=np.float32)
-    hashes = _unpacked(known["words"], np.uint64)
-    del known
-    words = np.sort(hashes)
-    words = words[np.append(True, words[1:] != words[:-1])[:len(words)]]
-    terms = np.empty(len(hashes), np.int32)
-    for at in range(0, len(hashes), 1 << 18):
-        terms[at:at + (1 << 18)] = np.searchsorted(words, hashes[at:at + (1 << 18)])
-    del hashes
+    ids, values = np.array(listed["id"].to_pylist()), listed["label"].to_numpy().astype(float)
+    blank = listed["size"].to_numpy() == 0
+    prior = float(values[blank].mean()) if blank.any() else float(values.mean())
+
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = _unpacked(batch["words"], np.int64)
+            ones = np.repeat(batch["label"].to_numpy(), [len(x) for x in words])
+            words, place = np.unique(np.concatenate([*words, np.zeros(0, np.int64)]), return_inverse=True)
+            yield pa.record_batch([pa.array(words), pa.array(np.bincount(place, minlength=len(words))),
+                                   pa.array(np.bincount(place, ones, len(words)))], ["word", "n", "ones"])
+
+    terms = (known.select("label", "words").mapInArrow(held, "word long, n long, ones double")
+             .groupBy("word").agg(F.sum("n").alias("n"), F.sum("ones").alias("ones")).toArrow())
+    words = terms["word"].to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    words, n, ones = words[order], terms["n"].to_numpy()[order], terms["ones"].to_numpy()[order]
     vocabulary = context.broadcast(words)
 
     def holding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,31 +290,59 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
             for piece in pieces(batch, "text"):
                 total += np.bincount(_known_words(piece["text"], vocabulary.value)[1], minlength=len(total))
                 texts_read += piece.num_rows
-        held = np.flatnonzero(total)
-        yield pa.record_batch([pa.array(np.append(-1, held), pa.int32()), pa.array(np.append(texts_read, total[held]))],
+        found = np.flatnonzero(total)
+        yield pa.record_batch([pa.array(np.append(-1, found), pa.int32()), pa.array(np.append(texts_read, total[found]))],
                               ["term", "documents"])
 
     documents, frequency = term_counts(texts.select("text"), holding, len(words))
-    dependence = _dependence(terms, values[rows], len(words), values.sum(), len(values) - values.sum())
-    weight = (np.log((1 + documents) / (1 + frequency.to_numpy())) + 0.1) * (1 + dependence)
-    blank = sizes == 0
-    prior = float(values[blank].mean()) if blank.any() else float(values.mean())
-    weight = weight.astype(np.float32)
-    counts *= weight[terms]
-    index = ExampleIndex(rows, terms, _unit(rows, counts, len(values)), len(values), len(words))
-    model = context.broadcast((index, weight, values, ids))
-    del index, rows, terms, counts
+    dependence = _dependence(ones, n - ones, values.sum(), len(values) - values.sum())
+    weight = ((np.log((1 + documents) / (1 + frequency.to_numpy())) + 0.1) * (1 + dependence)).astype(np.float32)
+    model = context.broadcast((weight, values, ids))
+
+    def vectors(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+        return _unit(rows, np.log1p(counts, dtype=np.float32) * model.value[0][terms], size)
+
+    def built(examples: pa.Table) -> pa.Table:
+        found = _unpacked(examples["words"], np.uint64)
+        rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
+        terms = np.searchsorted(vocabulary.value, np.concatenate(found))
+        weights = vectors(rows, terms, np.concatenate(_unpacked(examples["counts"], np.int32)), len(found))
+        numbers = np.searchsorted(model.value[2], np.array(examples["id"].to_pylist()))
+        return pa.table({"packed": [BlockMaxIndex(numbers, rows, terms, weights, len(vocabulary.value)).packed()]})
+
+    shard = F.pmod(F.xxhash64("id"), F.lit(-(-len(ids) // shard_examples)))
+    indexes = known.withColumn("shard", shard).groupBy("shard").applyInArrow(built, "packed binary")
+    # The driver passes on one shard after another.
+    shards = [context.broadcast(BlockMaxIndex.unpacked(packed)) for (packed,) in indexes.toLocalIterator()]
+
+    def voted(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
+        rows, terms, counts = _known_words(column, vocabulary.value)
+        return nearest([shard.value for shard in shards], rows, terms, vectors(rows, terms, counts, len(column)), len(column), k)
+
+    def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in pieces(batch, "text"):
+                cosines, found = voted(piece["text"], neighbours + 1)
+                own = np.searchsorted(model.value[2], np.array(piece["id"].to_pylist()))
+                # Without itself; if equally near examples kept it off the list, the last one goes.
+                drop = np.where((found == own[:, None]).any(axis=1), (found == own[:, None]).argmax(axis=1), neighbours)
+                others = np.arange(neighbours + 1) != drop[:, None]
+                cosines, found = (x[others].reshape(-1, neighbours) for x in (cosines, found))
+                odds = _votes(cosines, model.value[1][found] * (found >= 0), prior)
+                yield pa.record_batch([pa.array(odds), pa.array(model.value[1][own])], ["odds", "label"])
+
+    quarter = examples(docs, labels, id_column, text_column, label, most_examples // 4)
+    tried = quarter.select("id", "text").mapInArrow(left_out, "odds double, label double").toArrow()
+    offset, slope = calibration(tried["odds"].to_numpy(), tried["label"].to_numpy())
     id_type = to_arrow_type(texts.schema["id"].dataType)
 
     def scored(column: pa.Array) -> list[pa.Array]:
-        index, weight, values, ids = model.value
-        rows, terms, counts = _known_words(column, vocabulary.value)
-        vectors = _unit(rows, np.log1p(counts, dtype=np.float32) * weight[terms], len(column))
-        cosines, nearest = index.nearest(rows, terms, vectors, len(column), neighbours)
-        votes = np.where(nearest >= 0, cosines.astype(float), 0) ** 2
-        ones = values[nearest] * (nearest >= 0)
-        score = ((votes * ones).sum(axis=1) + 0.5 * prior) / (votes.sum(axis=1) + 0.5)
-        evidence = [ids[n[o == 1]].tolist() for n, o in zip(nearest, ones, strict=True)]
+        _, values, ids = model.value
+        cosines, found = voted(column, neighbours)
+        ones = values[found] * (found >= 0)
+        score = 1 / (1 + np.exp(-(offset + slope * _votes(cosines, ones, prior))))
+        score = np.where(found[:, 0] < 0, prior, score)
+        evidence = [ids[n[o == 1]].tolist() for n, o in zip(found, ones, strict=True)]
         return [pa.array(score), pa.array(evidence, pa.list_(id_type))]
 
     return with_columns(docs, text_column, scored, f"toxicity_score double, toxicity_evidence array<{kind}>")

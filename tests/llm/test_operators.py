@@ -205,16 +205,45 @@ def test_classifiers_on_unseen_documents(spark, scorer, column, label):
     assert scorer(docs, labels.limit(0)).where(f"{column} is not null").count() == 0
 
 
-def test_nearest_examples_equal_a_full_search():
+@pytest.mark.parametrize("shards", [1, 4])
+def test_nearest_examples_equal_a_full_search(shards):
     rng = np.random.default_rng(3)
     vectors = np.where(rng.random((300, 40)) < 0.1, rng.random((300, 40)), 0).astype(np.float32)
-    rows, terms = np.nonzero(vectors)
-    index = toxicity.ExampleIndex(rows, terms, vectors[rows, terms], 300, 40, common=7)
-    asked = rows < 50
-    best, found = index.nearest(rows[asked], terms[asked], vectors[rows, terms][asked], 50, 5, together=16, most=900)
-    every = vectors[:50] @ vectors.T
-    assert np.allclose(best, -np.sort(-every, axis=1)[:, :5], atol=1e-5)
-    assert np.allclose(best, np.take_along_axis(every, found, axis=1), atol=1e-5)
+    vectors[100:110] = vectors[90]  # ties
+    vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+    indexes = []
+    for k in range(shards):
+        rows, terms = np.nonzero(vectors[k::shards])
+        indexes.append(toxicity.BlockMaxIndex(np.arange(k, 300, shards), rows, terms, vectors[k::shards][rows, terms], 40,
+                                              common=7, block=8))
+    rows, terms = np.nonzero(vectors[60:110])
+    best, found = toxicity.nearest(indexes, rows, terms, vectors[60:110][rows, terms], 50, 5, together=16, most=900)
+    every = np.round(vectors[60:110].astype(float) @ vectors.T.astype(float), 6)
+    order = np.argsort(-every, axis=1, kind="stable")[:, :5]
+    expected = np.take_along_axis(every, order, axis=1)
+    assert np.allclose(best, expected, atol=2e-6)
+    clear = np.abs(np.diff(-np.sort(-every, axis=1)[:, :6], axis=1)).min(axis=1) > 1e-5
+    assert clear.sum() > 20 and (found[clear] == np.where(expected > 0, order, -1)[clear]).all()
+    assert found[40].tolist() == [90, 100, 101, 102, 103]
+
+
+def test_blocks_out_of_reach_are_skipped(monkeypatch):
+    weights = np.r_[np.full(8, 1.0), np.full(800, 0.1)].astype(np.float32)
+    index = toxicity.BlockMaxIndex(np.arange(808), np.arange(808), np.zeros(808, int), weights, 1, common=0, block=8)
+    read = []
+    runs = toxicity._runs
+    monkeypatch.setattr(toxicity, "_runs", lambda starts, sizes: read.append(int(sizes.sum())) or runs(starts, sizes))
+    best, found = np.full((1, 3), 0.5), np.full((1, 3), 900)
+    index.improve(np.array([0]), np.array([0]), np.ones(1, np.float32), best, found)
+    assert found.tolist() == [[0, 1, 2]] and [n for n in read if n] == [101, 8]
+
+
+def test_votes_are_calibrated():
+    rng = np.random.default_rng(1)
+    odds = rng.normal(0, 2, 4000)
+    labels = (rng.random(4000) < 1 / (1 + np.exp(-(1 + 2 * odds)))).astype(float)
+    assert np.allclose(toxicity.calibration(odds, labels), (1, 2), atol=0.25)
+    assert np.allclose(toxicity.calibration(odds[:0], labels[:0]), (0, 1))
 
 
 def test_words_of_few_examples_find_neighbours(spark):
