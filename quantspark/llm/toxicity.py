@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from quantspark.session import checkpoint_root
 from quantspark.llm.labelled import examples, fold, term_counts, with_columns
+from quantspark.llm.scratch import Scratch
 from quantspark.llm.text import LOWER, WORD_CHARS, batch_bytes, pieces, word_hashes, word_spans
 
 
@@ -62,7 +62,7 @@ def _unpacked(column: pa.ChunkedArray, kind: type) -> list[np.ndarray]:
 
 def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The whole numbers from each start on, as many as its size says."""
-    ends = np.cumsum(sizes)
+    ends = np.cumsum(sizes, dtype=np.int64)
     return np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)
 
 
@@ -99,16 +99,17 @@ class BlockMaxIndex:
         self.numbers, self.width, self.blocks = numbers[order], block, -(-len(numbers) // block)
         rows = place[rows]
         order = np.lexsort((rows, terms))
-        self.rows, self.weights, terms = rows[order].astype(np.int32), weights[order].astype(np.float32), terms[order]
-        self.held = np.bincount(terms, minlength=vocabulary).astype(np.int32)
-        # One entry per term and block: where its postings start, their number and largest weight.
-        at = self.rows // block
-        self.starts = np.flatnonzero(np.append(True, (terms[1:] != terms[:-1]) | (at[1:] != at[:-1]))[:len(terms)]).astype(np.int32)
-        self.sizes = np.diff(np.append(self.starts, len(terms))).astype(np.int32)
-        self.block = at[self.starts].astype(np.int32)
-        self.most = np.maximum.reduceat(self.weights, self.starts) if len(terms) else self.weights
-        self.entries = np.bincount(terms[self.starts], minlength=vocabulary).astype(np.int32)
-        self.common = np.argsort(-self.held, kind="stable")[:common]
+        rows, terms, at = rows[order], terms[order], rows[order] // block
+        # Sent to every task, so only what the rest follows from: for each posting its place in the block and its
+        # weight, for each entry (a term in a block) the block and the number of postings, for each term its entries.
+        self.weights, self.places = weights[order].astype(np.float32), (rows % block).astype(np.min_scalar_type(block))
+        first = np.flatnonzero(np.append(True, (terms[1:] != terms[:-1]) | (at[1:] != at[:-1]))[:len(terms)])
+        self.block = at[first].astype(np.min_scalar_type(self.blocks))
+        self.sizes = np.diff(np.append(first, len(terms))).astype(np.min_scalar_type(block))
+        self.terms, counts = np.unique(terms[first].astype(np.int32), return_counts=True)
+        self.counts = counts.astype(np.min_scalar_type(self.blocks))
+        self.vocabulary = vocabulary
+        self.common = np.argsort(-np.bincount(terms, minlength=vocabulary), kind="stable")[:common]
 
     def packed(self) -> bytes:
         return pickle.dumps(vars(self))
@@ -119,15 +120,42 @@ class BlockMaxIndex:
         vars(index).update(pickle.loads(packed))
         return index
 
+    @functools.cached_property
+    def entries(self) -> np.ndarray:
+        """The number of blocks that hold each term of the vocabulary."""
+        out = np.zeros(self.vocabulary, np.int32)
+        out[self.terms] = self.counts
+        return out
+
     @functools.cached_property
     def first(self) -> np.ndarray:
         """Each term's first entry."""
         return np.cumsum(self.entries, dtype=np.int64) - self.entries
 
+    @functools.cached_property
+    def held(self) -> np.ndarray:
+        """The number of examples that hold each term."""
+        return np.bincount(np.repeat(self.terms, self.counts), self.sizes, self.vocabulary).astype(np.int32)
+
+    @functools.cached_property
+    def starts(self) -> np.ndarray:
+        """Each entry's first posting."""
+        return (np.cumsum(self.sizes, dtype=np.int64) - self.sizes).astype(np.int32)
+
+    @functools.cached_property
+    def rows(self) -> np.ndarray:
+        """The example of each posting, by its place in the shard."""
+        return np.repeat(self.block.astype(np.int32) * self.width, self.sizes) + self.places
+
+    @functools.cached_property
+    def most(self) -> np.ndarray:
+        """The largest weight of each entry."""
+        return np.maximum.reduceat(self.weights, self.starts) if len(self.starts) else self.weights
+
     @functools.cached_property
     def column(self) -> np.ndarray:
         """The place of each term in the matrix, -1 for those in lists."""
-        out = np.full(len(self.held), -1, np.int32)
+        out = np.full(self.vocabulary, -1, np.int32)
         out[self.common] = np.arange(len(self.common))
         return out
 
@@ -243,7 +271,14 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     score is null. Repeated rows get equal scores. Columns with the new ones'
     names are replaced; the others stay as they are.
     """
-    docs = docs.drop("toxicity_score", "toxicity_evidence")
+    with Scratch(docs.sparkSession) as scratch:
+        return _scored(docs.drop("toxicity_score", "toxicity_evidence"), labels, scratch, id_column, text_column, label,
+                       neighbours, most_examples, shard_examples)
+
+
+def _scored(docs: DataFrame, labels: DataFrame, scratch: Scratch, id_column: str, text_column: str, label: str,
+            neighbours: int, most_examples: int, shard_examples: int) -> DataFrame:
+    """Learns from the examples at once; what it returns needs only what was sent to the tasks, not the scratch tables."""
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     context = docs.sparkSession.sparkContext
@@ -257,10 +292,9 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
                           for values in (words, counts.astype(np.int32))]
                 yield pa.record_batch([piece["id"], piece["label"], *packed], ["id", "label", "words", "counts"])
 
-    # Kept in the shared folder: three jobs read it, and only small results of theirs reach the driver.
-    checkpoint_root(docs.sparkSession)
-    known = (examples(docs, labels, id_column, text_column, label, most_examples)
-             .mapInArrow(counted, f"id {kind}, label int, words binary, counts binary").checkpoint(eager=True))
+    # Kept in the shared folder: four jobs read it, and only small results of theirs reach the driver.
+    known = scratch.keep(examples(docs, labels, id_column, text_column, label, most_examples)
+                         .mapInArrow(counted, f"id {kind}, label int, words binary, counts binary"))
     listed = known.select("id", "label", F.octet_length("words").alias("size")).orderBy("id").toArrow()
     if not listed.num_rows:
         return docs.withColumns({"toxicity_score": F.lit(None).cast("double"),
@@ -302,43 +336,45 @@ def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     def vectors(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
         return _unit(rows, np.log1p(counts, dtype=np.float32) * model.value[0][terms], size)
 
-    def built(examples: pa.Table) -> pa.Table:
+    def example_terms(examples: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row, place in the vocabulary and number of each distinct word of packed examples."""
         found = _unpacked(examples["words"], np.uint64)
-        rows = np.repeat(np.arange(len(found)), [len(x) for x in found])
-        terms = np.searchsorted(vocabulary.value, np.concatenate(found))
-        weights = vectors(rows, terms, np.concatenate(_unpacked(examples["counts"], np.int32)), len(found))
+        return (np.repeat(np.arange(len(found)), [len(x) for x in found]),
+                np.searchsorted(vocabulary.value, np.concatenate([*found, np.zeros(0, np.uint64)])),
+                np.concatenate([*_unpacked(examples["counts"], np.int32), np.zeros(0, np.int32)]))
+
+    def built(examples: pa.Table) -> pa.Table:
+        rows, terms, counts = example_terms(examples)
         numbers = np.searchsorted(model.value[2], np.array(examples["id"].to_pylist()))
-        return pa.table({"packed": [BlockMaxIndex(numbers, rows, terms, weights, len(vocabulary.value)).packed()]})
+        index = BlockMaxIndex(numbers, rows, terms, vectors(rows, terms, counts, len(numbers)), len(vocabulary.value))
+        return pa.table({"packed": [index.packed()]})
 
     shard = F.pmod(F.xxhash64("id"), F.lit(-(-len(ids) // shard_examples)))
     indexes = known.withColumn("shard", shard).groupBy("shard").applyInArrow(built, "packed binary")
     # The driver passes on one shard after another.
     shards = [context.broadcast(BlockMaxIndex.unpacked(packed)) for (packed,) in indexes.toLocalIterator()]
 
-    def voted(column: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray]:
-        rows, terms, counts = _known_words(column, vocabulary.value)
-        return nearest([shard.value for shard in shards], rows, terms, vectors(rows, terms, counts, len(column)), len(column), k)
+    def voted(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+        return nearest([shard.value for shard in shards], rows, terms, vectors(rows, terms, counts, size), size, k)
 
     def left_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch, "text"):
-                cosines, found = voted(piece["text"], neighbours + 1)
-                own = np.searchsorted(model.value[2], np.array(piece["id"].to_pylist()))
-                # Without itself; if equally near examples kept it off the list, the last one goes.
-                drop = np.where((found == own[:, None]).any(axis=1), (found == own[:, None]).argmax(axis=1), neighbours)
-                others = np.arange(neighbours + 1) != drop[:, None]
-                cosines, found = (x[others].reshape(-1, neighbours) for x in (cosines, found))
-                odds = _votes(cosines, model.value[1][found] * (found >= 0), prior)
-                yield pa.record_batch([pa.array(odds), pa.array(model.value[1][own])], ["odds", "label"])
-
-    quarter = examples(docs, labels, id_column, text_column, label, most_examples // 4)
-    tried = quarter.select("id", "text").mapInArrow(left_out, "odds double, label double").toArrow()
+            cosines, found = voted(*example_terms(batch), batch.num_rows, neighbours + 1)
+            own = np.searchsorted(model.value[2], np.array(batch["id"].to_pylist()))
+            # Without itself; if equally near examples kept it off the list, the last one goes.
+            drop = np.where((found == own[:, None]).any(axis=1), (found == own[:, None]).argmax(axis=1), neighbours)
+            others = np.arange(neighbours + 1) != drop[:, None]
+            cosines, found = (x[others].reshape(-1, neighbours) for x in (cosines, found))
+            odds = _votes(cosines, model.value[1][found] * (found >= 0), prior)
+            yield pa.record_batch([pa.array(odds), pa.array(model.value[1][own])], ["odds", "label"])
+
+    tried = known.where(F.pmod(F.xxhash64("id", F.lit(1)), F.lit(4)) == 0).mapInArrow(left_out, "odds double, label double").toArrow()
     offset, slope = calibration(tried["odds"].to_numpy(), tried["label"].to_numpy())
     id_type = to_arrow_type(texts.schema["id"].dataType)
 
     def scored(column: pa.Array) -> list[pa.Array]:
         _, values, ids = model.value
-        cosines, found = voted(column, neighbours)
+        cosines, found = voted(*_known_words(column, vocabulary.value), len(column), neighbours)
         ones = values[found] * (found >= 0)
         score = 1 / (1 + np.exp(-(offset + slope * _votes(cosines, ones, prior))))
         score = np.where(found[:, 0] < 0, prior, score)
