@@ -89,7 +89,7 @@ class BlockMaxIndex:
     """
 
     def __init__(self, numbers: np.ndarray, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, vocabulary: int,
-                 common: int = 512, block: int = 32):
+                 common: int = 512, block: int = 256):
         heaviest = np.full(len(numbers), -1)
         by_weight = np.argsort(weights, kind="stable")
         heaviest[rows[by_weight]] = terms[by_weight]
@@ -190,8 +190,9 @@ class BlockMaxIndex:
         reach = dense @ self.ceilings + np.bincount(query * self.blocks + self.block[entry], weight * self.most[entry],
                                                     queries * self.blocks).reshape(queries, self.blocks)
         alive = (reach > 0) & (reach > best[:, -1:] - 1e-5)
-        kept = alive[query, self.block[entry]]
-        entry, query, weight = entry[kept], query[kept], weight[kept]
+        if not alive.all():
+            kept = alive[query, self.block[entry]]
+            entry, query, weight = entry[kept], query[kept], weight[kept]
         sizes = self.sizes[entry]
         posting = _runs(self.starts[entry], sizes)
         width = self.blocks * self.width
@@ -258,7 +259,7 @@ def calibration(odds: np.ndarray, labels: np.ndarray, penalty: float = 0.01) ->
 
 def with_toxicity(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                   label: str = "toxic", neighbours: int = 15, most_examples: int = 12000,
-                  shard_examples: int = 2048) -> DataFrame:
+                  shard_examples: int = 4096) -> DataFrame:
     """``docs`` with ``toxicity_score``, how likely the text has label 1, and ``toxicity_evidence``.
 
     At most ``most_examples`` labelled documents are learned from; document
