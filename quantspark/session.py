@@ -34,13 +34,15 @@ def output_root(spark: SparkSession) -> str:
     """Folder that holds the tables written by landing jobs.
 
     Uses ``spark.quantspark.output.dir`` when set, else a ``quantspark``
-    folder inside the session's warehouse directory, which on a cluster is
-    shared storage.
+    folder inside the session's warehouse directory. On a cluster every executor
+    must see it, so a warehouse that is local to each machine is refused there.
     """
     conf = spark.conf.get(OUTPUT_DIR_CONF, None)
     if conf:
         return conf.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"{warehouse} is local to each machine: set {OUTPUT_DIR_CONF} to a folder that all executors share")
     return warehouse.rstrip("/") + "/quantspark"
 
 
