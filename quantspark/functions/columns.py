@@ -7,7 +7,6 @@ mode instead of failing the job.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 
 from pyspark.sql import Column
