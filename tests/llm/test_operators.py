@@ -158,6 +158,42 @@ def test_license_phrases_and_notices(spark):
     assert [r[0] for r in rows if not r[3]] == [at + 1]
 
 
+@pytest.mark.parametrize(("text", "label"), [
+    ("Licensed under the Apache 2.0 license", "apache"),
+    ("All of it is licensed under CC BY-SA 4.0.", "cc-by-sa"),
+    ("Licensed under CC BY 4.0", "cc-by"),
+    ("Licensed under CC BY-NC 4.0", "cc-by-nc"),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+    ("Permission is hereby given, free of charge, to any person obtaining a copy of these software", "mit"),
+    ("redistribute it and/or modify it under the terms of the GNU Lesser General Public License", "lgpl"),
+    ("The terms of the deal were subject to the law, and this software is free to use under the terms of sale", None),
+    ("She was licensed under the old rules to run the shop of this town, free of charge to any person", None)])
+def test_license_notices_with_changed_words(spark, text, label):
+    found = license_scan.license_spans(table(spark, [text])).where("not exact").collect()
+    assert [r.label for r in found] == ([label] if label else [])
+
+
+def test_license_notices_equal_a_search_at_every_place(spark):
+    rng, texts = random.Random(5), []
+    notices = {text: label for text, label in license_scan.NOTICES.items() if len(text.split()) > 9}
+    for text in list(notices) * 4:
+        words = text.split()
+        for _ in range(rng.randrange(5)):
+            words[rng.randrange(len(words))] = f"other{rng.randrange(9)}"
+        texts.append(" ".join([prose(len(texts), rng.randrange(5)), *words, prose(0, 4)]))
+    near = license_scan.NEAR
+
+    def share(words, wanted, place):
+        there = [word in words[max(place + k - near, 0):max(place + k + near + 1, 0)] for k, word in enumerate(wanted)]
+        return sum(there) / len(there)
+
+    one = next(iter(notices))
+    expected = {k for k, text in enumerate(texts)
+                if max(share(text.split(), one.split(), place) for place in range(-5, len(text.split()))) >= 0.8}
+    found = license_scan.license_spans(table(spark, texts), notices={one: "mit"}).where("not exact").collect()
+    assert {r.doc_id for r in found} == expected and len(expected) > 1
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item = prose(9, 30)
     tests = spark.createDataFrame([(1, item), (1, item), (2, None), (3, ""), (4, "tiny item")], "item_id int, text string")
