@@ -9,8 +9,10 @@ from quantspark.functions.ranking import average_rank
 from quantspark.operators import allocation as AL
 from quantspark.operators import backtest as BT
 from quantspark.operators import covariance as CV
+from quantspark.operators import performance as PF
 from quantspark.operators import timeseries as TS
 from quantspark.operators.correlation import pairwise_correlations
+from quantspark.operators.rebalancing import renewed_allocations
 from quantspark.session import checkpoint_root, join_path
 from quantspark.sources.sinks import dataset_root, replace_partitions
 from quantspark.sources.tables import read_table
@@ -255,6 +257,28 @@ def dynamic_allocation_returns(spark: SparkSession, root: str, fee: float = FEE)
     return net.select("date", "ret", "turnover", "net_ret")
 
 
+def compare_allocations(spark: SparkSession, root: str, fee: float = FEE) -> DataFrame:
+    """What each way to weight a portfolio's funds, renewed monthly, would have earned after costs.
+
+    Equal weights, minimum variance, maximum diversification and risk parity
+    are held side by side, each as a portfolio of its own. ``turnover`` is the
+    sum over all days.
+    """
+    rets = fund_returns_frame(spark, root)
+    members = read_table(spark, root, "asset_bounds").select("portfolio_id", "symbol").distinct()
+    # The backtest reads the weights several times, and the statistics read the
+    # daily returns twice; reliable checkpoints compute both once.
+    checkpoint_root(spark)
+    weights = renewed_allocations(rets, members).select(
+        F.struct("portfolio_id", "method").alias("portfolio_id"), "rebalance_date", "symbol", "weight").checkpoint()
+    daily, by_asset = BT.simulate(BT.scheduled_positions(weights, rets, _bar_dates(spark, root)))
+    net = BT.net_returns(daily, BT.turnover(by_asset), fee).checkpoint()
+    turned = net.groupBy("portfolio_id").agg(F.sum("turnover").alias("turnover"))
+    return PF.summary(net, ["portfolio_id"], 252, "net_ret").join(turned, "portfolio_id").select(
+        "portfolio_id.portfolio_id", "portfolio_id.method", "n", "ann_geo", "ann_vol", "sharpe", "max_drawdown",
+        "turnover")
+
+
 # ---------------------------------------------------------------- result SQL
 #
 # DuckDB statements of what the jobs above return, over the raw tables
