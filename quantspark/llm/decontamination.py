@@ -67,10 +67,10 @@ def test_passages(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id",
         return scratch.result(found)
 
 
-def without_tests(docs: DataFrame, tests: DataFrame, **options: str) -> DataFrame:
+def without_tests(docs: DataFrame, tests: DataFrame, id_column: str = "doc_id", **options: str) -> DataFrame:
     """``docs`` without documents that repeat a passage of ``tests``; rows without an id and all columns stay."""
-    found = test_passages(docs, tests, **options).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    found = test_passages(docs, tests, id_column, **options).select(id_column).distinct()
+    return docs.join(found, id_column, "left_anti").select(*docs.columns)
 
 
 def leaked_benchmarks(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,7 +50,8 @@ def with_fingerprints(docs: DataFrame, columns: dict[str, str]) -> DataFrame:
     """``docs`` with an array column for each text column: ``columns`` maps new names to text columns.
 
     An element holds a bin's number and the hash of its pair. Null, empty and
-    blank texts have an empty fingerprint. Equal texts have equal ones.
+    blank texts have an empty fingerprint. Equal texts have equal ones. Places
+    are counted modulo 2^24, so the order of runs further apart is not told.
     """
     out = docs.withColumns({name: F.col(text) for name, text in columns.items()})
     for step in zip(*(_steps(name) for name in columns), strict=True):
@@ -92,7 +93,8 @@ def edit_sensitivity(docs: DataFrame, id_column: str = "doc_id", text_column: st
     """How alike each text is to itself with its second half overwritten, and to the next text.
 
     The last half of the code points gives way to the start of the next text
-    by falling id. Null texts count as empty.
+    by falling id. Null texts count as empty. Ids are whole numbers; rows that
+    repeat one follow each other in any order.
     """
     ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows, order = with_following(docs.select(id_column, F.coalesce(text_column, F.lit("")).alias("text")),

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quantspark.llm.labelled import examples, fold, with_columns
+from quantspark.llm.labelled import fold, with_columns
 from quantspark.llm.text import batch_bytes, gathered, mix, pieces, word_hashes, word_spans
 
 ORDER = 4
@@ -171,8 +171,8 @@ def _entropies(column: pa.Array, models: LanguageModels) -> np.ndarray:
     return out
 
 
-def with_language(docs: DataFrame, known: DataFrame, id_column: str = "doc_id", text_column: str = "text",
-                  language: str = "lang", calibrating: int = 2000, accepted: float = 0.999) -> DataFrame:
+def with_language(docs: DataFrame, known: DataFrame, text_column: str = "text", language: str = "lang",
+                  accepted: float = 0.999) -> DataFrame:
     """``docs`` with ``language_found``, ``language_score`` and ``language_fits``.
 
     ``known`` holds the texts to learn from and their languages; all of them
@@ -180,7 +180,7 @@ def with_language(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
     without a language are left out. The score, from 0 to 1, is
     the language's share if each is weighed by its likelihood over ten
     characters. ``language_fits`` is false where the cross-entropy exceeds
-    that of the best ``accepted`` part of at most ``calibrating`` known texts.
+    that of the best ``accepted`` part of all known texts.
 
     Null texts and texts without letters get ``und``, score 0 and no fit; so
     do all texts if nothing is known. Repeated rows get equal results. Columns
@@ -195,11 +195,9 @@ def with_language(docs: DataFrame, known: DataFrame, id_column: str = "doc_id",
     if not counts.num_rows:
         return docs.withColumns({new[0]: F.lit("und"), new[1]: F.lit(0.0), new[2]: F.lit(False)})
     models = kneser_ney(counts.sort_by([("lang", "ascending"), ("run", "ascending")]).to_pandas())
-    sample = examples(known, known.select(id_column, F.lit(1).alias("one")), id_column, text_column, "one",
-                      calibrating)
     shared = docs.sparkSession.sparkContext.broadcast(models)
-    fit = with_columns(sample, "text", lambda x: [pa.array(_entropies(x, shared.value).min(axis=1))], "entropy double")
-    limit = fit.where("not isnan(entropy)").agg(F.percentile("entropy", accepted)).first()[0]
+    fit = with_columns(known.select(text_column), text_column, lambda x: [pa.array(_entropies(x, shared.value).min(axis=1))], "entropy double")
+    limit = fit.where("not isnan(entropy)").agg(F.percentile_approx("entropy", accepted)).first()[0]
 
     def identified(column: pa.Array) -> list[pa.Array]:
         entropies = _entropies(column, shared.value)

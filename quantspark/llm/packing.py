@@ -1,6 +1,6 @@
 """Packs documents into rows of equal length for training, as token ids in binary form.
 
-Each batch of documents is packed by best fit decreasing: the longest piece
+Documents are packed in batches of some megabytes by best fit decreasing: the longest piece
 first, into the row with the least room that still holds it. A segment tree
 over the possible room sizes finds that row. Documents longer than a row are
 cut into pieces; all tokens are kept.
@@ -15,8 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quantspark.llm.text import pieces
 from quantspark.llm.tokens import Encoder, shared_ranks
 
+#: Bytes of text that are packed together, which bounds the memory of a task.
+BATCH_BYTES = 16 << 20
+
 
 class Rooms:
     """Open rows by the room they have left, in a segment tree over room sizes."""
@@ -85,7 +89,7 @@ def packed_rows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(ranks.value)
         kind = "<u2" if max(len(encoder.lengths) - 1, padding) < 1 << 16 else "<u4"
-        for batch in batches:
+        for batch in (part for whole in batches for part in pieces(whole, "text", BATCH_BYTES)):
             tokens = [encoder(text.as_py()) for text in batch["text"]]
             parts = [(row, at) for row, ids in enumerate(tokens) for at in range(0, len(ids), length)]
             if not parts:
@@ -94,9 +98,9 @@ def packed_rows(docs: DataFrame, id_column: str = "doc_id", text_column: str = "
             rows = best_fit(sizes, length)
             matrix = np.full((len(rows), length), padding, kind)
             ends = []
-            for line, pieces in zip(matrix, rows, strict=True):
-                bounds = np.concatenate(([0], np.cumsum(sizes[pieces])))
-                for piece, start, end in zip(pieces, bounds[:-1], bounds[1:], strict=True):
+            for line, held in zip(matrix, rows, strict=True):
+                bounds = np.concatenate(([0], np.cumsum(sizes[held])))
+                for piece, start, end in zip(held, bounds[:-1], bounds[1:], strict=True):
                     row, at = parts[piece]
                     line[start:end] = tokens[row][at:at + length]
                 ends.append(bounds)

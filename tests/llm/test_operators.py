@@ -206,6 +206,12 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert decontamination.without_tests(table(spark, texts), tests).count() == len(texts) - 4
 
 
+def test_benchmark_passages_by_another_id_column(spark):
+    docs = spark.createDataFrame([("a", prose(9, 30)), ("b", prose(8, 30))], "name string, text string")
+    tests = spark.createDataFrame([(1, prose(9, 30))], "item_id int, text string")
+    assert [r.name for r in decontamination.without_tests(docs, tests, "name").collect()] == ["b"]
+
+
 def test_fingerprints_react_to_edits_and_order(spark):
     text = prose(11, 400)
     halves = " ".join(text.split()[200:] + text.split()[:200])
@@ -315,6 +321,13 @@ def test_languages(spark):
     assert [names[k] for k in (0, 1, 2, at, at + 1, at + 2)] == ["und", "und", "und", "und", "a", "b"]
 
 
+def test_languages_are_learned_from_texts_without_ids(spark):
+    learned = spark.createDataFrame([(None, "kala mika tuno", "a"), (None, "12", "a"), (None, "strub grend", "b")],
+                                    "doc_id long, text string, lang string")
+    row = language_id.with_language(table(spark, ["kala mika tuno"]), learned).first()
+    assert (row.language_found, row.language_fits) == ("a", True)
+
+
 def test_rare_runs_of_a_language_with_many_runs_count(spark):
     rng = random.Random(5)
     many = " ".join("".join(chr(rng.randrange(0x4E00, 0x9FA0)) for _ in range(100)) for _ in range(2800))
