@@ -57,14 +57,11 @@ def covariance_long(x: DataFrame, keys: Sequence[str]) -> DataFrame:
     def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         acc: dict = {}
         for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                key = tuple(getattr(row, k) for k in names)
-                vals = np.asarray(row.vals, float)
-                if key not in acc:
-                    acc[key] = [list(row.syms), np.zeros((len(vals), len(vals))), 0]
-                entry = acc[key]
-                entry[1] += np.outer(vals, vals)
-                entry[2] += 1
+            for key, part in pdf.groupby(names, sort=False):
+                vals = np.stack(part["vals"])
+                entry = acc.setdefault(key, [list(part["syms"].iloc[0]), 0.0, 0])
+                entry[1] = entry[1] + vals.T @ vals
+                entry[2] += len(vals)
         out = []
         for key, (syms, s, n) in acc.items():
             for i, a in enumerate(syms):

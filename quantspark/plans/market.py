@@ -188,8 +188,9 @@ def market_beta(spark: SparkSession, root: str, start: str = "2016-01-01",
     aggregate of themselves. Fewer than three dates give no statistics.
     """
     from quantspark.operators.stats import simple_regression
-    rets = (Q.daily_returns(clean_quotes_frame(spark, root))
-            .where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))))
+    first, last = (F.lit(day).cast("date") for day in (start, end))
+    # Closes are carried forward only, so later quotes change no return of the range.
+    rets = Q.daily_returns(clean_quotes_frame(spark, root).where(F.col("date") <= last)).where(F.col("date") >= first)
     with_market = rets.withColumn("mkt", F.avg("ret").over(Window.partitionBy("date")))
     fit = simple_regression(with_market, ["ticker"], y="ret", x="mkt", present="ret")
     statistics = {"alpha": F.col("intercept"), "beta": F.col("slope"),
