@@ -23,11 +23,11 @@ _NAMES = [part.split()[0] for part in _SUMS.split(", ")]
 def _pair_sums(rows: pd.DataFrame) -> pd.DataFrame:
     """Sums over common dates for each pair of the two blocks' symbols, smaller symbol first."""
     symbols = rows[["symbol", "block"]].drop_duplicates().sort_values("symbol").reset_index(drop=True)
-    found = rows.dropna(subset=["date"])
-    at = np.searchsorted(symbols["symbol"].to_numpy(str), found["symbol"].to_numpy(str))
-    days, day = np.unique(found["date"].to_numpy(), return_inverse=True)
+    at = np.repeat(np.searchsorted(symbols["symbol"].to_numpy(str), rows["symbol"].to_numpy(str)), rows["dates"].map(len))
+    dates, values, places = (np.concatenate(rows[name].to_numpy()) for name in ("dates", "values", "places"))
+    days, day = np.unique(dates, return_inverse=True)
     has, value, place = (np.zeros((len(days), len(symbols)), kind) for kind in (np.int64, float, np.int64))
-    has[day, at], value[day, at], place[day, at] = 1, found["value"], found["place"]
+    has[day, at], value[day, at], place[day, at] = 1, values, places
     some = has.astype(float)
     one, two, whole, squares = value.T @ some, (value * value).T @ some, place.T @ has, (place * place).T @ has
     a, b = np.triu_indices(len(symbols), 1)
@@ -55,12 +55,20 @@ def pairwise_correlations(returns: DataFrame, symbols: DataFrame) -> DataFrame:
     rows = returns.where("ret is not null").select(
         "symbol", "date", (F.col("ret") - F.avg("ret").over(own)).alias("value"),
         F.dense_rank().over(own.orderBy("ret")).cast("bigint").alias("place"))
-    # A row without date makes sure that pairs without common dates appear too.
-    rows = rows.unionByName(symbols, allowMissingColumns=True).withColumn(
+    # A symbol's year is one row with arrays: it is sent once per block, and takes a quarter of the room of rows by date.
+    rows = rows.where("date is not null").groupBy("symbol", F.year("date").alias("year")).agg(
+        F.collect_list(F.unix_date("date")).alias("dates"), F.collect_list("value").alias("values"),
+        F.collect_list("place").alias("places"))
+    # A row without dates makes sure that pairs without common dates appear too.
+    rows = rows.unionByName(symbols.select(
+        "symbol", F.lit(0).alias("year"), F.array().cast("array<int>").alias("dates"),
+        F.array().cast("array<double>").alias("values"), F.array().cast("array<bigint>").alias("places"))).withColumn(
         "block", F.pmod(F.xxhash64("symbol"), F.lit(blocks)))
+    # The number of tasks follows that of block pairs, so what one holds does not grow with the number of series.
+    # A pair's years meet in one task and are added up before they are shuffled.
     spread = rows.withColumn("other", F.explode(F.lit(list(range(blocks))).cast("array<bigint>"))).select(
-        "*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        F.coalesce(F.year("date"), F.lit(0)).alias("year")).drop("other")
+        "*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).drop("other").repartition(
+        2 * blocks * (blocks + 1), "low", "high")
     sums = (spread.groupBy("low", "high", "year").applyInPandas(_pair_sums, f"symbol_i string, symbol_j string, {_SUMS}")
             .groupBy("symbol_i", "symbol_j").agg(*(F.sum(name).alias(name) for name in _NAMES)))
     n = F.col("n")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -38,6 +39,13 @@ def test_pairs_with_gaps_equal_pandas(spark, monkeypatch, block):
             assert corr == pytest.approx(np.corrcoef(both.x, both.y)[0, 1], abs=1e-9)
 
 
+def test_tasks_follow_the_number_of_block_pairs(spark, monkeypatch):
+    monkeypatch.setattr(correlation, "BLOCK", 1)
+    returns = spark.createDataFrame([(s, dt.date(2019, 1, 2), 0.1) for s in "abc"], "symbol string, date date, ret double")
+    plan = correlation.pairwise_correlations(returns, returns)._jdf.queryExecution().toString()
+    assert re.search(r"hashpartitioning\(low#\w+, high#\w+, 24\)", plan)
+
+
 def test_dependent_regressors_have_no_estimates(spark):
     rng = np.random.default_rng(2)
     x = rng.normal(size=(40, 2)) * 1e-9
