@@ -72,23 +72,30 @@ def _calendar_array(calendar: DataFrame) -> Column:
     return calendar.agg(F.sort_array(F.collect_list("date"))).scalar()
 
 
-def price_panel(clean: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+def price_panel(clean: DataFrame, calendar: DataFrame | None = None, tasks: int | None = None) -> DataFrame:
     """Every ticker on every calendar date with the last close carried forward.
 
     ``filled`` is true where the ticker has no clean row on that exact date;
-    close is NULL before the ticker's first clean date.
+    close is NULL before the ticker's first clean date. Each clean row is repeated
+    over the dates up to the ticker's next one, so closes are shuffled once and no
+    join with all tickers and dates is needed. ``tasks`` sets how many tasks share
+    the tickers; by default it follows from the size of the closes.
     """
     if calendar is None:
         calendar = calendar_dates(clean)
-    closes = clean.select("ticker", "date", "close").repartition("ticker")
-    grid = (closes.select("ticker").distinct()
-            .select("ticker", F.explode(_calendar_array(calendar)).alias("date")))
-    joined = grid.join(closes, ["ticker", "date"], "left")
-    w = Window.partitionBy("ticker").orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
-    return joined.select(
-        "ticker", "date",
-        F.last("close", ignorenulls=True).over(w).alias("close"),
-        F.col("close").isNull().alias("filled"))
+    places = calendar.select("date", F.row_number().over(Window.orderBy("date")).alias("place"))
+    closes = clean.select("ticker", "date", "close").join(F.broadcast(places), "date")
+    if tasks:
+        closes = closes.repartition(tasks, "ticker")
+    days = _calendar_array(calendar)
+    w = Window.partitionBy("ticker").orderBy("place")
+    # A ticker's first row also stands for the dates before it.
+    start = F.when(F.lag("place").over(w).isNull(), 1).otherwise(F.col("place"))
+    until = F.coalesce(F.lead("place").over(w), F.size(days) + 1)
+    spans = closes.select("ticker", "close", F.col("date").alias("quoted"), start.alias("start"), until.alias("until"))
+    return (spans.select("ticker", "close", "quoted", F.explode(F.slice(days, F.col("start"), F.col("until") - F.col("start"))).alias("date"))
+            .select("ticker", "date", F.when(F.col("date") >= F.col("quoted"), F.col("close")).alias("close"),
+                    (F.col("date") != F.col("quoted")).alias("filled")))
 
 
 def simple_returns(panel: DataFrame, key: str = "ticker", price: str = "close") -> DataFrame:

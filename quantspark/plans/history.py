@@ -19,6 +19,9 @@ from quantspark.plans.fundamentals import CONSOLIDATE_STATEMENTS_SQL, FUNDAMENTA
 from quantspark.session import checkpoint_root
 from quantspark.sources.tables import read_table
 
+#: Rows of the price panel that one task works on.
+PANEL_ROWS = 1 << 18
+
 
 def shared_calendar(spark: SparkSession, root: str) -> DataFrame:
     """The dates with a clean quote, computed once: one row per trading day.
@@ -31,13 +34,23 @@ def shared_calendar(spark: SparkSession, root: str) -> DataFrame:
     return Q.calendar_dates(good).checkpoint(eager=True)
 
 
-def price_panel(spark: SparkSession, root: str, calendar: DataFrame) -> DataFrame:
-    return Q.price_panel(market.clean_quotes_frame(spark, root), calendar)
+def price_panel(spark: SparkSession, root: str, calendar: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """The filled closes of every stock, or of the few tickers in ``only``.
+
+    Closes take little room when shuffled, but statistics of a year's window are
+    made of many rows per stock. So the number of tasks follows from the panel's rows.
+    """
+    clean = market.clean_quotes_frame(spark, root)
+    if only is not None:
+        return Q.price_panel(clean.join(F.broadcast(only), "ticker", "left_semi"), calendar)
+    tickers = read_table(spark, root, "quotes").agg(F.approx_count_distinct("ticker")).first()[0]
+    tasks = -(-tickers * calendar.count() // PANEL_ROWS)
+    return Q.price_panel(clean, calendar, max(tasks, spark.sparkContext.defaultParallelism))
 
 
-def panel_returns(spark: SparkSession, root: str, calendar: DataFrame) -> DataFrame:
-    """Daily returns of every stock on every calendar date."""
-    return Q.simple_returns(price_panel(spark, root, calendar)).select("ticker", "date", "ret")
+def panel_returns(spark: SparkSession, root: str, calendar: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Daily returns on every calendar date of every stock, or of the few tickers in ``only``."""
+    return Q.simple_returns(price_panel(spark, root, calendar, only)).select("ticker", "date", "ret")
 
 
 def select_by_screens(returns: DataFrame, calendar: DataFrame, sectors: DataFrame, n: int = market.SCREEN_DAYS,

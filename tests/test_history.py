@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quantspark.operators import ledger as L
+from quantspark.operators import quotes as Q
 from quantspark.operators import rolling as R
 from quantspark.plans import fundamentals, history, market
 from tests.oracle import duck_frame, mismatches
@@ -147,3 +148,13 @@ def test_qvm_backtest_has_market_returns(spark, sf_dir):
     market_ret = market.daily_returns(spark, sf_dir).groupBy("date").agg(F.avg("ret").alias("m")).toPandas().set_index("date").m
     assert len(found) and found.set_index("date").market_ret.to_dict() == pytest.approx(market_ret[found.date].to_dict())
     assert found.sort_values("date").net_wealth.iloc[-1] == pytest.approx((1 + found.net_ret).prod())
+
+
+def test_a_given_number_of_tasks_shares_the_panel(spark):
+    clean = spark.createDataFrame([("a", dt.date(2019, 1, 2), 5.0), ("a", dt.date(2019, 1, 4), 6.0), ("b", dt.date(2019, 1, 3), 7.0)],
+                                  "ticker string, date date, close double")
+    panel = Q.price_panel(clean, tasks=5)
+    assert panel.rdd.getNumPartitions() == 5
+    assert sorted(map(tuple, panel.collect()), key=str) == sorted([
+        ("a", dt.date(2019, 1, 2), 5.0, False), ("a", dt.date(2019, 1, 3), 5.0, True), ("a", dt.date(2019, 1, 4), 6.0, False),
+        ("b", dt.date(2019, 1, 2), None, True), ("b", dt.date(2019, 1, 3), 7.0, False), ("b", dt.date(2019, 1, 4), 7.0, True)], key=str)
