@@ -81,10 +81,14 @@ def screen_history(spark: SparkSession, root: str, calendar: DataFrame | None =
 
 def equal_weights(chosen: DataFrame, portfolio: str) -> DataFrame:
     """Equally weighted targets for what was selected on each as_of by each ``portfolio``."""
-    size = chosen.groupBy("as_of", portfolio).agg((1.0 / F.count("*")).alias("weight"))
-    return chosen.join(size, ["as_of", portfolio]).select(
-        F.col(portfolio).alias("portfolio_id"), F.col("as_of").alias("rebalance_date"),
-        F.col("ticker").alias("symbol"), "weight")
+    size = F.count("*").over(Window.partitionBy("as_of", portfolio))
+    return chosen.select(F.col(portfolio).alias("portfolio_id"), F.col("as_of").alias("rebalance_date"),
+                         F.col("ticker").alias("symbol"), (1.0 / size).alias("weight"))
+
+
+def held_stocks(chosen: DataFrame) -> DataFrame:
+    """The tickers that targets name: few, however many stocks there are."""
+    return chosen.select(F.col("symbol").alias("ticker")).distinct()
 
 
 def screen_backtest(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +96,7 @@ def screen_backtest(spark: SparkSession, root: str) -> DataFrame:
     calendar = shared_calendar(spark, root)
     # Selections are few rows from much work, and the backtest reads them several times.
     chosen = equal_weights(screen_history(spark, root, calendar), "screen").checkpoint(eager=True)
-    returns = panel_returns(spark, root, calendar).withColumnRenamed("ticker", "symbol")
+    returns = panel_returns(spark, root, calendar, held_stocks(chosen)).withColumnRenamed("ticker", "symbol")
     return L.after_costs(L.held_returns(chosen, returns, calendar)).withColumnRenamed("portfolio_id", "screen")
 
 

@@ -158,3 +158,20 @@ def test_a_given_number_of_tasks_shares_the_panel(spark):
     assert sorted(map(tuple, panel.collect()), key=str) == sorted([
         ("a", dt.date(2019, 1, 2), 5.0, False), ("a", dt.date(2019, 1, 3), 5.0, True), ("a", dt.date(2019, 1, 4), 6.0, False),
         ("b", dt.date(2019, 1, 2), None, True), ("b", dt.date(2019, 1, 3), 7.0, False), ("b", dt.date(2019, 1, 4), 7.0, True)], key=str)
+
+
+def test_weights_do_not_compute_the_selection_twice(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    chosen = spark.createDataFrame([("2019-01-31", "s", "a"), ("2019-01-31", "s", "b"), ("2019-02-28", "s", "a")],
+                                   "as_of string, screen string, ticker string").mapInPandas(
+        counted, "as_of string, screen string, ticker string")
+    rows = history.equal_weights(chosen, "screen").collect()
+    assert sorted((r.rebalance_date, r.symbol, r.weight) for r in rows) == [
+        ("2019-01-31", "a", 0.5), ("2019-01-31", "b", 0.5), ("2019-02-28", "a", 1.0)]
+    assert read.value == 3
