@@ -134,7 +134,9 @@ def qvm_history(spark: SparkSession, root: str, calendar: DataFrame | None = Non
         "ticker", F.explode(dates.agg(F.collect_list("as_of")).scalar()).alias("as_of"))
     indicators = (listed.withColumn("fiscal_year", fiscal_year_asof("as_of"))
                   .join(FU.ratios(accounts).select("ticker", "fiscal_year", *FA.QUALITY), ["ticker", "fiscal_year"], "left")
-                  .join(valued.select("as_of", "ticker", *FA.VALUE, *FA.MOMENTUM), ["as_of", "ticker"], "left"))
+                  .join(valued.select("as_of", "ticker", *FA.VALUE, *FA.MOMENTUM), ["as_of", "ticker"], "left")
+                  # Twenty windows follow, each with its own copy of the rows: a task should hold few dates.
+                  .repartition(max(dates.count(), 1), "as_of"))
     return FA.best_blend(FA.indicator_factors(indicators)).select(
         "as_of", "ticker", "quality", "value", "momentum", "score", "rank")
 
@@ -143,9 +145,9 @@ def qvm_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Daily returns after costs of the quality-value-momentum selection, renewed every month, and the market's."""
     calendar = shared_calendar(spark, root)
     chosen = equal_weights(qvm_history(spark, root, calendar).withColumn("name", F.lit("qvm")), "name").checkpoint(eager=True)
-    returns = panel_returns(spark, root, calendar)
-    whole_market = returns.groupBy("date").agg(F.avg("ret").alias("market_ret"))
-    held = L.after_costs(L.held_returns(chosen, returns.withColumnRenamed("ticker", "symbol"), calendar))
+    whole_market = panel_returns(spark, root, calendar).groupBy("date").agg(F.avg("ret").alias("market_ret"))
+    returns = panel_returns(spark, root, calendar, held_stocks(chosen)).withColumnRenamed("ticker", "symbol")
+    held = L.after_costs(L.held_returns(chosen, returns, calendar))
     return held.join(whole_market, "date").select("date", "ret", "turnover", "net_ret", "net_wealth", "market_ret")
 
 
