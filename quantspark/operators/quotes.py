@@ -91,7 +91,8 @@ def price_panel(clean: DataFrame, calendar: DataFrame | None = None, tasks: int
     w = Window.partitionBy("ticker").orderBy("place")
     # A ticker's first row also stands for the dates before it.
     start = F.when(F.lag("place").over(w).isNull(), 1).otherwise(F.col("place"))
-    until = F.coalesce(F.lead("place").over(w), F.size(days) + 1)
+    # After its last one come all later dates; a slice ends with the calendar.
+    until = F.coalesce(F.lead("place").over(w), F.lit(1 << 30))
     spans = closes.select("ticker", "close", F.col("date").alias("quoted"), start.alias("start"), until.alias("until"))
     return (spans.select("ticker", "close", "quoted", F.explode(F.slice(days, F.col("start"), F.col("until") - F.col("start"))).alias("date"))
             .select("ticker", "date", F.when(F.col("date") >= F.col("quoted"), F.col("close")).alias("close"),
