@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,14 +32,18 @@ def examples(docs: DataFrame, labels: DataFrame, id_column: str, text_column: st
     return texts.join(F.broadcast(chosen), "id").dropDuplicates(["id"])
 
 
-def term_counts(docs: DataFrame, counter: Callable, terms: int) -> tuple[int, pd.Series]:
+def term_counts(docs: DataFrame, counter: Callable, terms: int) -> tuple[int, np.ndarray]:
     """Over all rows of ``docs``: their number, and how many of them hold each of ``terms`` terms.
 
     ``counter`` maps Arrow batches to (term, documents) rows, term -1 standing for all documents.
+    The counts come as Arrow columns, since a vocabulary of Python rows would take many times the room.
     """
     found = (docs.mapInArrow(counter, "term int, documents long").groupBy("term")
-             .agg(F.sum("documents").alias("documents")).toPandas().set_index("term")["documents"])
-    return int(found.get(-1, 0)), found.reindex(range(terms), fill_value=0)
+             .agg(F.sum("documents").alias("documents")).toArrow())
+    # The number of all documents comes first.
+    out = np.zeros(terms + 1, np.int64)
+    out[found["term"].to_numpy() + 1] = found["documents"].to_numpy()
+    return int(out[0]), out[1:]
 
 
 def example_vectors(counts: pa.ChunkedArray, terms: int, weighted: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:

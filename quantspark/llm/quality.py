@@ -119,7 +119,7 @@ def with_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id",
     if not known.num_rows:
         return docs.withColumn("quality_score", F.lit(None).cast("double"))
     rows, holding = term_counts(docs.select(F.col(text_column).alias("text")), _documents_with, TERMS)
-    idf = np.log((1 + rows) / (1 + holding.to_numpy())).astype(np.float32) + np.float32(0.1)
+    idf = np.log((1 + rows) / (1 + holding)).astype(np.float32) + np.float32(0.1)
     matrix = example_vectors(known["counts"], TERMS, lambda counts: _weighted(counts, idf))
     _, axes = np.linalg.eigh(matrix.T @ matrix)
     axes = axes[:, ::-1][:, :dimensions].astype(np.float32)

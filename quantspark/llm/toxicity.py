@@ -331,7 +331,7 @@ def _scored(docs: DataFrame, labels: DataFrame, scratch: Scratch, id_column: str
 
     documents, frequency = term_counts(texts.select("text"), holding, len(words))
     dependence = _dependence(ones, n - ones, values.sum(), len(values) - values.sum())
-    weight = ((np.log((1 + documents) / (1 + frequency.to_numpy())) + 0.1) * (1 + dependence)).astype(np.float32)
+    weight = ((np.log((1 + documents) / (1 + frequency)) + 0.1) * (1 + dependence)).astype(np.float32)
     model = context.broadcast((weight, values, ids))
 
     def vectors(rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:

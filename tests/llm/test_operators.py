@@ -8,8 +8,10 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from quantspark.llm import (byte_bpe, decontamination, fingerprints, language_id
                             quality, token_counts, toxicity)
 from quantspark.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from quantspark.llm.graph import components
+from quantspark.llm.labelled import term_counts
 from quantspark.llm.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, score string, id string, token string"
@@ -355,3 +358,24 @@ def test_empty_tables(spark, ranks):
                decontamination.test_passages(empty, tests), quality.with_quality(empty, labels),
                toxicity.with_toxicity(empty, labels), language_id.with_language(empty, empty.withColumn("lang", F.lit("a")))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def test_term_counts_of_a_large_vocabulary_take_little_room(spark):
+    terms = 300_000
+
+    def counter(batches):
+        for batch in batches:
+            yield pa.record_batch([pa.array(np.arange(-1, terms, 2), pa.int32()),
+                                   pa.array(np.full(terms // 2 + 1, batch.num_rows))], ["term", "documents"])
+
+    docs = spark.range(3, numPartitions=1)
+    term_counts(docs, counter, terms)  # what is loaded once does not count
+    tracemalloc.start()
+    try:
+        documents, holding = term_counts(docs, counter, terms)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert documents == 3 and len(holding) == terms
+    assert list(holding[:4]) == [0, 3, 0, 3]
+    assert most < 12e6
