@@ -175,3 +175,14 @@ def test_weights_do_not_compute_the_selection_twice(spark):
     assert sorted((r.rebalance_date, r.symbol, r.weight) for r in rows) == [
         ("2019-01-31", "a", 0.5), ("2019-01-31", "b", 0.5), ("2019-02-28", "a", 1.0)]
     assert read.value == 3
+
+
+def test_tasks_of_the_panel_grow_with_its_rows(spark, scratch_dir, monkeypatch):
+    days = [dt.date(2019, 1, 7) + dt.timedelta(weeks=i) for i in range(40)]
+    spark.createDataFrame([(t, day, 5.0, 1, dt.datetime(2020, 1, 1)) for t in "abc" for day in days],
+                          "ticker string, date date, close double, volume bigint, fetched_at timestamp_ntz"
+                          ).write.parquet(f"{scratch_dir}/quotes.parquet")
+    monkeypatch.setattr(history, "PANEL_ROWS", 4)
+    returns = history.panel_returns(spark, scratch_dir, history.shared_calendar(spark, scratch_dir))
+    assert returns.rdd.getNumPartitions() == 30
+    assert returns.count() == 120
