@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -26,10 +26,9 @@ def complete_dates(returns: DataFrame, members: DataFrame, keys: Sequence[str])
     """
     keys = list(keys)
     size = members.groupBy(*keys).agg(F.count(F.lit(1)).alias("k"))
-    x = members.join(returns.where(F.col("ret").isNotNull()), "symbol")
-    full = (x.groupBy(*keys, "date").agg(F.count(F.lit(1)).alias("c"))
-            .join(size, keys).where(F.col("c") == F.col("k")).select(*keys, "date"))
-    return x.join(full, keys + ["date"], "left_semi").select(*keys, "symbol", "date", "ret")
+    x = members.join(size, keys).join(returns.where(F.col("ret").isNotNull()), "symbol")
+    there = F.count(F.lit(1)).over(Window.partitionBy(*keys, "date"))
+    return x.withColumn("c", there).where(F.col("c") == F.col("k")).select(*keys, "symbol", "date", "ret")
 
 
 def _gram_schema(df: DataFrame, keys: Sequence[str]) -> str:

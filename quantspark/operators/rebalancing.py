@@ -2,9 +2,8 @@
 
 A month's returns are gathered once per portfolio, as one array of days times
 members. The window of a month-end is the arrays of its last months, so no
-return is joined to the windows that it belongs to. Each window is solved on
-its own, and windows are dealt out evenly, since solving takes longer than
-reading them.
+return is joined to the windows that it belongs to. Windows are solved where
+they are made: they overlap, so moving them would move each return many times.
 """
 
 from __future__ import annotations
@@ -44,7 +43,8 @@ def renewed_allocations(returns: DataFrame, members: DataFrame, months: int = 12
     dates on which all members have a return count; a month ends on its last
     such date. The window also holds the month-end before its first month.
     """
-    monthly = (complete_dates(returns, members, ["portfolio_id"])
+    tasks = int(returns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    monthly = (complete_dates(returns, members, ["portfolio_id"]).repartition(tasks, "portfolio_id")
                .groupBy("portfolio_id", F.trunc("date", "month").alias("month"))
                .agg(F.max("date").alias("rebalance_date"), F.array_sort(F.collect_set("symbol")).alias("symbols"),
                     F.array_sort(F.collect_list(F.struct("date", "symbol", "ret")))["ret"].alias("rets")))
@@ -65,7 +65,6 @@ def renewed_allocations(returns: DataFrame, members: DataFrame, months: int = 12
                     for symbol, weight in zip(row.symbols, weights, strict=True)]
             yield pd.DataFrame(rows, columns=["portfolio_id", "method", "rebalance_date", "symbol", "weight"])
 
-    tasks = int(returns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return windows.repartition(tasks, "portfolio_id", "rebalance_date").mapInPandas(
+    return windows.mapInPandas(
         solve, f"portfolio_id {members.schema['portfolio_id'].dataType.simpleString()}, method string, "
                "rebalance_date date, symbol string, weight double")

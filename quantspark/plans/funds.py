@@ -148,8 +148,7 @@ def backtest_scheduled(spark: SparkSession, root: str) -> DataFrame:
 
 def backtest_positions(spark: SparkSession, root: str) -> DataFrame:
     """Per-asset beginning and end-of-day weights, contributions and values."""
-    _, by_asset = _scheduled(spark, root)
-    return by_asset
+    return BT.asset_values(*_scheduled(spark, root))
 
 
 def turnover(spark: SparkSession, root: str) -> DataFrame:

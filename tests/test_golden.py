@@ -133,6 +133,26 @@ def test_full_switch_costs(spark):
     assert _col(net, "net_ret", "date") == pytest.approx([0.0, -0.006])
 
 
+def test_positions_are_shuffled_once(spark):
+    """Dealt out by segment, a portfolio's daily positions need no other shuffle, however many there are."""
+    positions = spark.createDataFrame(
+        [(1, D[0], D[1], "A", 1.0, 0.1)],
+        "portfolio_id bigint, segment date, date date, symbol string, w double, r double")
+    _, by_asset = BT.simulate(positions.repartition("portfolio_id", "segment"))
+    assert by_asset._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_tasks_of_a_backtest_grow_with_its_positions(spark, monkeypatch):
+    monkeypatch.setattr(BT, "POSITION_ROWS", 1)
+    bars = spark.createDataFrame([(s, D[0] + dt.timedelta(days=i), 0.01) for s in "AB" for i in range(11)],
+                                 "symbol string, date date, ret double")
+    targets = spark.createDataFrame([(1, D[0], s, 0.5) for s in "AB"],
+                                    "portfolio_id bigint, rebalance_date date, symbol string, weight double")
+    positions = BT.scheduled_positions(targets, bars, bars.select("symbol", "date"))
+    assert positions.rdd.getNumPartitions() == 20
+    assert positions.count() == 20
+
+
 @pytest.fixture(scope="module")
 def monthly(spark):
     r = [-0.10, 0.05, 0.10, -0.20, 0.10, 0.05]
