@@ -215,7 +215,7 @@ class BlockMaxIndex:
 
 
 def nearest(shards: list[BlockMaxIndex], rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, queries: int, k: int,
-            together: int = 128, most: int = 1 << 21) -> tuple[np.ndarray, np.ndarray]:
+            together: int = 64, most: int = 1 << 19) -> tuple[np.ndarray, np.ndarray]:
     """The ``k`` largest cosines per query, falling, and the numbers of their examples, -1 where too few share a term.
 
     ``rows`` must ascend. Up to ``together`` queries are scored at once, fewer if

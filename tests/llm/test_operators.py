@@ -22,6 +22,7 @@ from quantspark.llm.byte_bpe import SPLIT_PATTERN, read_ranks
 from quantspark.llm.graph import components
 from quantspark.llm.labelled import term_counts
 from quantspark.llm.scratch import Scratch
+from quantspark.llm.text import pieces
 
 SCHEMA = "doc_id long, text string, score string, id string, token string"
 WORDS = "the sun over river stone walks under bright old trees while birds sing loud songs of summer rain".split()
@@ -272,6 +273,18 @@ def test_nearest_examples_equal_a_full_search(shards):
     assert found[40].tolist() == [90, 100, 101, 102, 103]
 
 
+def test_words_and_terms_of_a_batch_take_little_memory():
+    batch = pa.record_batch([pa.array([prose(k, 400) for k in range(2000)])], ["text"])
+    known = np.sort(toxicity._words(pa.array([prose(0, 400)]))[0])
+    for count in (lambda column: toxicity._known_words(column, known), quality.term_matrix):
+        tracemalloc.start()
+        for piece in pieces(batch, "text"):
+            count(piece["text"])
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert 1 << 20 < most < 8 * batch.nbytes
+
+
 def test_blocks_out_of_reach_are_skipped(monkeypatch):
     weights = np.r_[np.full(8, 1.0), np.full(800, 0.1)].astype(np.float32)
     index = toxicity.BlockMaxIndex(np.arange(808), np.arange(808), np.zeros(808, int), weights, 1, common=0, block=8)
